@@ -149,3 +149,224 @@ def revenue_inflation_by_plan(spark: SparkSession, raw_location: str) -> DataFra
 
 def approx_revenue_quantiles_by_plan(spark: SparkSession, raw_location: str) -> DataFrame:
     return _marts.approx_revenue_quantiles_by_plan(Warehouse(spark, raw_location).transactions_with_plan())
+
+
+# Data checks -------------------------------------------------------------------------
+
+def _raw(spark: SparkSession, raw_location: str, *tables: str) -> dict[str, DataFrame]:
+    from subscription_warehouse.sources import read_raw
+    return {t: read_raw(spark, raw_location, t) for t in tables}
+
+
+_ALL = ("bank", "credit_card", "stripe", "subscriptions", "subscription_details", "app_user")
+
+
+def check_not_null(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Raw rows breaking a declared not-null check."""
+    from subscription_warehouse.plans import quality
+    return quality.all_not_null_violations(_raw(spark, raw_location, *_ALL))
+
+
+def check_unique(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Declared-unique raw values occurring more than once."""
+    from subscription_warehouse.plans import quality
+    return quality.all_unique_violations(_raw(spark, raw_location, *_ALL))
+
+
+def check_accepted_values(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Categorical values outside their declared lists, with row counts."""
+    from subscription_warehouse.plans import quality
+    return quality.all_accepted_value_violations(
+        _raw(spark, raw_location, "subscriptions", "credit_card", "stripe", "app_user"))
+
+
+def check_relationships(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Raw rows whose reference finds no parent row."""
+    from subscription_warehouse.plans import quality
+    return quality.all_relationship_violations(_raw(spark, raw_location, *_ALL))
+
+
+def run_checks(spark: SparkSession, raw_location: str) -> DataFrame:
+    """The 45-check suite over raw and built tables; the report is saved and returned."""
+    from subscription_warehouse.plans import warehouse
+    from subscription_warehouse.session import work_location
+    return warehouse.run_checks_job(spark, raw_location, work_location(spark, "run-checks"))
+
+
+def quarantine_bad_rows(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Subscriptions split into clean and quarantined rows with failure reasons."""
+    from subscription_warehouse.plans import warehouse
+    from subscription_warehouse.session import work_location
+    return warehouse.quarantine_bad_rows(spark, raw_location, work_location(spark, "quarantine"))
+
+
+# Warehouse refresh and publishing ----------------------------------------------------------
+
+def refresh_warehouse(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Rebuild all sixteen tables under target 'dev' and report their row counts."""
+    from subscription_warehouse.plans import warehouse
+    from subscription_warehouse.session import work_location
+    return warehouse.refresh_warehouse(spark, raw_location, work_location(spark, "warehouse"), "dev")
+
+
+def publish_marts(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Publish both finance marts as views over the saved fact and subscription dimension."""
+    from subscription_warehouse.plans import warehouse
+    from subscription_warehouse.session import work_location
+    location = work_location(spark, "publish")
+    target = "dev_" + location.rsplit("-", 1)[-1]
+    return warehouse.publish_marts(spark, raw_location, location, target)
+
+
+# Raw-layer reports ----------------------------------------------------------------------
+
+def _reports():
+    from subscription_warehouse.plans import reports
+    return reports
+
+
+def plan_status_matrix(spark: SparkSession, raw_location: str) -> DataFrame:
+    return _reports().plan_status_matrix(_raw(spark, raw_location, "subscriptions")["subscriptions"])
+
+
+def cancellation_rate_by_term(spark: SparkSession, raw_location: str) -> DataFrame:
+    return _reports().cancellation_rate_by_term(_raw(spark, raw_location, "subscriptions")["subscriptions"])
+
+
+def approx_distinct_users_by_plan(spark: SparkSession, raw_location: str) -> DataFrame:
+    return _reports().approx_distinct_users_by_plan(_raw(spark, raw_location, "subscriptions")["subscriptions"])
+
+
+def user_net_revenue(spark: SparkSession, raw_location: str) -> DataFrame:
+    raw = _raw(spark, raw_location, "subscription_details")
+    return _reports().user_net_revenue(raw["subscription_details"])
+
+
+def heavy_hitter_users(spark: SparkSession, raw_location: str) -> DataFrame:
+    raw = _raw(spark, raw_location, "subscription_details")
+    return _reports().heavy_hitter_users(raw["subscription_details"])
+
+
+def dedup_raw_rows(spark: SparkSession, raw_location: str) -> DataFrame:
+    raw = _raw(spark, raw_location, "subscription_details")
+    return _reports().dedup_raw_rows(raw["subscription_details"])
+
+
+UNION_DAYS = ("2025-01-15", "2025-01-16")
+
+
+def union_daily_batches(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Charge rows copied on two days (by default 2025-01-15 and 2025-01-16) as one bag."""
+    raw = _raw(spark, raw_location, "subscription_details")
+    return _reports().union_daily_batches(raw["subscription_details"], *UNION_DAYS)
+
+
+_LOADED = ("bank", "credit_card", "stripe", "subscriptions", "app_user")
+
+
+def missing_batches(spark: SparkSession, raw_location: str) -> DataFrame:
+    return _reports().missing_batches(_raw(spark, raw_location, *_LOADED))
+
+
+def late_rows_report(spark: SparkSession, raw_location: str) -> DataFrame:
+    return _reports().late_rows_report(_raw(spark, raw_location, *_LOADED))
+
+
+FRESHNESS_NOW = "2025-08-01 00:00:00"
+
+
+def source_freshness(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Freshness of the six raw tables as of 2025-08-01 00:00 UTC."""
+    return _reports().source_freshness(_raw(spark, raw_location, *_ALL), FRESHNESS_NOW)
+
+
+def distinct_user_ids(spark: SparkSession, raw_location: str) -> DataFrame:
+    from subscription_warehouse.operators import distinct_user_ids as distinct_users
+    return distinct_users(_raw(spark, raw_location, *_ALL))
+
+
+def first_card_and_subscription(spark: SparkSession, raw_location: str) -> DataFrame:
+    raw = _raw(spark, raw_location, "credit_card", "subscriptions")
+    return _reports().first_card_and_subscription(raw["credit_card"], raw["subscriptions"])
+
+
+def reconcile_user_links(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Profile-stored card and subscription ids against those derived from the tables."""
+    from subscription_warehouse.operators import table_diff
+    raw = _raw(spark, raw_location, "app_user", "credit_card", "subscriptions")
+    expected = _reports().first_card_and_subscription(raw["credit_card"], raw["subscriptions"])
+    return table_diff(_reports().stored_user_links(raw["app_user"]), expected)
+
+
+def newest_users_first(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Staged users in one global order, newest load first, with their position."""
+    from subscription_warehouse.operators import newest_first, with_global_rank
+    users = Warehouse(spark, raw_location).staging["stg_user"].select("user_id", "dt_timestamp")
+    return with_global_rank(newest_first(users)).select("rank", "user_id", "dt_timestamp")
+
+
+def stripe_expiry_mismatch(spark: SparkSession, raw_location: str) -> DataFrame:
+    raw = _raw(spark, raw_location, "stripe", "credit_card")
+    return _reports().stripe_expiry_mismatch(raw["stripe"], raw["credit_card"])
+
+
+def fact_fanout_audit(spark: SparkSession, raw_location: str) -> DataFrame:
+    raw = _raw(spark, raw_location, "subscription_details", "subscriptions", "credit_card", "stripe", "bank")
+    return _reports().fact_fanout_audit(raw["subscription_details"], raw["subscriptions"],
+                                        raw["credit_card"], raw["stripe"], raw["bank"])
+
+
+def negative_net_revenue_charges(spark: SparkSession, raw_location: str) -> DataFrame:
+    raw = _raw(spark, raw_location, "subscription_details", "subscriptions")
+    return _reports().negative_net_revenue_charges(raw["subscription_details"], raw["subscriptions"])
+
+
+def orphan_charges(spark: SparkSession, raw_location: str) -> DataFrame:
+    raw = _raw(spark, raw_location, "subscription_details", "app_user")
+    return _reports().orphan_charges(raw["subscription_details"], raw["app_user"])
+
+
+def address_collisions(spark: SparkSession, raw_location: str) -> DataFrame:
+    return _reports().address_collisions(Warehouse(spark, raw_location).dimension("dim_address"))
+
+
+EXPIRY_AS_OF = "2025-07-01"
+
+
+def expired_card_active_users(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Active subscribers whose every card expired before 2025-07-01."""
+    raw = _raw(spark, raw_location, "subscriptions", "credit_card")
+    return _reports().expired_card_active_users(raw["subscriptions"], raw["credit_card"], EXPIRY_AS_OF)
+
+
+def signup_cohorts(spark: SparkSession, raw_location: str) -> DataFrame:
+    raw = _raw(spark, raw_location, "app_user", "subscriptions", "subscription_details")
+    return _reports().signup_cohorts(raw["app_user"], raw["subscriptions"], raw["subscription_details"])
+
+
+def user_profile_history(spark: SparkSession, raw_location: str) -> DataFrame:
+    return _reports().user_profile_history(_raw(spark, raw_location, "app_user")["app_user"])
+
+
+SAMPLE_SEED = 42
+
+
+def sample_charges_by_plan(spark: SparkSession, raw_location: str) -> DataFrame:
+    """A repeatable 1% Bernoulli sample of the charges with each charge's plan."""
+    raw = _raw(spark, raw_location, "subscription_details", "subscriptions")
+    return _reports().sample_charges_by_plan(raw["subscription_details"], raw["subscriptions"],
+                                             0.01, SAMPLE_SEED)
+
+
+def linked_accounts(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Users linked through shared card numbers or IBANs, grouped into components."""
+    from pyspark.sql import functions as F
+
+    from subscription_warehouse.operators import connected_components
+    raw = _raw(spark, raw_location, "credit_card", "bank")
+    edges = (raw["credit_card"].select("user_id", F.concat(F.lit("card:"), "credit_card_number").alias("link"))
+             .unionByName(raw["bank"].select("user_id", F.concat(F.lit("iban:"), "iban").alias("link"))))
+    labels = connected_components(edges, "user_id", "link")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= 2)
+    return labels.join(sizes, "component").select(
+        "user_id", F.col("component").alias("component_id"), "size")

@@ -198,3 +198,275 @@ pairs AS (SELECT transaction_id, plan, MAX(net_revenue) AS net_revenue
 distinct_charges AS (SELECT plan, {_money('net_revenue')} AS distinct_charges FROM pairs GROUP BY plan)
 SELECT r.plan, r.reported, d.distinct_charges, r.reported / NULLIF(d.distinct_charges, 0) AS inflation
 FROM reported r LEFT JOIN distinct_charges d ON r.plan IS NOT DISTINCT FROM d.plan"""
+
+
+# Data checks ---------------------------------------------------------------------------
+
+CHECK_NOT_NULL_SQL = """
+SELECT 'bank' AS table_name, 'id' AS column_name, id, user_id FROM bank WHERE id IS NULL
+UNION ALL SELECT 'credit_card', 'id', id, user_id FROM credit_card WHERE id IS NULL
+UNION ALL SELECT 'stripe', 'id', id, user_id FROM stripe WHERE id IS NULL
+UNION ALL SELECT 'subscriptions', 'id', id, user_id FROM subscriptions WHERE id IS NULL
+UNION ALL SELECT 'subscription_details', 'id', id, user_id FROM subscription_details WHERE id IS NULL
+UNION ALL SELECT 'app_user', 'id', id, user_id FROM app_user WHERE id IS NULL
+UNION ALL SELECT 'app_user', 'user_id', id, user_id FROM app_user WHERE user_id IS NULL"""
+
+
+def _unique(table: str, column: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, CAST({column} AS VARCHAR) AS value, "
+            f"COUNT(*) AS occurrences FROM {table} WHERE {column} IS NOT NULL GROUP BY {column} HAVING COUNT(*) > 1")
+
+
+CHECK_UNIQUE_SQL = "\nUNION ALL ".join(
+    [_unique(t, "id") for t in ("subscription_details", "subscriptions", "credit_card", "bank", "stripe")]
+    + [_unique("app_user", "user_id")])
+
+_ACCEPTED = {
+    ("subscriptions", "plan"): "'Standard', 'Basic', 'Platinum', 'Gold', 'Bronze'",
+    ("subscriptions", "status"): "'Active', 'Idle', 'Blocked', 'Cancelled'",
+    ("subscriptions", "payment_method"):
+        "'Google Pay', 'Credit Card', 'Paypal', 'Bitcoins', 'Money Transfer', 'Alipay'",
+    ("subscriptions", "subscription_term"): "'Weekly', 'Monthly', 'Yearly', 'Lifetime', 'Quinquennal'",
+    ("subscriptions", "payment_term"):
+        "'Full Subscription', 'Monthly Payment', 'Payment in Advance', 'Pay per Use'",
+    ("credit_card", "credit_card_type"): "'visa', 'mastercard', 'discover', 'diners_club', 'laser'",
+    ("stripe", "token"): "'tok_visa', 'tok_mastercard', 'tok_discover'",
+    ("app_user", "gender"): "'Male', 'Female', 'Other'",
+}
+
+CHECK_ACCEPTED_VALUES_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS value, COUNT(*) AS occurrences "
+    f"FROM {t} WHERE {c} IS NOT NULL AND {c} NOT IN ({values}) GROUP BY {c}"
+    for (t, c), values in _ACCEPTED.items())
+
+_RELATIONSHIPS = (
+    ("bank", "user_id", "app_user", "user_id"),
+    ("credit_card", "user_id", "app_user", "user_id"),
+    ("stripe", "user_id", "app_user", "user_id"),
+    ("subscriptions", "user_id", "app_user", "user_id"),
+    ("subscription_details", "user_id", "app_user", "user_id"),
+    ("app_user", "credit_card_id", "credit_card", "id"),
+    ("app_user", "subscription_id", "subscriptions", "id"),
+    ("stripe", "valid_card", "credit_card", "credit_card_number"),
+)
+
+CHECK_RELATIONSHIPS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{c}' AS table_name, '{cc}' AS column_name, id, CAST({cc} AS VARCHAR) AS value FROM {c} "
+    f"WHERE {cc} IS NOT NULL AND {cc} NOT IN (SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL)"
+    for c, cc, p, pc in _RELATIONSHIPS)
+
+QUARANTINE_BAD_ROWS_SQL = """
+SELECT s.id, s.user_id,
+       list_filter([
+         CASE WHEN s.id IS NULL THEN 'null_id' END,
+         CASE WHEN s.plan NOT IN ('Standard', 'Basic', 'Platinum', 'Gold', 'Bronze') THEN 'bad_plan' END,
+         CASE WHEN s.status NOT IN ('Active', 'Idle', 'Blocked', 'Cancelled') THEN 'bad_status' END,
+         CASE WHEN s.payment_method NOT IN ('Google Pay', 'Credit Card', 'Paypal', 'Bitcoins',
+                                            'Money Transfer', 'Alipay') THEN 'bad_payment_method' END,
+         CASE WHEN s.subscription_term NOT IN ('Weekly', 'Monthly', 'Yearly', 'Lifetime', 'Quinquennal')
+              THEN 'bad_subscription_term' END,
+         CASE WHEN s.payment_term NOT IN ('Full Subscription', 'Monthly Payment', 'Payment in Advance',
+                                          'Pay per Use') THEN 'bad_payment_term' END,
+         CASE WHEN s.user_id IS NOT NULL AND s.user_id NOT IN (SELECT user_id FROM app_user WHERE user_id IS NOT NULL)
+              THEN 'unknown_user' END], lambda x: x IS NOT NULL) AS reasons
+FROM subscriptions s"""
+
+
+# Raw-layer reports ------------------------------------------------------------------------
+
+_TEXT_LOAD = "date_diff('second', TIMESTAMP '1970-01-01 00:00:00', try_strptime(dt_current_timestamp, '%Y-%m-%d %H:%M:%S'))"
+_SYNC_EPOCH = "CAST(floor(epoch_us(synced_at) / 1000000) AS BIGINT)"
+_SYNC_DAY = "CAST(timezone('UTC', synced_at) AS DATE)"
+
+PLAN_STATUS_MATRIX_SQL = """
+SELECT plan, status, COUNT(*) AS subscriptions, COUNT(DISTINCT user_id) AS users
+FROM subscriptions GROUP BY plan, status"""
+
+CANCELLATION_RATE_BY_TERM_SQL = """
+SELECT subscription_term, payment_method, COUNT(*) AS subscriptions,
+       COUNT(*) FILTER (WHERE status = 'Cancelled') AS cancelled,
+       CAST(COUNT(*) FILTER (WHERE status = 'Cancelled') AS DOUBLE) / COUNT(*) AS cancel_rate
+FROM subscriptions GROUP BY subscription_term, payment_method"""
+
+USER_NET_REVENUE_SQL = f"""
+SELECT user_id, COUNT(*) AS charges, CAST(SUM(quantity) AS BIGINT) AS quantity,
+       {_money('revenue')} AS revenue, {_money('discount_amount')} AS discount,
+       {_money('CASE WHEN revenue IS NOT NULL AND discount_amount IS NOT NULL THEN revenue - discount_amount END')}
+         AS net_revenue,
+       AVG(rating) AS avg_rating, MIN(synced_at) AS first_sync, MAX(synced_at) AS last_sync
+FROM subscription_details WHERE user_id IS NOT NULL GROUP BY user_id"""
+
+HEAVY_HITTER_USERS_SQL = """
+WITH c AS (SELECT user_id, COUNT(*) AS n FROM subscription_details WHERE user_id IS NOT NULL GROUP BY user_id),
+     t AS (SELECT COUNT(*) AS total FROM subscription_details)
+SELECT user_id, n AS est_rows, CAST(n AS DOUBLE) / total AS share FROM c, t WHERE n >= ceil(0.01 * total)"""
+
+DEDUP_RAW_ROWS_SQL = """
+SELECT id, user_id, revenue, quantity, discount_amount, rating, synced_at, COUNT(*) AS copies
+FROM subscription_details GROUP BY ALL"""
+
+UNION_DAILY_BATCHES_SQL = f"""
+SELECT * FROM subscription_details WHERE {_SYNC_DAY} = DATE '2025-01-15'
+UNION ALL
+SELECT * FROM subscription_details WHERE {_SYNC_DAY} = DATE '2025-01-16'"""
+
+_LOADS = f"""
+loads AS (
+    SELECT 'bank' AS table_name, {_TEXT_LOAD} AS load_s, {_SYNC_EPOCH} AS sync_s FROM bank
+    UNION ALL SELECT 'credit_card', {_TEXT_LOAD}, {_SYNC_EPOCH} FROM credit_card
+    UNION ALL SELECT 'stripe', {_TEXT_LOAD}, {_SYNC_EPOCH} FROM stripe
+    UNION ALL SELECT 'subscriptions', {_TEXT_LOAD}, {_SYNC_EPOCH} FROM subscriptions
+    UNION ALL SELECT 'app_user', dt_current_timestamp, {_SYNC_EPOCH} FROM app_user
+)"""
+
+MISSING_BATCHES_SQL = "WITH " + _LOADS + """,
+present AS (SELECT DISTINCT table_name, CAST(floor(load_s / 7200) * 7200 AS BIGINT) AS batch
+            FROM loads WHERE load_s IS NOT NULL),
+per_batch AS (SELECT batch, COUNT(*) AS present_in FROM present GROUP BY batch),
+names AS (SELECT unnest(['bank', 'credit_card', 'stripe', 'subscriptions', 'app_user']) AS table_name)
+SELECT to_timestamp(b.batch) AS batch_start, n.table_name, CAST(b.present_in AS INTEGER) AS present_in
+FROM per_batch b CROSS JOIN names n
+WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.batch = b.batch AND p.table_name = n.table_name)"""
+
+LATE_ROWS_REPORT_SQL = "WITH " + _LOADS + """,
+timed AS (
+    SELECT table_name, load_s, sync_s,
+           CASE WHEN floor(load_s / 86400) * 86400 + 10800 > load_s THEN floor(load_s / 86400) * 86400 + 10800
+                ELSE floor(load_s / 86400) * 86400 + 10800 + 86400 END AS expected
+    FROM loads WHERE load_s IS NOT NULL)
+SELECT table_name, CAST(to_timestamp(floor(load_s / 86400) * 86400) AT TIME ZONE 'UTC' AS DATE) AS load_day,
+       COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE sync_s >= expected + 86400) AS late_rows,
+       CAST(MAX(CASE WHEN sync_s >= expected + 86400 THEN floor((sync_s - expected) / 86400) END) AS INTEGER)
+         AS max_delay_days
+FROM timed GROUP BY 1, 2"""
+
+SOURCE_FRESHNESS_SQL = f"""
+WITH t AS (
+    SELECT 'bank' AS table_name, MAX({_TEXT_LOAD}) AS l, MAX(synced_at) AS s FROM bank
+    UNION ALL SELECT 'credit_card', MAX({_TEXT_LOAD}), MAX(synced_at) FROM credit_card
+    UNION ALL SELECT 'stripe', MAX({_TEXT_LOAD}), MAX(synced_at) FROM stripe
+    UNION ALL SELECT 'subscriptions', MAX({_TEXT_LOAD}), MAX(synced_at) FROM subscriptions
+    UNION ALL SELECT 'subscription_details', NULL, MAX(synced_at) FROM subscription_details
+    UNION ALL SELECT 'app_user', MAX(dt_current_timestamp), MAX(synced_at) FROM app_user)
+SELECT table_name, to_timestamp(l) AS newest_load, s AS newest_sync,
+       CAST(floor((epoch_us(TIMESTAMPTZ '2025-08-01 00:00:00+00') - epoch_us(s)) / 3600000000) AS BIGINT) AS lag_hours,
+       floor((epoch_us(TIMESTAMPTZ '2025-08-01 00:00:00+00') - epoch_us(s)) / 3600000000) > 24 AS stale
+FROM t"""
+
+DISTINCT_USER_IDS_SQL = """
+WITH u AS (
+    SELECT DISTINCT user_id, 'bank' AS t FROM bank
+    UNION SELECT DISTINCT user_id, 'credit_card' FROM credit_card
+    UNION SELECT DISTINCT user_id, 'stripe' FROM stripe
+    UNION SELECT DISTINCT user_id, 'subscriptions' FROM subscriptions
+    UNION SELECT DISTINCT user_id, 'subscription_details' FROM subscription_details
+    UNION SELECT DISTINCT user_id, 'app_user' FROM app_user)
+SELECT user_id, CAST(COUNT(*) AS INTEGER) AS in_tables, bool_or(t = 'app_user') AS has_profile
+FROM u WHERE user_id IS NOT NULL GROUP BY user_id"""
+
+_FIRST_IDS = """
+first_card AS (
+    SELECT user_id, arg_min(id, (dt_current_timestamp IS NULL, dt_current_timestamp, id)) AS credit_card_id
+    FROM credit_card WHERE user_id IS NOT NULL GROUP BY user_id),
+first_sub AS (
+    SELECT user_id, arg_min(id, (dt_current_timestamp IS NULL, dt_current_timestamp, id)) AS subscription_id
+    FROM subscriptions WHERE user_id IS NOT NULL GROUP BY user_id),
+expected AS (
+    SELECT coalesce(c.user_id, s.user_id) AS user_id, c.credit_card_id, s.subscription_id
+    FROM first_card c FULL JOIN first_sub s ON c.user_id = s.user_id)"""
+
+FIRST_CARD_AND_SUBSCRIPTION_SQL = "WITH " + _FIRST_IDS + " SELECT * FROM expected"
+
+RECONCILE_USER_LINKS_SQL = "WITH " + _FIRST_IDS + """,
+actual AS (SELECT DISTINCT user_id, credit_card_id, subscription_id FROM app_user WHERE user_id IS NOT NULL)
+(SELECT *, 'actual' AS side FROM (SELECT * FROM actual EXCEPT SELECT * FROM expected))
+UNION ALL
+(SELECT *, 'expected' AS side FROM (SELECT * FROM expected EXCEPT SELECT * FROM actual))"""
+
+STRIPE_EXPIRY_MISMATCH_SQL = """
+SELECT s.id AS stripe_id, s.user_id,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM credit_card c WHERE c.user_id = s.user_id
+                                                           AND c.credit_card_number = s.valid_card)
+            THEN 'no_card' ELSE 'expiry_mismatch' END AS reason
+FROM stripe s
+WHERE NOT EXISTS (SELECT 1 FROM credit_card c
+                  WHERE c.user_id = s.user_id AND c.credit_card_number = s.valid_card
+                    AND split_part(c.credit_card_expiry_date, '-', 1) = s.year
+                    AND split_part(c.credit_card_expiry_date, '-', 2) = s.month)"""
+
+FACT_FANOUT_AUDIT_SQL = """
+WITH n AS (
+    SELECT d.id AS transaction_id, d.user_id,
+           (SELECT COUNT(*) FROM subscriptions x WHERE x.user_id = d.user_id) AS n_subscription,
+           (SELECT COUNT(*) FROM credit_card x WHERE x.user_id = d.user_id) AS n_card,
+           (SELECT COUNT(*) FROM stripe x WHERE x.user_id = d.user_id) AS n_stripe,
+           (SELECT COUNT(*) FROM bank x WHERE x.user_id = d.user_id) AS n_bank
+    FROM subscription_details d)
+SELECT *, CAST(greatest(n_subscription, 1) * greatest(n_card, 1) * greatest(n_stripe, 1)
+               * greatest(n_bank, 1) AS BIGINT) AS fact_rows
+FROM n WHERE greatest(n_subscription, 1) * greatest(n_card, 1) * greatest(n_stripe, 1) * greatest(n_bank, 1) > 1"""
+
+_LATEST_PLAN = """
+latest_plan AS (
+    SELECT user_id, plan FROM (
+        SELECT user_id, plan, row_number() OVER (PARTITION BY user_id
+                                                 ORDER BY dt_current_timestamp DESC NULLS LAST, id DESC) AS rn
+        FROM subscriptions WHERE user_id IS NOT NULL) WHERE rn = 1)"""
+
+NEGATIVE_NET_REVENUE_CHARGES_SQL = "WITH " + _LATEST_PLAN + """
+SELECT d.id AS transaction_id, d.user_id, d.revenue, d.discount_amount,
+       d.revenue - d.discount_amount AS net_revenue, p.plan
+FROM subscription_details d LEFT JOIN latest_plan p ON d.user_id = p.user_id
+WHERE d.revenue IS NOT NULL AND d.discount_amount IS NOT NULL AND d.revenue - d.discount_amount < 0"""
+
+ORPHAN_CHARGES_SQL = f"""
+SELECT {_SYNC_DAY} AS sync_day, COUNT(*) AS orphan_rows, COUNT(DISTINCT user_id) AS orphan_users,
+       coalesce({_money('CASE WHEN revenue IS NOT NULL AND discount_amount IS NOT NULL THEN revenue - discount_amount END')}, 0.0)
+         AS orphan_net_revenue
+FROM subscription_details
+WHERE user_id IS NULL OR user_id NOT IN (SELECT user_id FROM app_user WHERE user_id IS NOT NULL)
+GROUP BY 1"""
+
+ADDRESS_COLLISIONS_SQL = "WITH " + STG_USER_CTE + """
+SELECT city, street_name, zip_code, lat, long, COUNT(*) AS users,
+       COUNT(DISTINCT street_address) AS distinct_street_addresses
+FROM stg_user GROUP BY city, street_name, zip_code, lat, long HAVING COUNT(*) >= 2"""
+
+EXPIRED_CARD_ACTIVE_USERS_SQL = """
+WITH cards AS (
+    SELECT user_id, CAST(try_strptime(credit_card_expiry_date, '%Y-%m-%d') AS DATE) AS expiry
+    FROM credit_card WHERE user_id IS NOT NULL),
+per_user AS (
+    SELECT user_id, MAX(expiry) AS latest_expiry, COUNT(*) AS cards,
+           bool_and(last_day(expiry) < DATE '2025-07-01') AS all_expired
+    FROM cards WHERE expiry IS NOT NULL GROUP BY user_id)
+SELECT user_id, latest_expiry, cards FROM per_user
+WHERE all_expired AND user_id IN (SELECT user_id FROM subscriptions WHERE status = 'Active')"""
+
+SIGNUP_COHORTS_SQL = f"""
+WITH first AS (
+    SELECT user_id, MIN(dt_current_timestamp) AS f FROM app_user
+    WHERE user_id IS NOT NULL AND dt_current_timestamp IS NOT NULL GROUP BY user_id),
+cohort AS (SELECT user_id, CAST(date_trunc('month', TIMESTAMP '1970-01-01' + to_seconds(f)) AS DATE) AS cohort_month
+           FROM first),
+cancelled AS (SELECT DISTINCT user_id FROM subscriptions WHERE status = 'Cancelled'),
+charges AS (
+    SELECT user_id, COUNT(*) AS n,
+           SUM(CASE WHEN revenue IS NOT NULL AND discount_amount IS NOT NULL
+                    THEN CAST(ROUND(revenue - discount_amount, 2) AS DECIMAL(18,2)) END) AS net
+    FROM subscription_details WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT c.cohort_month, COUNT(*) AS users, COUNT(x.user_id) AS cancelled_users,
+       CAST(coalesce(SUM(ch.n), 0) AS BIGINT) AS charges,
+       coalesce(CAST(SUM(ch.net) AS DOUBLE), 0.0) AS net_revenue
+FROM cohort c LEFT JOIN cancelled x ON c.user_id = x.user_id LEFT JOIN charges ch ON c.user_id = ch.user_id
+GROUP BY c.cohort_month"""
+
+USER_PROFILE_HISTORY_SQL = """
+WITH v AS (SELECT DISTINCT * FROM app_user WHERE user_id IS NOT NULL AND dt_current_timestamp IS NOT NULL),
+n AS (
+    SELECT user_id, CAST(row_number() OVER w AS INTEGER) AS version, id, email, city, street_address, zip_code,
+           TIMESTAMP '1970-01-01' + to_seconds(dt_current_timestamp) AS valid_from,
+           lead(TIMESTAMP '1970-01-01' + to_seconds(dt_current_timestamp)) OVER w AS valid_to
+    FROM v WINDOW w AS (PARTITION BY user_id ORDER BY dt_current_timestamp, id))
+SELECT *, valid_to IS NULL AS is_current FROM n"""
