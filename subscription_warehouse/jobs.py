@@ -370,3 +370,36 @@ def linked_accounts(spark: SparkSession, raw_location: str) -> DataFrame:
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= 2)
     return labels.join(sizes, "component").select(
         "user_id", F.col("component").alias("component_id"), "size")
+
+
+# Loads -----------------------------------------------------------------------------------------
+
+def replicate_raw_tables(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Copy the six tables to a fresh raw layer, replacing earlier copies; rows copied per table."""
+    from subscription_warehouse.plans import loads
+    from subscription_warehouse.session import work_location
+    return loads.replicate_raw_tables(spark, raw_location, work_location(spark, "replica"))
+
+
+LOAD_DAY = "2025-01-15"
+
+
+def load_batch_append(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Append the 2025-01-15 load batch of each raw table to a store; rows appended per table."""
+    from subscription_warehouse.plans import loads
+    from subscription_warehouse.session import work_location
+    return loads.load_batch_append(spark, raw_location, work_location(spark, "batches"), LOAD_DAY, "append")
+
+
+def merge_user_updates(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Upsert profile rows day by day into a user table keyed by user_id."""
+    from subscription_warehouse.plans import loads
+    from subscription_warehouse.session import work_location
+    return loads.merge_user_updates(spark, raw_location, work_location(spark, "users"))
+
+
+def incremental_fact_refresh(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Keep the fact table current day by day, recomputing only touched users' buckets."""
+    from subscription_warehouse.plans import loads
+    from subscription_warehouse.session import work_location
+    return loads.incremental_fact_refresh(spark, raw_location, work_location(spark, "fact"))

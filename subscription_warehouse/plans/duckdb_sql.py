@@ -470,3 +470,20 @@ n AS (
            lead(TIMESTAMP '1970-01-01' + to_seconds(dt_current_timestamp)) OVER w AS valid_to
     FROM v WINDOW w AS (PARTITION BY user_id ORDER BY dt_current_timestamp, id))
 SELECT *, valid_to IS NULL AS is_current FROM n"""
+
+REPLICATE_RAW_TABLES_SQL = """
+SELECT 'bank' AS table_name, COUNT(*) AS rows_copied FROM bank
+UNION ALL SELECT 'credit_card', COUNT(*) FROM credit_card
+UNION ALL SELECT 'stripe', COUNT(*) FROM stripe
+UNION ALL SELECT 'subscriptions', COUNT(*) FROM subscriptions
+UNION ALL SELECT 'subscription_details', COUNT(*) FROM subscription_details
+UNION ALL SELECT 'app_user', COUNT(*) FROM app_user"""
+
+LOAD_BATCH_APPEND_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS rows_appended FROM {t} "
+    f"WHERE CAST(timezone('UTC', synced_at) AS DATE) = DATE '2025-01-15'"
+    for t in ("bank", "credit_card", "stripe", "subscriptions", "subscription_details", "app_user"))
+
+MERGE_USER_UPDATES_SQL = STG_USER_SQL
+
+INCREMENTAL_FACT_REFRESH_SQL = FACT_TRANSACTIONS_SQL
