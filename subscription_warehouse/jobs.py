@@ -403,3 +403,56 @@ def incremental_fact_refresh(spark: SparkSession, raw_location: str) -> DataFram
     from subscription_warehouse.plans import loads
     from subscription_warehouse.session import work_location
     return loads.incremental_fact_refresh(spark, raw_location, work_location(spark, "fact"))
+
+
+# Learned models ----------------------------------------------------------------------------------
+
+def churn_propensity(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Cancellation probability of every subscription from a model trained on labelled rows."""
+    from subscription_warehouse.plans import models
+    raw = _raw(spark, raw_location, "subscriptions", "subscription_details")
+    scored, _ = models.churn_propensity(raw["subscriptions"], raw["subscription_details"])
+    return scored
+
+
+def rating_prediction(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Predicted rating of every charge from its plan, terms, quantity and discount."""
+    from subscription_warehouse.plans import models
+    raw = _raw(spark, raw_location, "subscription_details", "subscriptions")
+    scored, _, _ = models.rating_prediction(raw["subscription_details"], raw["subscriptions"])
+    return scored
+
+
+def customer_segments(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Spending segment of every user from k-means over charge statistics."""
+    from subscription_warehouse.plans import models
+    return models.customer_segments(_raw(spark, raw_location, "subscription_details")["subscription_details"])
+
+
+# Synthetic batches -------------------------------------------------------------------------------
+
+SYNTH_SEED = 42
+SYNTH_AT = "2025-07-02 00:00:00"
+
+
+def synth_batch(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Generate a new load batch with as many users as the given bank table has rows.
+
+    Ids continue after the largest bank id seen. The six tables are written
+    under the session's shared folder; returns (table_name, rows) of each.
+    """
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    from subscription_warehouse.plans import synth
+    from subscription_warehouse.session import work_location
+    from subscription_warehouse.sources.tables import replace_table
+    bank = _raw(spark, raw_location, "bank")["bank"]
+    stats = bank.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("top")).first()
+    location = work_location(spark, "synth")
+    batch = synth.synth_batch(spark, int(stats["n"]), SYNTH_SEED, SYNTH_AT, offset=int(stats["top"] or 0) + 1)
+    saved = {name: replace_table(df, location, f"{name}.parquet") for name, df in batch.items()}
+    return reduce(DataFrame.unionByName, [
+        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+        for name, df in saved.items()])
