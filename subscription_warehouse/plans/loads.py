@@ -121,7 +121,7 @@ def merge_profiles(current: DataFrame | None, arriving: DataFrame) -> DataFrame:
     harmless.
     """
     rows = arriving if current is None else current.unionByName(arriving)
-    return latest_per_key(rows, ["user_id"], staging.profile_order())
+    return latest_per_key(rows, ["user_id"], staging.profile_order(rows.columns))
 
 
 def merge_user_updates(spark: SparkSession, raw_location: str, target: str, days: list[str] | None = None,

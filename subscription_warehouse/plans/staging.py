@@ -71,10 +71,13 @@ def stg_subscription_details(details: DataFrame) -> DataFrame:
     )
 
 
-def profile_order() -> list:
-    """Ranking of profile versions, newest first."""
-    return [F.desc_nulls_last("dt_current_timestamp"), F.desc_nulls_last("id"),
-            F.desc_nulls_last("synced_at"), F.desc_nulls_last("avatar")]
+def profile_order(columns) -> list:
+    """Ranking of profile versions, newest first; load times compare as numbers even when text.
+
+    The id, copy time and avatar break ties only when the input has them.
+    """
+    order = [strict_long("dt_current_timestamp", "dt_current_timestamp").desc_nulls_last()]
+    return order + [F.desc_nulls_last(c) for c in ("id", "synced_at", "avatar") if c in columns]
 
 
 def newest_profile_versions(app_user: DataFrame) -> DataFrame:
@@ -84,7 +87,7 @@ def newest_profile_versions(app_user: DataFrame) -> DataFrame:
     differs anyway, the later copy and then the filled avatar win, so the pick
     is repeatable.
     """
-    return latest_per_key(app_user, ["user_id"], profile_order())
+    return latest_per_key(app_user, ["user_id"], profile_order(app_user.columns))
 
 
 def stage_user_columns(profiles: DataFrame) -> DataFrame:
