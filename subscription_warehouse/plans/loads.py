@@ -102,7 +102,7 @@ def user_bucket(buckets: int) -> Column:
 
 def _overwrite_buckets(spark: SparkSession, new_rows: DataFrame, path: str, staging_path: str) -> None:
     new_rows.write.mode("overwrite").parquet(staging_path)
-    (spark.read.parquet(staging_path).write.mode("overwrite")
+    (spark.read.schema(new_rows.schema).parquet(staging_path).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
 
 
@@ -139,18 +139,19 @@ def merge_user_updates(spark: SparkSession, raw_location: str, target: str, days
         days = arrival_days(app_user)[-incremental_days:]
     path, scratch = f"{target}/users", f"{target}/_staging"
     first = days[0] if days else "9999-12-31"
-    initial = synced_between(app_user, "0001-01-01", first)
-    (merge_profiles(None, initial).withColumn(BUCKET, user_bucket(buckets))
-     .write.mode("overwrite").partitionBy(BUCKET).parquet(path))
+    initial = merge_profiles(None, synced_between(app_user, "0001-01-01", first)).withColumn(
+        BUCKET, user_bucket(buckets))
+    schema = initial.schema
+    initial.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
     for i, day in enumerate(days):
         arriving = synced_between(app_user, day, _next_day(day))
         touched = _touched_buckets([arriving], buckets)
         if not touched:
             continue
-        current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+        current = spark.read.schema(schema).parquet(path).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
         merged = merge_profiles(current, arriving).withColumn(BUCKET, user_bucket(buckets))
         _overwrite_buckets(spark, merged, path, f"{scratch}/{i}")
-    return staging.stage_user_columns(spark.read.parquet(path).drop(BUCKET))
+    return staging.stage_user_columns(spark.read.schema(schema).parquet(path).drop(BUCKET))
 
 
 # Incremental fact ------------------------------------------------------------------------------
@@ -186,8 +187,9 @@ def incremental_fact_refresh(spark: SparkSession, raw_location: str, location: s
     path, scratch = f"{location}/fact_transactions", f"{location}/_staging"
     first = days[0] if days else "9999-12-31"
     arrived = {t: synced_between(df, "0001-01-01", first) for t, df in raw.items()}
-    fact_for(arrived).withColumn(BUCKET, user_bucket(buckets)) \
-        .write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    initial = fact_for(arrived).withColumn(BUCKET, user_bucket(buckets))
+    schema = initial.schema
+    initial.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
     for i, day in enumerate(days):
         end = _next_day(day)
         todays = [synced_between(df, day, end) for df in raw.values()]
@@ -198,7 +200,7 @@ def incremental_fact_refresh(spark: SparkSession, raw_location: str, location: s
         arrived = {t: synced_between(df, "0001-01-01", end).where(in_touched) for t, df in raw.items()}
         _overwrite_buckets(spark, fact_for(arrived).withColumn(BUCKET, user_bucket(buckets)),
                            path, f"{scratch}/{i}")
-    return spark.read.parquet(path).drop(BUCKET).select(*star.FACT_COLUMNS)
+    return spark.read.schema(schema).parquet(path).drop(BUCKET).select(*star.FACT_COLUMNS)
 
 
 def saved_fact_table(spark: SparkSession, location: str) -> DataFrame:
