@@ -91,38 +91,38 @@ def transactions_with_plan(spark: SparkSession, raw_location: str) -> DataFrame:
 def net_revenue_by_plan(spark: SparkSession, raw_location: str) -> DataFrame:
     """Total net revenue of each subscription plan, through the star schema."""
     w = Warehouse(spark, raw_location)
-    return _marts.net_revenue_by_plan(w.charge_summary, w.links_with_plan)
+    return _marts.net_revenue_by_plan(w.charge_summary, w.plan_links)
 
 
 def avg_discount_by_plan(spark: SparkSession, raw_location: str) -> DataFrame:
     """Average discount amount of each plan over charges with a discount."""
     w = Warehouse(spark, raw_location)
-    return _marts.avg_discount_by_plan(w.charge_summary, w.links_with_plan)
+    return _marts.avg_discount_by_plan(w.charge_summary, w.plan_links)
 
 
 def revenue_by_plan_and_status(spark: SparkSession, raw_location: str) -> DataFrame:
     w = Warehouse(spark, raw_location)
-    return _marts.revenue_by_plan_and_status(w.charge_summary, w.links_with_plan)
+    return _marts.revenue_by_plan_and_status(w.charge_summary, w.plan_links)
 
 
 def revenue_by_payment_method(spark: SparkSession, raw_location: str) -> DataFrame:
     w = Warehouse(spark, raw_location)
-    return _marts.revenue_by_payment_method(w.charge_summary, w.links_with_plan)
+    return _marts.revenue_by_payment_method(w.charge_summary, w.plan_links)
 
 
 def rating_by_plan(spark: SparkSession, raw_location: str) -> DataFrame:
     w = Warehouse(spark, raw_location)
-    return _marts.rating_by_plan(w.charge_summary, w.links_with_plan)
+    return _marts.rating_by_plan(w.charge_summary, w.plan_links)
 
 
 def discount_share_by_plan(spark: SparkSession, raw_location: str) -> DataFrame:
     w = Warehouse(spark, raw_location)
-    return _marts.discount_share_by_plan(w.charge_summary, w.links_with_plan)
+    return _marts.discount_share_by_plan(w.charge_summary, w.plan_links)
 
 
 def net_revenue_by_plan_and_month(spark: SparkSession, raw_location: str) -> DataFrame:
     w = Warehouse(spark, raw_location)
-    return _marts.net_revenue_by_plan_and_month(w.charge_summary, w.links_with_plan,
+    return _marts.net_revenue_by_plan_and_month(w.charge_summary, w.dated_plan_links,
                                                 w.dimension("dim_date"))
 
 
@@ -144,7 +144,7 @@ def top_users_by_net_revenue(spark: SparkSession, raw_location: str) -> DataFram
 def revenue_inflation_by_plan(spark: SparkSession, raw_location: str) -> DataFrame:
     w = Warehouse(spark, raw_location)
     return _marts.revenue_inflation_by_plan(w.staging["stg_subscription_details"], w.charge_summary,
-                                            w.links_with_plan)
+                                            w.plan_links)
 
 
 def approx_revenue_quantiles_by_plan(spark: SparkSession, raw_location: str) -> DataFrame:

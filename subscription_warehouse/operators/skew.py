@@ -36,7 +36,8 @@ def heavy_keys(df: DataFrame, key: str, min_share: float, total: int | None = No
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "left",
-                hot_share: float | None = None, salts: int | None = None) -> DataFrame:
+                hot_share: float | None = None, salts: int | None = None,
+                min_hot_rows: int = 1_000_000) -> DataFrame:
     """Equi-join ``big`` to ``small`` on ``key`` with hot keys of ``big`` salted.
 
     A key is hot when it holds at least ``hot_share`` of ``big``'s rows (by
@@ -46,13 +47,21 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "left",
     the whole row and its position, and its rows on the small side are copied
     to every salt. The join result is exactly that of ``big.join(small, key,
     how)`` for ``how`` in inner and left.
+
+    A key also needs at least ``min_hot_rows`` rows to count as hot: below
+    that, one task handles it comfortably. When the whole table is smaller,
+    no key can be hot and the plain join is returned without looking for
+    hot keys.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
     parts = shuffle_partitions(big.sparkSession)
     share = hot_share if hot_share is not None else 1.0 / max(parts, 2)
     n = big.count()
+    if n < min_hot_rows:
+        return big.join(small, key, how)
     max_salts = salts or parts
+    share = max(share, min_hot_rows / n)
     fair = max(1.0, share * n)
     hot = (heavy_keys(big, key, share, total=n)
            .select(key, F.least(F.lit(max_salts), F.ceil(F.col("rows") / F.lit(fair))).cast("int")

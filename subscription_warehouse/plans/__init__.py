@@ -51,6 +51,24 @@ class Warehouse:
         from subscription_warehouse.plans import star
         return star.user_links_with_plan(self.links, star.dim_subscription(self.staging["stg_subscription"]))
 
+    @cached_property
+    def plan_links(self) -> DataFrame:
+        """Weighted per-plan link rows for aggregate reports (no per-combination rows)."""
+        from subscription_warehouse.plans import star
+        s = self.staging
+        weights = star.link_weights(s["stg_credit_card"], s["stg_stripe"], s["stg_bank"])
+        return star.weighted_plan_links(s["stg_subscription"], star.dim_subscription(s["stg_subscription"]),
+                                        weights)
+
+    @cached_property
+    def dated_plan_links(self) -> DataFrame:
+        """Weighted per-plan link rows with the user's date key."""
+        from subscription_warehouse.plans import star
+        s = self.staging
+        weights = star.link_weights(s["stg_credit_card"], s["stg_stripe"], s["stg_bank"])
+        return star.weighted_plan_links(s["stg_subscription"], star.dim_subscription(s["stg_subscription"]),
+                                        weights, s["stg_user"])
+
     @cached_property
     def charge_summary(self) -> DataFrame:
         from subscription_warehouse.plans import marts

@@ -58,50 +58,59 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 
 
 def plan_rows(summary: DataFrame, links_with_plan: DataFrame) -> DataFrame:
-    """Per-user charge sums paired with each of the user's subscription link rows."""
+    """Per-user charge sums paired with each of the user's subscription link rows.
+
+    Each link row carries ``weight``, the number of fact rows per charge it
+    stands for; aggregate with :func:`wsum`.
+    """
     return summary.join(links_with_plan, "user_id", "inner")
 
 
+def wsum(column: str) -> Column:
+    """Sum of a per-user total over link rows, each counted ``weight`` times."""
+    return F.sum(F.col(column) * F.col("weight"))
+
+
 def net_revenue_by_plan(summary: DataFrame, links_with_plan: DataFrame) -> DataFrame:
     """Total net revenue per plan (exact text, NULL one group); no ranking or limit."""
     return (plan_rows(summary, links_with_plan).groupBy("plan")
-            .agg(money(F.sum("net_cents")).alias("total_net_revenue")))
+            .agg(money(wsum("net_cents")).alias("total_net_revenue")))
 
 
 def avg_discount_by_plan(summary: DataFrame, links_with_plan: DataFrame) -> DataFrame:
     """Unweighted mean discount per plan over charges with a discount."""
     return (plan_rows(summary, links_with_plan).groupBy("plan")
-            .agg(ratio(F.sum("discount_cents"), F.sum("discounts")).alias("avg_discount_amount")))
+            .agg(ratio(wsum("discount_cents"), wsum("discounts")).alias("avg_discount_amount")))
 
 
 def revenue_by_plan_and_status(summary: DataFrame, links_with_plan: DataFrame) -> DataFrame:
     return (plan_rows(summary, links_with_plan).groupBy("plan", "status")
-            .agg(F.sum("charges").cast("long").alias("rows"),
-                 money(F.sum("net_cents")).alias("total_net_revenue"),
-                 ratio(F.sum("quantity_sum"), F.sum("quantities")).alias("avg_quantity")))
+            .agg(wsum("charges").cast("long").alias("rows"),
+                 money(wsum("net_cents")).alias("total_net_revenue"),
+                 ratio(wsum("quantity_sum"), wsum("quantities")).alias("avg_quantity")))
 
 
 def revenue_by_payment_method(summary: DataFrame, links_with_plan: DataFrame) -> DataFrame:
     return (plan_rows(summary, links_with_plan).groupBy("payment_method")
-            .agg(F.sum("charges").cast("long").alias("rows"),
-                 money(F.sum("net_cents")).alias("total_net_revenue"),
-                 money(F.sum("discount_cents")).alias("total_discount")))
+            .agg(wsum("charges").cast("long").alias("rows"),
+                 money(wsum("net_cents")).alias("total_net_revenue"),
+                 money(wsum("discount_cents")).alias("total_discount")))
 
 
 def rating_by_plan(summary: DataFrame, links_with_plan: DataFrame) -> DataFrame:
     return (plan_rows(summary, links_with_plan).groupBy("plan")
-            .agg(F.sum("ratings").cast("long").alias("rated"),
-                 ratio(F.sum("rating_sum"), F.sum("ratings")).alias("avg_rating"),
-                 ratio(F.sum("low_ratings"), F.sum("ratings")).alias("low_share")))
+            .agg(wsum("ratings").cast("long").alias("rated"),
+                 ratio(wsum("rating_sum"), wsum("ratings")).alias("avg_rating"),
+                 ratio(wsum("low_ratings"), wsum("ratings")).alias("low_share")))
 
 
 def discount_share_by_plan(summary: DataFrame, links_with_plan: DataFrame) -> DataFrame:
     """Discount over gross revenue per plan, over charges with both amounts."""
     return (plan_rows(summary, links_with_plan).groupBy("plan")
-            .agg(F.sum("both_rows").alias("_rows"),
-                 money(F.sum("gross_both_cents")).alias("gross"),
-                 money(F.sum("discount_both_cents")).alias("discount"),
-                 F.sum("over_discounted").cast("long").alias("over_discounted"))
+            .agg(wsum("both_rows").alias("_rows"),
+                 money(wsum("gross_both_cents")).alias("gross"),
+                 money(wsum("discount_both_cents")).alias("discount"),
+                 wsum("over_discounted").cast("long").alias("over_discounted"))
             .where(F.col("_rows") > 0)
             .select("plan", "gross", "discount",
                     ratio(F.col("discount"), F.col("gross")).alias("discount_share"),
@@ -113,8 +122,8 @@ def net_revenue_by_plan_and_month(summary: DataFrame, links_with_plan: DataFrame
     """Net revenue per plan and calendar month of the user's load date."""
     dated = links_with_plan.join(dim_date_df.select("date_id", "year", "month"), "date_id", "left")
     return (plan_rows(summary, dated).groupBy("plan", "year", "month")
-            .agg(F.sum("charges").cast("long").alias("rows"),
-                 money(F.sum("net_cents")).alias("total_net_revenue")))
+            .agg(wsum("charges").cast("long").alias("rows"),
+                 money(wsum("net_cents")).alias("total_net_revenue")))
 
 
 def link_multiplicity(links: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ to the first one only.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -123,10 +125,47 @@ def user_links_with_plan(links: DataFrame, dim_subscription_df: DataFrame) -> Da
     """Link rows inner-joined to the subscription dimension on subscription_id.
 
     Rows without a subscription drop; a subscription id held by k rows gives
-    k copies. Still one small row set per user, so the join is cheap.
+    k copies. Still one small row set per user, so the join is cheap. Each
+    row stands for one fact row per charge (``weight`` 1).
     """
     return links.join(dim_subscription_df, "subscription_id", "inner").select(
-        "user_id", "subscription_id", "credit_card_id", "stripe_id", "date_id", *PLAN_COLUMNS)
+        "user_id", "subscription_id", "credit_card_id", "stripe_id", "date_id", *PLAN_COLUMNS,
+        F.lit(1).cast("long").alias("weight"))
+
+
+def link_weights(stg_credit_card: DataFrame, stg_stripe: DataFrame, stg_bank: DataFrame) -> DataFrame:
+    """Per user: how many card x token x bank combinations each subscription row is paired with.
+
+    The product over the three tables of max(1, rows of the user). One union
+    and one grouped count replace three row-multiplying joins.
+    """
+    tagged = reduce(DataFrame.unionByName, [
+        df.where(F.col("user_id").isNotNull()).select("user_id", F.lit(tag).alias("_t"))
+        for tag, df in (("c", stg_credit_card), ("t", stg_stripe), ("b", stg_bank))])
+    counts = tagged.groupBy("user_id").agg(*[F.count_if(F.col("_t") == t).alias(f"_n{t}") for t in "ctb"])
+    weight = reduce(lambda a, b: a * b, [F.greatest(F.col(f"_n{t}"), F.lit(1)) for t in "ctb"])
+    return counts.select("user_id", weight.cast("long").alias("weight"))
+
+
+def weighted_plan_links(stg_subscription: DataFrame, dim_subscription_df: DataFrame, weights: DataFrame,
+                        stg_user: DataFrame | None = None) -> DataFrame:
+    """Per-plan reporting rows: one row per (user's subscription row, matching dimension row).
+
+    ``weight`` says how many fact rows per charge the row stands for, so
+    ``sum(x * weight)`` over these rows equals ``sum(x)`` over the joined
+    fact. With ``stg_user`` the user's date key is attached as well.
+    """
+    subs = stg_subscription.where(F.col("user_id").isNotNull()).select("user_id", "subscription_id")
+    rows = (subs.join(dim_subscription_df, "subscription_id", "inner")
+            .join(weights, "user_id", "left")
+            .withColumn("weight", F.coalesce(F.col("weight"), F.lit(1).cast("long"))))
+    cols = ["user_id", "subscription_id", *PLAN_COLUMNS, "weight"]
+    if stg_user is not None:
+        dates = stg_user.where(F.col("user_id").isNotNull()).select(
+            "user_id", F.when(F.col("dt_timestamp").isNotNull(), date_key()).alias("date_id"))
+        rows = rows.join(dates, "user_id", "left")
+        cols.insert(2, "date_id")
+    return rows.select(*cols)
 
 
 def _charges(stg_details: DataFrame) -> DataFrame:
@@ -157,6 +196,7 @@ def transactions_with_plan(stg_details: DataFrame, links_with_plan: DataFrame,
     charges are joined only once.
     """
     charges = _charges(stg_details)
+    links_with_plan = links_with_plan.drop("weight")
     joined = salted_join(charges, links_with_plan, "user_id", "inner") if salt else \
         charges.join(links_with_plan, "user_id", "inner")
     return joined.select(

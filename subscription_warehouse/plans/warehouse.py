@@ -55,9 +55,9 @@ def save_star(saved_staging: dict[str, DataFrame], location: str) -> dict[str, D
 def build_marts(saved_staging: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Both marts from saved staging tables via per-user pre-aggregation (see ``marts``)."""
     s = saved_staging
-    links = star.user_links(s["stg_subscription"], s["stg_credit_card"], s["stg_stripe"],
-                            s["stg_bank"], s["stg_user"])
-    with_plan = star.user_links_with_plan(links, star.dim_subscription(s["stg_subscription"]))
+    weights = star.link_weights(s["stg_credit_card"], s["stg_stripe"], s["stg_bank"])
+    with_plan = star.weighted_plan_links(s["stg_subscription"], star.dim_subscription(s["stg_subscription"]),
+                                         weights)
     summary = marts.user_charge_summary(s["stg_subscription_details"])
     return {
         "net_revenue_by_plan": marts.net_revenue_by_plan(summary, with_plan),

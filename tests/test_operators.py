@@ -32,14 +32,15 @@ def test_salted_join_equals_plain_join(spark):
     s = spark.createDataFrame(small, "user_id string, w string")
     for how in ("inner", "left"):
         expected = b.join(s, "user_id", how).select("user_id", "v", "w").collect()
-        got = salted_join(b, s, "user_id", how, hot_share=0.05).select("user_id", "v", "w").collect()
+        got = salted_join(b, s, "user_id", how, hot_share=0.05, min_hot_rows=1).select("user_id", "v", "w").collect()
         assert _bag(got) == _bag(expected)
 
 
 def test_salted_join_spreads_hot_key(spark):
     b = spark.createDataFrame([("hot", i) for i in range(1000)] + [("cold", 1)], "user_id string, v long")
     s = spark.createDataFrame([("hot", 1), ("cold", 2)], "user_id string, w long")
-    joined = salted_join(b, s, "user_id", "inner", hot_share=0.05)
+    joined = salted_join(b, s, "user_id", "inner", hot_share=0.05, min_hot_rows=1)
+    assert "_salt" in joined._jdf.queryExecution().optimizedPlan().toString()
     assert joined.count() == 1001
     hot = heavy_keys(b, "user_id", 0.05).collect()
     assert [(r["user_id"], r["rows"]) for r in hot] == [("hot", 1000)]
