@@ -3,6 +3,7 @@
 from subscription_warehouse.functions.columns import (
     NULL_KEY_TEXT,
     calendar_parts,
+    cast_columns,
     cent_sum,
     cents,
     double_key_text,
@@ -10,6 +11,7 @@ from subscription_warehouse.functions.columns import (
     load_epoch_seconds,
     net_revenue,
     split_expiry,
+    stamp_batch,
     strict_long,
     surrogate_key,
     timestamp_key_text,
@@ -18,7 +20,7 @@ from subscription_warehouse.functions.columns import (
 )
 
 __all__ = [
-    "NULL_KEY_TEXT", "calendar_parts", "cent_sum", "cents", "double_key_text",
+    "NULL_KEY_TEXT", "calendar_parts", "cast_columns", "stamp_batch", "cent_sum", "cents", "double_key_text",
     "epoch_to_timestamp", "load_epoch_seconds", "net_revenue", "split_expiry",
     "strict_long", "surrogate_key", "timestamp_key_text", "utc_date", "utc_timestamp_ntz",
 ]

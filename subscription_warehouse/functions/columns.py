@@ -11,7 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text that stands for NULL inside a surrogate key, so that (a, NULL) and
-# (NULL, a) get different keys. It matches the common dbt-utils convention.
+# (NULL, a) get different keys. It is the sentinel widely used by SQL
+# surrogate-key macros, so keys agree with keys built that way.
 NULL_KEY_TEXT = "_dbt_utils_surrogate_key_null_"
 
 EPOCH_NTZ = "1970-01-01 00:00:00"
@@ -127,3 +128,42 @@ def split_expiry(c: Column | str) -> tuple[Column, Column]:
     """``yyyy-MM-01`` text to (year, month) text, keeping the zero padding."""
     col = _col(c)
     return F.split_part(col, F.lit("-"), F.lit(1)), F.split_part(col, F.lit("-"), F.lit(2))
+
+
+def cast_columns(df, types: dict[str, str]):
+    """Strict casts of several columns: 'long' and 'double' fail the job on malformed text,
+    'timestamp_ntz' reads epoch seconds (number or text) as zone-less UTC wall time."""
+    exprs = []
+    for name in df.columns:
+        target = types.get(name)
+        if target is None:
+            exprs.append(F.col(name))
+        elif target == "long":
+            exprs.append(strict_long(name, name).alias(name))
+        elif target == "double":
+            text = F.col(name).cast("string")
+            value = text.try_cast("double")
+            exprs.append(F.when(text.isNull(), F.lit(None).cast("double"))
+                         .when(value.isNotNull(), value)
+                         .otherwise(F.raise_error(F.lit(f"not a number in column {name}")).cast("double"))
+                         .alias(name))
+        elif target == "timestamp_ntz":
+            exprs.append(epoch_to_timestamp(name).alias(name))
+        else:
+            raise ValueError(f"unsupported target type {target!r} for column {name}")
+    return df.select(*exprs)
+
+
+def stamp_batch(df, at: str, style: str = "text"):
+    """Add a batch's load time ``at`` ('yyyy-MM-dd HH:mm:ss', UTC) as ``dt_current_timestamp``.
+
+    ``style='text'`` stores the text, ``style='epoch'`` epoch seconds (as the
+    profile table does). ``at`` is a parameter so reruns give the same rows.
+    """
+    if style == "text":
+        value = F.lit(at)
+    elif style == "epoch":
+        value = F.unix_seconds(F.to_timestamp(F.lit(at + "Z"), "yyyy-MM-dd HH:mm:ssX"))
+    else:
+        raise ValueError("style must be 'text' or 'epoch'")
+    return df.withColumn("dt_current_timestamp", value)

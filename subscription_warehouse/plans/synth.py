@@ -57,14 +57,24 @@ def _stamp(at: str) -> tuple[Column, Column]:
     return F.lit(at), ts
 
 
-def synth_bank(spark: SparkSession, n: int, seed: int, at: str, offset: int = 0) -> DataFrame:
-    t, k = "bank", F.col("id")
+def synth_bank(spark: SparkSession, n: int, seed: int, at: str, offset: int = 0,
+               ids: str = "unique") -> DataFrame:
+    """Root table: one account and a new user per row.
+
+    ``ids='unique'`` numbers rows from ``offset``; ``ids='legacy'`` draws each
+    id from 1000..9999 as small operational batches did, so ids collide and
+    the uniqueness checks have something to find. Child tables reuse the id.
+    """
+    t, k = "bank", F.col("_row")
     load, synced = _stamp(at)
+    row_id = F.col("_row") if ids == "unique" else between(seed, t, "id", F.col("_row"), 1000, 9999)
+    if ids not in ("unique", "legacy"):
+        raise ValueError("ids must be 'unique' or 'legacy'")
     swift = F.concat(F.lit("SWIFT"), *[
         F.substring(F.lit(ALPHANUMERIC), (F.pmod(draw(seed, t, f"swift{i}", k), F.lit(36)) + 1).cast("int"), 1)
         for i in range(8)])
-    df = spark.range(offset, offset + n).select(
-        F.col("id"),
+    df = spark.range(offset, offset + n).withColumnRenamed("id", "_row").select(
+        row_id.alias("id"),
         digits(seed, t, "account", k, 10).alias("account_number"),
         F.concat(F.lit("IBAN"), digits(seed, t, "iban1", k, 10), digits(seed, t, "iban2", k, 10)).alias("iban"),
         pick(seed, t, "bank_name", k, BANK_NAMES).alias("bank_name"),
@@ -77,7 +87,7 @@ def synth_bank(spark: SparkSession, n: int, seed: int, at: str, offset: int = 0)
 
 
 def synth_credit_card(bank: DataFrame, seed: int, at: str) -> DataFrame:
-    t, k = "credit_card", F.col("id")
+    t, k = "credit_card", F.col("user_id")
     load, synced = _stamp(at)
     number = F.concat_ws("-", *[between(seed, t, f"g{i}", k, 1000, 9999).cast("string") for i in range(4)])
     expiry = F.format_string("%04d-%02d-01", between(seed, t, "year", k, 2021, 2030).cast("int"),
@@ -89,7 +99,7 @@ def synth_credit_card(bank: DataFrame, seed: int, at: str) -> DataFrame:
 
 
 def synth_stripe(credit_card: DataFrame, seed: int, at: str) -> DataFrame:
-    t, k = "stripe", F.col("id")
+    t, k = "stripe", F.col("user_id")
     load, synced = _stamp(at)
     return credit_card.select(
         "id", F.col("credit_card_number").alias("valid_card"),
@@ -102,7 +112,7 @@ def synth_stripe(credit_card: DataFrame, seed: int, at: str) -> DataFrame:
 
 
 def synth_subscriptions(stripe: DataFrame, seed: int, at: str) -> DataFrame:
-    t, k = "subscriptions", F.col("id")
+    t, k = "subscriptions", F.col("user_id")
     load, synced = _stamp(at)
     attrs = [pick(seed, t, c, k, ACCEPTED_VALUES[("subscriptions", c)]).alias(c)
              for c in ("plan", "status", "payment_method", "subscription_term", "payment_term")]
@@ -110,7 +120,7 @@ def synth_subscriptions(stripe: DataFrame, seed: int, at: str) -> DataFrame:
 
 
 def synth_subscription_details(stripe: DataFrame, seed: int, at: str) -> DataFrame:
-    t, k = "subscription_details", F.col("id")
+    t, k = "subscription_details", F.col("user_id")
     _, synced = _stamp(at)
     return stripe.select(
         "id", "user_id",
@@ -163,9 +173,10 @@ def synth_app_user(credit_card: DataFrame, subscriptions: DataFrame, seed: int,
     ).select([F.col(f.name).cast(f.dataType) for f in RAW_SCHEMAS[t].fields])
 
 
-def synth_batch(spark: SparkSession, n: int, seed: int, at: str, offset: int = 0) -> dict[str, DataFrame]:
+def synth_batch(spark: SparkSession, n: int, seed: int, at: str, offset: int = 0,
+                ids: str = "unique") -> dict[str, DataFrame]:
     """A load batch of the six raw tables for ``n`` new users, repeatable for ``seed``."""
-    bank = synth_bank(spark, n, seed, at, offset)
+    bank = synth_bank(spark, n, seed, at, offset, ids)
     card = synth_credit_card(bank, seed, at)
     stripe = synth_stripe(card, seed, at)
     subs = synth_subscriptions(stripe, seed, at)

@@ -50,3 +50,30 @@ def replace_view(spark: SparkSession, database: str, name: str, select_sql: str)
     """Create or replace a stored view; it reads its saved tables afresh on every query."""
     spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {select_sql}")
     return spark.table(f"`{database}`.`{name}`")
+
+
+def schema_name(target_schema: str, layer: str | None) -> str:
+    """Schema of a model: its layer name trimmed, or the target's default schema when no layer is set."""
+    return layer.strip() if layer and layer.strip() else target_schema
+
+
+def read_model(spark: SparkSession, location: str, name: str, layer: str | None = None,
+               target: str = "dev") -> DataFrame:
+    """Read a built table ``name`` of a target, from ``<location>/<target>_<schema>/<name>``."""
+    return spark.read.parquet(table_path(f"{location.rstrip('/')}/{target}_{schema_name('default', layer)}",
+                                         name))
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", properties: dict | None = None,
+                batch_size: int = 10_000, num_partitions: int | None = None) -> None:
+    """Write a batch to an operational database table over JDBC.
+
+    Modes as in :func:`append_table`; the table is created when absent. Rows
+    are sent in ``batch_size`` inserts from at most ``num_partitions``
+    concurrent connections. Errors propagate; nothing is only logged.
+    """
+    if mode not in WRITE_MODES:
+        raise ValueError(f"mode must be one of {sorted(WRITE_MODES)}")
+    out = df.coalesce(num_partitions) if num_partitions else df
+    (out.write.mode(WRITE_MODES[mode]).option("batchsize", batch_size)
+     .jdbc(url, table, properties=properties or {}))
