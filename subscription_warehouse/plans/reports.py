@@ -21,7 +21,13 @@ from subscription_warehouse.functions import (
     split_expiry,
     utc_date,
 )
-from subscription_warehouse.operators import heavy_keys, latest_per_key, lookup_first, salted_join
+from subscription_warehouse.operators import (
+    heavy_keys,
+    latest_per_key,
+    lookup_first,
+    salted_join,
+    sequence_within_groups,
+)
 
 DAY = 86_400
 
@@ -282,15 +288,21 @@ def signup_cohorts(app_user: DataFrame, subscriptions: DataFrame, details: DataF
 
 
 def user_profile_history(app_user: DataFrame) -> DataFrame:
-    """Every distinct profile version with its validity interval (a type-2 history)."""
-    versions = app_user.where(F.col("user_id").isNotNull() & F.col("dt_current_timestamp").isNotNull()).distinct()
-    w = Window.partitionBy("user_id").orderBy("dt_current_timestamp", "id")
-    valid_from = epoch_to_timestamp("dt_current_timestamp")
-    out = versions.select(
-        "user_id", F.row_number().over(w).cast("int").alias("version"), "id", "email", "city",
-        "street_address", "zip_code", valid_from.alias("valid_from"),
-        F.lead(valid_from).over(w).alias("valid_to"))
-    return out.withColumn("is_current", F.col("valid_to").isNull())
+    """Every distinct profile version with its validity interval (a type-2 history).
+
+    Versions are numbered per user by load time, then id, with
+    :func:`sequence_within_groups`, so a user with a very long history is
+    numbered across several tasks.
+    """
+    versions = (app_user.where(F.col("user_id").isNotNull() & F.col("dt_current_timestamp").isNotNull())
+                .distinct()
+                .select("user_id", "dt_current_timestamp", "id", "email", "city", "street_address", "zip_code",
+                        epoch_to_timestamp("dt_current_timestamp").alias("valid_from")))
+    numbered = sequence_within_groups(versions, "user_id", ["dt_current_timestamp", "id"], "valid_from",
+                                      "version", "valid_to")
+    return numbered.select(
+        "user_id", F.col("version").cast("int").alias("version"), "id", "email", "city", "street_address",
+        "zip_code", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
 
 
 def sample_charges_by_plan(details: DataFrame, subscriptions: DataFrame, fraction: float = 0.01,

@@ -12,6 +12,7 @@ from subscription_warehouse.operators import (
     heavy_keys,
     latest_per_key,
     newest_first,
+    sequence_within_groups,
     salted_join,
     table_diff,
     with_global_rank,
@@ -108,3 +109,22 @@ def test_table_diff_treats_sides_as_sets(spark):
     e = spark.createDataFrame([("x", None), ("z", 2)], "k string, v long")
     got = sorted(tuple(r) for r in table_diff(a, e).collect())
     assert got == [("y", 1, "actual"), ("z", 2, "expected")]
+
+
+def test_sequence_within_groups_splits_a_hot_group(spark):
+    rnd = random.Random(2)
+    rows = [("hot", rnd.randint(0, 10_000), i) for i in range(3000)]
+    rows += [(f"u{rnd.randint(0, 30)}", rnd.randint(0, 100), 10_000 + i) for i in range(400)]
+    df = spark.createDataFrame(rows, "g string, t long, id long").withColumn("v", F.col("id") * 10)
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    got = sequence_within_groups(df, "g", ["t", "id"], "v", "seq", "nxt").collect()
+    expected = {}
+    by_group = {}
+    for g, t, i in rows:
+        by_group.setdefault(g, []).append((t, i))
+    for g, items in by_group.items():
+        items.sort()
+        for n, (t, i) in enumerate(items):
+            nxt = items[n + 1][1] * 10 if n + 1 < len(items) else None
+            expected[i] = (n + 1, nxt)
+    assert {r["id"]: (r["seq"], r["nxt"]) for r in got} == expected
