@@ -10,7 +10,9 @@ Money sums go through DECIMAL(18,2) cents, as in the Spark code.
 
 from __future__ import annotations
 
-_NULL_KEY = "'_dbt_utils_surrogate_key_null_'"
+from subscription_warehouse.functions.columns import NULL_KEY_TEXT
+
+_NULL_KEY = f"'{NULL_KEY_TEXT}'"
 
 STG_USER_CTE = """
 stg_user AS (

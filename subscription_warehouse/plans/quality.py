@@ -9,8 +9,8 @@ Each check kind returns its violations (an empty result is a pass):
 
 ``run_checks`` evaluates the whole declared suite and returns one report row
 per check. Counting checks on one table share a single conditional
-aggregate; relationship checks are anti joins against the parent's distinct
-values.
+aggregate; relationship checks match child rows to the parent's distinct
+values with a salted join and keep the unmatched ones.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subscription_warehouse.operators import salted_join
 from subscription_warehouse.schemas import ACCEPTED_VALUES, SUBSCRIPTION_ATTRIBUTES
 
 
@@ -118,11 +119,17 @@ def check_accepted_values(df: DataFrame, table: str, column: str, values) -> Dat
 
 def check_relationships(child: DataFrame, table: str, column: str,
                         parent: DataFrame, parent_column: str) -> DataFrame:
-    """Child rows whose non-NULL ``column`` equals no parent value: table, column, id, value."""
-    keys = parent.where(F.col(parent_column).isNotNull()).select(
-        F.col(parent_column).alias("_parent_key")).distinct()
-    orphans = (child.where(F.col(column).isNotNull())
-               .join(keys, F.col(column) == F.col("_parent_key"), "left_anti"))
+    """Child rows whose non-NULL ``column`` equals no parent value: table, column, id, value.
+
+    The child rows are matched to the parent's distinct values with a salted
+    left join (a child value such as one account's user_id can hold a large
+    share of the rows), then the unmatched ones are kept.
+    """
+    keys = (parent.where(F.col(parent_column).isNotNull())
+            .select(F.col(parent_column).cast(child.schema[column].dataType).alias(column)).distinct()
+            .withColumn("_has_parent", F.lit(True)))
+    candidates = child.where(F.col(column).isNotNull()).select("id", column)
+    orphans = salted_join(candidates, keys, column, "left").where(F.col("_has_parent").isNull())
     return orphans.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
                           F.col("id").cast("long").alias("id"),
                           F.col(column).cast("string").alias("value"))
