@@ -37,7 +37,7 @@ def heavy_keys(df: DataFrame, key: str, min_share: float, total: int | None = No
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "left",
                 hot_share: float | None = None, salts: int | None = None,
-                min_hot_rows: int = 1_000_000) -> DataFrame:
+                min_hot_rows: int = 1_000_000, rows: int | None = None) -> DataFrame:
     """Equi-join ``big`` to ``small`` on ``key`` with hot keys of ``big`` salted.
 
     A key is hot when it holds at least ``hot_share`` of ``big``'s rows (by
@@ -51,13 +51,14 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "left",
     A key also needs at least ``min_hot_rows`` rows to count as hot: below
     that, one task handles it comfortably. When the whole table is smaller,
     no key can be hot and the plain join is returned without looking for
-    hot keys.
+    hot keys. ``rows`` may pass a known row count (or an upper bound) of
+    ``big`` to save counting it.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
     parts = shuffle_partitions(big.sparkSession)
     share = hot_share if hot_share is not None else 1.0 / max(parts, 2)
-    n = big.count()
+    n = big.count() if rows is None else rows
     if n < min_hot_rows:
         return big.join(small, key, how)
     max_salts = salts or parts

@@ -118,7 +118,7 @@ def check_accepted_values(df: DataFrame, table: str, column: str, values) -> Dat
 
 
 def check_relationships(child: DataFrame, table: str, column: str,
-                        parent: DataFrame, parent_column: str) -> DataFrame:
+                        parent: DataFrame, parent_column: str, child_rows: int | None = None) -> DataFrame:
     """Child rows whose non-NULL ``column`` equals no parent value: table, column, id, value.
 
     The child rows are matched to the parent's distinct values with a salted
@@ -129,7 +129,8 @@ def check_relationships(child: DataFrame, table: str, column: str,
             .select(F.col(parent_column).cast(child.schema[column].dataType).alias(column)).distinct()
             .withColumn("_has_parent", F.lit(True)))
     candidates = child.where(F.col(column).isNotNull()).select("id", column)
-    orphans = salted_join(candidates, keys, column, "left").where(F.col("_has_parent").isNull())
+    orphans = (salted_join(candidates, keys, column, "left", rows=child_rows)
+               .where(F.col("_has_parent").isNull()))
     return orphans.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
                           F.col("id").cast("long").alias("id"),
                           F.col(column).cast("string").alias("value"))
@@ -154,8 +155,16 @@ def all_accepted_value_violations(raw: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def table_row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several tables in one Spark job (one small row per table reaches the driver)."""
+    counts = reduce(DataFrame.unionByName, [
+        df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n") for name, df in tables.items()])
+    return {r["t"]: r["n"] for r in counts.collect()}
+
+
 def all_relationship_violations(raw: dict[str, DataFrame]) -> DataFrame:
-    parts = [check_relationships(raw[c], c, cc, raw[p], pc) for c, cc, p, pc in RELATIONSHIPS]
+    rows = table_row_counts({c: raw[c] for c in {r[0] for r in RELATIONSHIPS}})
+    parts = [check_relationships(raw[c], c, cc, raw[p], pc, rows[c]) for c, cc, p, pc in RELATIONSHIPS]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -175,6 +184,8 @@ def run_checks(tables: dict[str, DataFrame], checks: list[Check] | None = None)
     unique checks by a grouped count; relationships by an anti join.
     """
     checks = checks or declared_checks()
+    children = {c.table for c in checks if c.kind == "relationships"}
+    rows = table_row_counts({t: tables[t] for t in children}) if children else {}
     parts: list[DataFrame] = []
     by_table: dict[str, list[Check]] = {}
     for check in checks:
@@ -190,18 +201,17 @@ def run_checks(tables: dict[str, DataFrame], checks: list[Check] | None = None)
                     aggs.append(F.count_if(col.isNull()).alias(f"_c{i}"))
                 else:
                     aggs.append(F.count_distinct(F.when(~col.isin(list(c.values)), col)).alias(f"_c{i}"))
-            row = df.agg(*aggs)
-            stacked = reduce(DataFrame.unionByName, [
-                _report_row(c.table, c.column, c.kind, row.select(F.col(f"_c{i}").alias("failures")))
-                for i, c in enumerate(simple)])
-            parts.append(stacked)
+            rows_sql = ", ".join(f"'{c.table}', '{c.column}', '{c.kind}', _c{i}" for i, c in enumerate(simple))
+            parts.append(df.agg(*aggs).selectExpr(
+                f"stack({len(simple)}, {rows_sql}) AS (table_name, column_name, check_name, failures)"))
         for c in table_checks:
             if c.kind == "unique":
                 failures = (df.where(F.col(c.column).isNotNull()).groupBy(c.column).count()
                             .where(F.col("count") > 1).agg(F.count(F.lit(1)).alias("failures")))
                 parts.append(_report_row(c.table, c.column, c.kind, failures))
             elif c.kind == "relationships":
-                orphans = check_relationships(df, c.table, c.column, tables[c.parent_table], c.parent_column)
+                orphans = check_relationships(df, c.table, c.column, tables[c.parent_table], c.parent_column,
+                                              rows[c.table])
                 parts.append(_report_row(c.table, c.column, c.kind,
                                          orphans.agg(F.count(F.lit(1)).alias("failures"))))
     report = reduce(DataFrame.unionByName, parts)

@@ -18,6 +18,7 @@ from subscription_warehouse.sources import read_raw
 from subscription_warehouse.sources.tables import (
     ensure_database,
     replace_table,
+    replace_tables,
     replace_view,
     save_catalog_table,
 )
@@ -44,12 +45,12 @@ def _raw_tables(spark: SparkSession, raw_location: str) -> dict[str, DataFrame]:
 
 def save_staging(raw: dict[str, DataFrame], location: str) -> dict[str, DataFrame]:
     built = staging.build_staging(raw)
-    return {name: replace_table(built[name], location, name) for name in STAGING_TABLES}
+    return replace_tables({name: built[name] for name in STAGING_TABLES}, location)
 
 
 def save_star(saved_staging: dict[str, DataFrame], location: str) -> dict[str, DataFrame]:
     built = star.build_star(saved_staging)
-    return {name: replace_table(built[name], location, name) for name in (*DIMENSIONS, "fact_transactions")}
+    return replace_tables({name: built[name] for name in (*DIMENSIONS, "fact_transactions")}, location)
 
 
 def build_marts(saved_staging: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -99,7 +100,7 @@ def refresh_warehouse(spark: SparkSession, raw_location: str, location: str, tar
         if failed:
             raise CheckFailure("data checks failed; marts were not written (see the check report)")
     finance = layer_location(location, target, "finance")
-    saved_marts = {name: replace_table(df, finance, name) for name, df in build_marts(saved_staging).items()}
+    saved_marts = replace_tables(build_marts(saved_staging), finance)
     tables = {**saved_staging, **built, **saved_marts}
     order = (*STAGING_TABLES, *DIMENSIONS, "fact_transactions", *MARTS)
     counts = [tables[name].agg(F.count(F.lit(1)).alias("row_count"))

@@ -7,6 +7,8 @@ failed replacement leaves the table to be rebuilt by rerunning the job.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 WRITE_MODES = {"append": "append", "replace": "overwrite", "fail": "errorifexists"}
@@ -23,6 +25,17 @@ def replace_table(df: DataFrame, location: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def replace_tables(tables: dict[str, DataFrame], location: str, parallel: int = 4) -> dict[str, DataFrame]:
+    """Replace several independent tables at once; returns the saved tables by name.
+
+    Each write is its own Spark job; submitting them from a few threads lets
+    the scheduler run small tables side by side instead of one after another.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {name: pool.submit(replace_table, df, location, name) for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def append_table(df: DataFrame, location: str, name: str, mode: str = "append") -> DataFrame:
     """Write a batch to table ``name``: 'append' adds (creating the table if absent),
     'replace' keeps only the batch, 'fail' raises if the table exists. Any write
