@@ -174,11 +174,13 @@ def incremental_fact_refresh(spark: SparkSession, raw_location: str, location: s
     The table is first built from all rows copied before the first of
     ``days`` (by default the last ``incremental_days`` arrival days). Then,
     day by day, the users with any row copied that day in any of the six
-    tables are found, and only their buckets are recomputed from every row
+    tables are found and only their fact rows are recomputed, from every row
     arrived so far -- new charges, and older charges whose user gained a
-    profile, subscription, card, token or bank row -- and rewritten. After
-    each day the table equals a full rebuild over the rows arrived so far.
-    Returns the saved fact after the last day.
+    profile, subscription, card, token or bank row. Charges without a user
+    copied that day are added as they are. Only the buckets holding those
+    users are rewritten, keeping the other users' rows in them unchanged.
+    After each day the table equals a full rebuild over the rows arrived so
+    far. Returns the saved fact after the last day.
     """
     raw = {t: read_raw(spark, raw_location, t) for t in _FACT_INPUTS}
     if days is None:
@@ -192,14 +194,22 @@ def incremental_fact_refresh(spark: SparkSession, raw_location: str, location: s
     initial.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
     for i, day in enumerate(days):
         end = _next_day(day)
-        todays = [synced_between(df, day, end) for df in raw.values()]
-        touched = _touched_buckets(todays, buckets)
+        todays = {t: synced_between(df, day, end) for t, df in raw.items()}
+        users = (reduce(DataFrame.unionByName, [df.select("user_id") for df in todays.values()])
+                 .where(F.col("user_id").isNotNull()).distinct())
+        touched = _touched_buckets(list(todays.values()), buckets)
         if not touched:
             continue
-        in_touched = user_bucket(buckets).isin(touched)
-        arrived = {t: synced_between(df, "0001-01-01", end).where(in_touched) for t, df in raw.items()}
-        _overwrite_buckets(spark, fact_for(arrived).withColumn(BUCKET, user_bucket(buckets)),
-                           path, f"{scratch}/{i}")
+        arrived = {t: synced_between(df, "0001-01-01", end).join(users, "user_id", "left_semi")
+                   for t, df in raw.items()}
+        recomputed = fact_for(arrived)
+        new_orphans = fact_for({**{t: df.limit(0) for t, df in raw.items()},
+                                "subscription_details": todays["subscription_details"]
+                                .where(F.col("user_id").isNull())})
+        kept = (spark.read.schema(schema).parquet(path).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+                .join(users, "user_id", "left_anti"))
+        rows = kept.unionByName(recomputed).unionByName(new_orphans).withColumn(BUCKET, user_bucket(buckets))
+        _overwrite_buckets(spark, rows, path, f"{scratch}/{i}")
     return spark.read.schema(schema).parquet(path).drop(BUCKET).select(*star.FACT_COLUMNS)
 
 
