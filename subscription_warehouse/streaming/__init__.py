@@ -8,6 +8,7 @@ once across stops and restarts.
 """
 
 from subscription_warehouse.streaming.jobs import (
+    ingest_available,
     ingest_raw_stream,
     stream_dedup_charges,
     stream_latest_user,
@@ -16,6 +17,6 @@ from subscription_warehouse.streaming.jobs import (
 )
 
 __all__ = [
-    "ingest_raw_stream", "stream_dedup_charges", "stream_latest_user",
+    "ingest_available", "ingest_raw_stream", "stream_dedup_charges", "stream_latest_user",
     "stream_load_counts_by_hour", "stream_revenue_by_plan",
 ]

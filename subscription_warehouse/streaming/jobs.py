@@ -26,18 +26,23 @@ def _run(writer) -> None:
         raise query.exception()
 
 
-def ingest_raw_stream(spark: SparkSession, landing: str, dest: str, checkpoint: str) -> DataFrame:
-    """Append every newly landed charges file to ``dest`` exactly once.
+def ingest_available(spark: SparkSession, landing: str, table: str, dest: str, checkpoint: str) -> DataFrame:
+    """Append every newly landed file of raw ``table`` to ``dest`` exactly once, then stop.
 
     The file source and file sink both log progress under ``checkpoint``; a
     restart continues after the last committed batch, and a run with nothing
     new adds nothing. A file that does not fit the declared schema fails the
     query instead of being dropped. Returns the destination table.
     """
-    stream = read_landing(spark, landing, "subscription_details")
+    stream = read_landing(spark, landing, table)
     _run(stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
          .option("path", dest).outputMode("append"))
-    return spark.read.schema(RAW_SCHEMAS["subscription_details"]).parquet(dest)
+    return spark.read.schema(RAW_SCHEMAS[table]).parquet(dest)
+
+
+def ingest_raw_stream(spark: SparkSession, landing: str, dest: str, checkpoint: str) -> DataFrame:
+    """Move newly copied charges files into the raw store exactly once."""
+    return ingest_available(spark, landing, "subscription_details", dest, checkpoint)
 
 
 def stream_dedup_charges(spark: SparkSession, landing: str, dest: str, checkpoint: str) -> DataFrame:

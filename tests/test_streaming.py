@@ -91,3 +91,15 @@ def test_load_counts_keep_late_rows(spark):
            for r in out.collect()}
     assert got == {"10": (2, 1), None: (1, 0)}
     assert out.where(F.col("table_name") != "bank").count() == 0
+
+
+def test_ingest_any_raw_table_rejects_bad_files(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    landing, dest, ckpt = (os.path.join(root, p) for p in ("in", "out", "ckpt"))
+    _land(spark, "bank", [{"id": 1, "user_id": "u"}, {"id": 1, "user_id": "u"}], landing)
+    assert streaming.ingest_available(spark, landing, "bank", dest, ckpt).count() == 2
+    # A file whose id column is text does not fit the declared schema.
+    spark.createDataFrame([("x",)], "id string").write.mode("append").parquet(landing)
+    import pytest
+    with pytest.raises(Exception):
+        streaming.ingest_available(spark, landing, "bank", dest, ckpt)
