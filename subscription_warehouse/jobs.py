@@ -456,3 +456,15 @@ def synth_batch(spark: SparkSession, raw_location: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [
         df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
         for name, df in saved.items()])
+
+
+# Added reports -------------------------------------------------------------------------------------
+
+def plan_transitions(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Counts of users' consecutive plan pairs across their subscriptions rows."""
+    return _reports().plan_transitions(_raw(spark, raw_location, "subscriptions")["subscriptions"])
+
+
+def charges_by_sync_day(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Daily charge volume, users and exact money totals by copy day."""
+    return _reports().charges_by_sync_day(_raw(spark, raw_location, "subscription_details")["subscription_details"])

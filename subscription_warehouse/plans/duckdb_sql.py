@@ -489,3 +489,20 @@ LOAD_BATCH_APPEND_SQL = "\nUNION ALL ".join(
 MERGE_USER_UPDATES_SQL = STG_USER_SQL
 
 INCREMENTAL_FACT_REFRESH_SQL = FACT_TRANSACTIONS_SQL
+
+PLAN_TRANSITIONS_SQL = """
+WITH ordered AS (
+    SELECT user_id, plan,
+           lead(plan) OVER w AS to_plan, lead(id) OVER w AS next_id
+    FROM subscriptions WHERE user_id IS NOT NULL
+    WINDOW w AS (PARTITION BY user_id ORDER BY dt_current_timestamp ASC NULLS LAST, id ASC))
+SELECT plan AS from_plan, to_plan, COUNT(*) AS transitions, COUNT(DISTINCT user_id) AS users
+FROM ordered WHERE next_id IS NOT NULL GROUP BY plan, to_plan"""
+
+CHARGES_BY_SYNC_DAY_SQL = f"""
+SELECT CAST(timezone('UTC', synced_at) AS DATE) AS sync_day, COUNT(*) AS charges,
+       COUNT(DISTINCT user_id) AS users, {_money('revenue')} AS revenue,
+       {_money('discount_amount')} AS discount,
+       {_money('CASE WHEN revenue IS NOT NULL AND discount_amount IS NOT NULL THEN revenue - discount_amount END')}
+         AS net_revenue
+FROM subscription_details GROUP BY 1"""

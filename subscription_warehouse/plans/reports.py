@@ -316,3 +316,34 @@ def sample_charges_by_plan(details: DataFrame, subscriptions: DataFrame, fractio
     sample = details.sample(withReplacement=False, fraction=fraction, seed=seed)
     return salted_join(sample, latest_subscription_plan(subscriptions), "user_id", "left").select(
         *details.columns, "plan")
+
+
+def plan_transitions(subscriptions: DataFrame) -> DataFrame:
+    """How users move between plans: counts of consecutive (from_plan, to_plan) pairs.
+
+    Each user's subscriptions rows are ordered by load text (NULLs last),
+    then id; every row and the next one of the same user form a pair, plan
+    values compared exactly (a renewal on the same plan is a pair too).
+    Ordering uses :func:`sequence_within_groups`, so one user with a very long
+    history does not sit in one task.
+    """
+    rows = subscriptions.where(F.col("user_id").isNotNull()).select(
+        "user_id", F.col("dt_current_timestamp").isNull().alias("_undated"), "dt_current_timestamp", "id",
+        F.struct(F.col("plan").alias("p")).alias("_plan"))
+    ordered = sequence_within_groups(rows, "user_id", ["_undated", "dt_current_timestamp", "id"], "_plan",
+                                     "_seq", "_next")
+    pairs = ordered.where(F.col("_next").isNotNull()).select(
+        F.col("_plan.p").alias("from_plan"), F.col("_next.p").alias("to_plan"), "user_id")
+    return pairs.groupBy("from_plan", "to_plan").agg(
+        F.count(F.lit(1)).alias("transitions"), F.count_distinct("user_id").alias("users"))
+
+
+def charges_by_sync_day(details: DataFrame) -> DataFrame:
+    """Per UTC copy day: charge rows, distinct users, exact revenue, discount and net revenue."""
+    both = F.col("revenue").isNotNull() & F.col("discount_amount").isNotNull()
+    return (details.groupBy(utc_date("synced_at").alias("sync_day"))
+            .agg(F.count(F.lit(1)).alias("charges"),
+                 F.count_distinct("user_id").alias("users"),
+                 cent_sum("revenue").alias("revenue"),
+                 cent_sum("discount_amount").alias("discount"),
+                 cent_sum(F.when(both, net_revenue("revenue", "discount_amount"))).alias("net_revenue")))
