@@ -49,7 +49,10 @@ class Warehouse:
     @cached_property
     def links_with_plan(self) -> DataFrame:
         from subscription_warehouse.plans import star
-        return star.user_links_with_plan(self.links, star.dim_subscription(self.staging["stg_subscription"]))
+        s = self.staging
+        subscribed = star.user_links(s["stg_subscription"], s["stg_credit_card"], s["stg_stripe"],
+                                     s["stg_bank"], s["stg_user"], subscribed_only=True)
+        return star.user_links_with_plan(subscribed, star.dim_subscription(s["stg_subscription"]))
 
     @cached_property
     def plan_links(self) -> DataFrame:

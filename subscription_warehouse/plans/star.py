@@ -92,13 +92,16 @@ def dim_date(stg_user: DataFrame) -> DataFrame:
 
 
 def user_links(stg_subscription: DataFrame, stg_credit_card: DataFrame, stg_stripe: DataFrame,
-               stg_bank: DataFrame, stg_user: DataFrame) -> DataFrame:
+               stg_bank: DataFrame, stg_user: DataFrame, subscribed_only: bool = False) -> DataFrame:
     """Per user, every combination of subscription, card, token and bank row, plus the date key.
 
     Columns: user_id, subscription_id, credit_card_id, stripe_id, date_id.
     A table without rows for the user contributes one NULL; bank rows add
     no column but multiply combinations. All joins are on user_id, so the
-    first shuffle's partitioning is reused by the rest.
+    first shuffle's partitioning is reused by the rest. With
+    ``subscribed_only`` only combinations with a subscription row are built
+    (all a join to the subscription dimension can keep), starting from the
+    subscription rows instead of the distinct users of all five tables.
     """
     def keyed(df: DataFrame, *cols: str) -> DataFrame:
         return df.where(F.col("user_id").isNotNull()).select("user_id", *cols)
@@ -110,10 +113,14 @@ def user_links(stg_subscription: DataFrame, stg_credit_card: DataFrame, stg_stri
     dates = keyed(stg_user, "dt_timestamp").select(
         "user_id",
         F.when(F.col("dt_timestamp").isNotNull(), date_key()).alias("date_id"))
-    users = (subs.select("user_id").unionByName(cards.select("user_id"))
-             .unionByName(tokens.select("user_id")).unionByName(banks)
-             .unionByName(dates.select("user_id")).distinct())
-    return (users.join(subs, "user_id", "left")
+    if subscribed_only:
+        base = subs
+    else:
+        users = (subs.select("user_id").unionByName(cards.select("user_id"))
+                 .unionByName(tokens.select("user_id")).unionByName(banks)
+                 .unionByName(dates.select("user_id")).distinct())
+        base = users.join(subs, "user_id", "left")
+    return (base
             .join(cards, "user_id", "left")
             .join(tokens, "user_id", "left")
             .join(banks, "user_id", "left")
