@@ -9,6 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from subscription_warehouse.sources import read_raw
 
 
+class _LazyModels(dict):
+    """A read-only mapping of model name to DataFrame that builds each model on first access."""
+
+    def __init__(self, builders):
+        super().__init__()
+        self._builders = builders
+
+    def __missing__(self, name: str) -> DataFrame:
+        df = self._builders[name]()
+        self[name] = df
+        return df
+
+    def keys(self):
+        return self._builders.keys()
+
+
 class Warehouse:
     """Lazily built models over one raw location.
 
@@ -28,16 +44,18 @@ class Warehouse:
         return self._raw[table]
 
     @cached_property
-    def staging(self) -> dict[str, DataFrame]:
+    def staging(self) -> "_LazyModels":
+        """The six staging models by name, each built on first use."""
         from subscription_warehouse.plans import staging
-        return {
-            "stg_bank": staging.stg_bank(self.raw("bank")),
-            "stg_credit_card": staging.stg_credit_card(self.raw("credit_card")),
-            "stg_stripe": staging.stg_stripe(self.raw("stripe")),
-            "stg_subscription": staging.stg_subscription(self.raw("subscriptions")),
-            "stg_subscription_details": staging.stg_subscription_details(self.raw("subscription_details")),
-            "stg_user": staging.stg_user(self.raw("app_user")),
+        builders = {
+            "stg_bank": lambda: staging.stg_bank(self.raw("bank")),
+            "stg_credit_card": lambda: staging.stg_credit_card(self.raw("credit_card")),
+            "stg_stripe": lambda: staging.stg_stripe(self.raw("stripe")),
+            "stg_subscription": lambda: staging.stg_subscription(self.raw("subscriptions")),
+            "stg_subscription_details": lambda: staging.stg_subscription_details(self.raw("subscription_details")),
+            "stg_user": lambda: staging.stg_user(self.raw("app_user")),
         }
+        return _LazyModels(builders)
 
     @cached_property
     def links(self) -> DataFrame:
