@@ -13,13 +13,13 @@ from __future__ import annotations
 from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from subscription_warehouse.functions import utc_date
 from subscription_warehouse.operators import latest_per_key
 from subscription_warehouse.plans import staging, star
-from subscription_warehouse.schemas import RAW_SCHEMAS, RAW_TABLES
+from subscription_warehouse.schemas import RAW_TABLES
 from subscription_warehouse.sources import read_raw
 from subscription_warehouse.sources.tables import append_table, table_path
 
@@ -28,6 +28,12 @@ BUCKET = "_bucket"
 
 # Replication and daily batches ------------------------------------------------------------
 
+def counted(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """``df`` with an observation that counts its rows while it is written (no second pass)."""
+    observation = Observation()
+    return df.observe(observation, F.count(F.lit(1)).alias("rows")), observation
+
+
 def replicate_raw_tables(spark: SparkSession, source_location: str, dest_location: str) -> DataFrame:
     """Copy each operational table to the raw layer, replacing the earlier copy whole.
 
@@ -38,11 +44,10 @@ def replicate_raw_tables(spark: SparkSession, source_location: str, dest_locatio
     counts = []
     for table in RAW_TABLES:
         dest = f"{dest_location.rstrip('/')}/{table}.parquet"
-        read_raw(spark, source_location, table).write.mode("overwrite").parquet(dest)
-        copied = spark.read.schema(RAW_SCHEMAS[table]).parquet(dest)
-        counts.append(copied.agg(F.count(F.lit(1)).alias("rows_copied"))
-                      .select(F.lit(table).alias("table_name"), "rows_copied"))
-    return reduce(DataFrame.unionByName, counts)
+        observed, rows = counted(read_raw(spark, source_location, table))
+        observed.write.mode("overwrite").parquet(dest)
+        counts.append((table, rows.get["rows"]))
+    return spark.createDataFrame(counts, "table_name string, rows_copied long")
 
 
 def replicate_jdbc_table(spark: SparkSession, url: str, table: str, dest: str, partition_column: str,
@@ -81,10 +86,9 @@ def load_batch_append(spark: SparkSession, raw_location: str, dest_location: str
     """
     counts = []
     for table in RAW_TABLES:
-        batch = synced_between(read_raw(spark, raw_location, table), day, _next_day(day))
-        n = batch.count()
+        batch, rows = counted(synced_between(read_raw(spark, raw_location, table), day, _next_day(day)))
         append_table(batch, dest_location, table, mode)
-        counts.append((table, n))
+        counts.append((table, rows.get["rows"]))
     return spark.createDataFrame(counts, "table_name string, rows_appended long")
 
 

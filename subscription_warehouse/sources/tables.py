@@ -44,7 +44,7 @@ def append_table(df: DataFrame, location: str, name: str, mode: str = "append")
         raise ValueError(f"mode must be one of {sorted(WRITE_MODES)}")
     path = table_path(location, name)
     df.write.mode(WRITE_MODES[mode]).parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def ensure_database(spark: SparkSession, database: str, location: str) -> None:
