@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,21 +104,54 @@ def stream_revenue_by_plan(spark: SparkSession, landing: str, subscriptions: Dat
                            checkpoint: str) -> DataFrame:
     """Running charge count and net revenue per plan as charges arrive.
 
-    Each charge pairs with every subscriptions row of its user (a
-    stream-static inner join); totals live in the state store, so a restart
-    resumes them without counting a file twice. Every batch replaces the
-    small per-plan snapshot at ``dest``.
+    Each charge pairs with every subscriptions row of its user; unmatched
+    charges drop. Every micro-batch is first summed per user (map-side
+    partial sums, so one account's many charges become one row per task),
+    then joined to the users' plans and folded into the running totals.
+    Totals are saved as one small version per batch under ``dest``; a batch
+    replayed after a stop rebuilds its own version from the previous one, so
+    nothing is counted twice. Returns the latest totals.
     """
     charges = read_landing(spark, landing, "subscription_details")
     plans = subscriptions.where(F.col("user_id").isNotNull()).select("user_id", "plan")
     both = F.col("revenue").isNotNull() & F.col("discount_amount").isNotNull()
-    totals = (charges.join(plans, "user_id", "inner").groupBy("plan")
-              .agg(F.count(F.lit(1)).alias("charges"),
-                   F.sum(F.when(both, cents(net_revenue("revenue", "discount_amount")))).alias("_net")))
-    out = totals.select("plan", "charges", F.col("_net").cast("decimal(38,2)").cast("double").alias("net_revenue"))
-    _run(out.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-         .foreachBatch(_replace_snapshot(dest)))
-    return spark.read.parquet(dest)
+    versions = f"{dest.rstrip('/')}/totals"
+    schema = "plan string, charges long, _net decimal(38,2)"
+
+    def saved_versions() -> DataFrame | None:
+        try:
+            return spark.read.parquet(versions)
+        except AnalysisException:
+            return None
+
+    def previous(batch_id: int) -> DataFrame:
+        saved = saved_versions()
+        if saved is None:
+            return spark.createDataFrame([], schema)
+        older = saved.where(F.col("batch_id") < batch_id)
+        last = older.agg(F.max("batch_id")).first()[0]
+        if last is None:
+            return spark.createDataFrame([], schema)
+        return older.where(F.col("batch_id") == last).select("plan", "charges", "_net")
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        per_user = (batch.where(F.col("user_id").isNotNull()).groupBy("user_id")
+                    .agg(F.count(F.lit(1)).alias("charges"),
+                         F.sum(F.when(both, cents(net_revenue("revenue", "discount_amount")))).alias("_net")))
+        partial = per_user.join(plans, "user_id", "inner").select("plan", "charges", "_net")
+        totals = (previous(batch_id).unionByName(partial).groupBy("plan")
+                  .agg(F.sum("charges").cast("long").alias("charges"),
+                       F.sum("_net").cast("decimal(38,2)").alias("_net")))
+        (totals.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(versions))
+
+    _run(charges.writeStream.option("checkpointLocation", checkpoint).foreachBatch(fold))
+    saved = saved_versions()
+    if saved is None:
+        return spark.createDataFrame([], "plan string, charges long, net_revenue double")
+    last = saved.agg(F.max("batch_id")).first()[0]
+    return saved.where(F.col("batch_id") == last).select(
+        "plan", "charges", F.col("_net").cast("double").alias("net_revenue"))
 
 
 def stream_load_counts_by_hour(spark: SparkSession, landings: dict[str, str], dest: str,

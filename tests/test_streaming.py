@@ -103,3 +103,11 @@ def test_ingest_any_raw_table_rejects_bad_files(spark):
     import pytest
     with pytest.raises(Exception):
         streaming.ingest_available(spark, landing, "bank", dest, ckpt)
+
+
+def test_running_revenue_with_nothing_landed(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    landing, dest, ckpt = (os.path.join(root, p) for p in ("in", "out", "ckpt"))
+    os.makedirs(landing)
+    subs = raw_table(spark, "subscriptions", [{"id": 1, "user_id": "u1", "plan": "Gold"}])
+    assert streaming.stream_revenue_by_plan(spark, landing, subs, dest, ckpt).count() == 0
