@@ -37,3 +37,21 @@ def test_projection_and_filters_reach_the_scan(spark, sf001):
     net = jobs.net_revenue_by_plan(spark, sf001)
     text = net._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<user_id:string,revenue:double,discount_amount:double>" in text
+
+
+def test_fact_join_salts_hot_users_when_large(spark):
+    from pyspark.sql import functions as F
+
+    from subscription_warehouse.operators import salted_join
+    charges = spark.range(20_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("u"), (F.col("id") % 500).cast("string")))
+        .alias("user_id"), F.col("id").alias("charge"))
+    links = spark.range(500).select(F.concat(F.lit("u"), F.col("id").cast("string")).alias("user_id"),
+                                    F.col("id").alias("link")).unionByName(
+        spark.createDataFrame([("hot", 1)], "user_id string, link long"))
+    joined = salted_join(charges, links, "user_id", "left", min_hot_rows=1000)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan
+    assert joined.count() == 20_000
+    hot_salts = joined.where(F.col("user_id") == "hot").count()
+    assert hot_salts == charges.where(F.col("user_id") == "hot").count()
