@@ -73,8 +73,9 @@ def timestamp_key_text(ts: Column | str) -> Column:
 
 
 def double_key_text(c: Column | str) -> Column:
-    """Fixed six-decimal text of a coordinate, the same in every engine."""
-    return _col(c).cast("decimal(18,6)").cast("string")
+    """Fixed six-decimal text of a coordinate, the same in every engine ('NaN' for NaN)."""
+    col = _col(c)
+    return F.when(F.isnan(col), F.lit("NaN")).otherwise(col.try_cast("decimal(18,6)").cast("string"))
 
 
 def surrogate_key(*texts: Column) -> Column:
