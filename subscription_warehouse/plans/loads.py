@@ -82,12 +82,14 @@ def load_batch_append(spark: SparkSession, raw_location: str, dest_location: str
 
     'append' adds the batch and creates a missing table, 'replace' keeps only
     the batch, 'fail' raises when the table exists. Write errors propagate.
-    Returns (table_name, rows_appended) for the six tables.
+    Tables are written as ``<table>.parquet``, so the store is itself a raw
+    location the other jobs can read. Returns (table_name, rows_appended) for
+    the six tables.
     """
     counts = []
     for table in RAW_TABLES:
         batch, rows = counted(synced_between(read_raw(spark, raw_location, table), day, _next_day(day)))
-        append_table(batch, dest_location, table, mode)
+        append_table(batch, dest_location, f"{table}.parquet", mode)
         counts.append((table, rows.get["rows"]))
     return spark.createDataFrame(counts, "table_name string, rows_appended long")
 

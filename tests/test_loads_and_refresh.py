@@ -56,14 +56,16 @@ def test_appending_every_day_rebuilds_the_tables(spark, raw_dir):
         assert set(report) == set(RAW_TABLES)
     for table in RAW_TABLES:
         src = spark.read.parquet(f"{raw_dir}/{table}.parquet")
-        assert _bag(spark.read.parquet(f"{dest}/{table}").select(*src.columns)) == _bag(src)
+        assert _bag(spark.read.parquet(f"{dest}/{table}.parquet").select(*src.columns)) == _bag(src)
+    from subscription_warehouse import jobs
+    assert _bag(jobs.fact_transactions(spark, dest)) == _bag(jobs.fact_transactions(spark, raw_dir))
 
 
 def test_replace_and_fail_modes(spark, raw_dir):
     dest = tempfile.mkdtemp(prefix="modes-")
     loads.load_batch_append(spark, raw_dir, dest, "2024-01-01")
     loads.load_batch_append(spark, raw_dir, dest, "2024-01-02", mode="replace")
-    assert spark.read.parquet(f"{dest}/bank").count() == 1
+    assert spark.read.parquet(f"{dest}/bank.parquet").count() == 1
     with pytest.raises(Exception):
         loads.load_batch_append(spark, raw_dir, dest, "2024-01-03", mode="fail")
 
