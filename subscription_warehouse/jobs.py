@@ -8,10 +8,17 @@ checkpoint folder and return what they wrote or a report of it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from subscription_warehouse.plans import Warehouse
-from subscription_warehouse.plans import marts as _marts
+from subscription_warehouse.operators import connected_components, newest_first, table_diff, with_global_rank
+from subscription_warehouse.operators import distinct_user_ids as distinct_users
+from subscription_warehouse.plans import Warehouse, loads, marts, models, quality, reports, synth, warehouse
+from subscription_warehouse.session import work_location
+from subscription_warehouse.sources import read_raw
+from subscription_warehouse.sources.tables import replace_table
 
 
 # Staging models ---------------------------------------------------------------
@@ -49,30 +56,37 @@ def stg_user(spark: SparkSession, raw_location: str) -> DataFrame:
 # Star schema ------------------------------------------------------------------
 
 def dim_bank(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Bank accounts without the user link, one row per staged account."""
     return Warehouse(spark, raw_location).dimension("dim_bank")
 
 
 def dim_credit_card(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Cards without the user link, one row per staged card."""
     return Warehouse(spark, raw_location).dimension("dim_credit_card")
 
 
 def dim_stripe(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Payment tokens without the user link, one row per staged token."""
     return Warehouse(spark, raw_location).dimension("dim_stripe")
 
 
 def dim_subscription(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Subscriptions without the user link, attributes as delivered."""
     return Warehouse(spark, raw_location).dimension("dim_subscription")
 
 
 def dim_user(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Identity columns of each user's newest profile version."""
     return Warehouse(spark, raw_location).dimension("dim_user")
 
 
 def dim_address(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Address of each user's newest profile version, keyed by its location parts."""
     return Warehouse(spark, raw_location).dimension("dim_address")
 
 
 def dim_date(spark: SparkSession, raw_location: str) -> DataFrame:
+    """One row per distinct user load timestamp with calendar parts and key."""
     return Warehouse(spark, raw_location).dimension("dim_date")
 
 
@@ -91,70 +105,79 @@ def transactions_with_plan(spark: SparkSession, raw_location: str) -> DataFrame:
 def net_revenue_by_plan(spark: SparkSession, raw_location: str) -> DataFrame:
     """Total net revenue of each subscription plan, through the star schema."""
     w = Warehouse(spark, raw_location)
-    return _marts.net_revenue_by_plan(w.charge_summary, w.plan_links)
+    return marts.net_revenue_by_plan(w.charge_summary, w.plan_links)
 
 
 def avg_discount_by_plan(spark: SparkSession, raw_location: str) -> DataFrame:
     """Average discount amount of each plan over charges with a discount."""
     w = Warehouse(spark, raw_location)
-    return _marts.avg_discount_by_plan(w.charge_summary, w.plan_links)
+    return marts.avg_discount_by_plan(w.charge_summary, w.plan_links)
 
 
 def revenue_by_plan_and_status(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Net revenue, fact rows and mean quantity per plan and status."""
     w = Warehouse(spark, raw_location)
-    return _marts.revenue_by_plan_and_status(w.charge_summary, w.plan_links)
+    return marts.revenue_by_plan_and_status(w.charge_summary, w.plan_links)
 
 
 def revenue_by_payment_method(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Net revenue, discount and fact rows per payment method."""
     w = Warehouse(spark, raw_location)
-    return _marts.revenue_by_payment_method(w.charge_summary, w.plan_links)
+    return marts.revenue_by_payment_method(w.charge_summary, w.plan_links)
 
 
 def rating_by_plan(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Rated rows, mean rating and share of low ratings per plan."""
     w = Warehouse(spark, raw_location)
-    return _marts.rating_by_plan(w.charge_summary, w.plan_links)
+    return marts.rating_by_plan(w.charge_summary, w.plan_links)
 
 
 def discount_share_by_plan(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Discount as a share of gross revenue per plan, and over-discounted charges."""
     w = Warehouse(spark, raw_location)
-    return _marts.discount_share_by_plan(w.charge_summary, w.plan_links)
+    return marts.discount_share_by_plan(w.charge_summary, w.plan_links)
 
 
 def net_revenue_by_plan_and_month(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Net revenue per plan and calendar month of the user's load date."""
     w = Warehouse(spark, raw_location)
-    return _marts.net_revenue_by_plan_and_month(w.charge_summary, w.dated_plan_links,
+    return marts.net_revenue_by_plan_and_month(w.charge_summary, w.dated_plan_links,
                                                 w.dimension("dim_date"))
 
 
 def revenue_by_card_type(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Net revenue per card type, fact rows joined to cards by card id."""
     w = Warehouse(spark, raw_location)
-    return _marts.revenue_by_card_type(w.charge_summary, w.links, w.dimension("dim_credit_card"))
+    return marts.revenue_by_card_type(w.charge_summary, w.links, w.dimension("dim_credit_card"))
 
 
 def revenue_by_country(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Net revenue and paying users per country of the user's newest address."""
     w = Warehouse(spark, raw_location)
-    return _marts.revenue_by_country(w.charge_summary, w.links, w.staging["stg_user"])
+    return marts.revenue_by_country(w.charge_summary, w.links, w.staging["stg_user"])
 
 
 def top_users_by_net_revenue(spark: SparkSession, raw_location: str) -> DataFrame:
+    """The hundred users with the highest fact net revenue."""
     w = Warehouse(spark, raw_location)
-    return _marts.top_users_by_net_revenue(w.charge_summary, w.links)
+    return marts.top_users_by_net_revenue(w.charge_summary, w.links)
 
 
 def revenue_inflation_by_plan(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Reported plan revenue against the revenue of distinct charges."""
     w = Warehouse(spark, raw_location)
-    return _marts.revenue_inflation_by_plan(w.staging["stg_subscription_details"], w.charge_summary,
+    return marts.revenue_inflation_by_plan(w.staging["stg_subscription_details"], w.charge_summary,
                                             w.plan_links)
 
 
 def approx_revenue_quantiles_by_plan(spark: SparkSession, raw_location: str) -> DataFrame:
-    return _marts.approx_revenue_quantiles_by_plan(Warehouse(spark, raw_location).transactions_with_plan())
+    """Approximate median, 90th and 99th percentile of charge revenue per plan."""
+    return marts.approx_revenue_quantiles_by_plan(Warehouse(spark, raw_location).transactions_with_plan())
 
 
 # Data checks -------------------------------------------------------------------------
 
 def _raw(spark: SparkSession, raw_location: str, *tables: str) -> dict[str, DataFrame]:
-    from subscription_warehouse.sources import read_raw
     return {t: read_raw(spark, raw_location, t) for t in tables}
 
 
@@ -163,40 +186,32 @@ _ALL = ("bank", "credit_card", "stripe", "subscriptions", "subscription_details"
 
 def check_not_null(spark: SparkSession, raw_location: str) -> DataFrame:
     """Raw rows breaking a declared not-null check."""
-    from subscription_warehouse.plans import quality
     return quality.all_not_null_violations(_raw(spark, raw_location, *_ALL))
 
 
 def check_unique(spark: SparkSession, raw_location: str) -> DataFrame:
     """Declared-unique raw values occurring more than once."""
-    from subscription_warehouse.plans import quality
     return quality.all_unique_violations(_raw(spark, raw_location, *_ALL))
 
 
 def check_accepted_values(spark: SparkSession, raw_location: str) -> DataFrame:
     """Categorical values outside their declared lists, with row counts."""
-    from subscription_warehouse.plans import quality
     return quality.all_accepted_value_violations(
         _raw(spark, raw_location, "subscriptions", "credit_card", "stripe", "app_user"))
 
 
 def check_relationships(spark: SparkSession, raw_location: str) -> DataFrame:
     """Raw rows whose reference finds no parent row."""
-    from subscription_warehouse.plans import quality
     return quality.all_relationship_violations(_raw(spark, raw_location, *_ALL))
 
 
 def run_checks(spark: SparkSession, raw_location: str) -> DataFrame:
     """The 45-check suite over raw and built tables; the report is saved and returned."""
-    from subscription_warehouse.plans import warehouse
-    from subscription_warehouse.session import work_location
     return warehouse.run_checks_job(spark, raw_location, work_location(spark, "run-checks"))
 
 
 def quarantine_bad_rows(spark: SparkSession, raw_location: str) -> DataFrame:
     """Subscriptions split into clean and quarantined rows with failure reasons."""
-    from subscription_warehouse.plans import warehouse
-    from subscription_warehouse.session import work_location
     return warehouse.quarantine_bad_rows(spark, raw_location, work_location(spark, "quarantine"))
 
 
@@ -204,15 +219,11 @@ def quarantine_bad_rows(spark: SparkSession, raw_location: str) -> DataFrame:
 
 def refresh_warehouse(spark: SparkSession, raw_location: str) -> DataFrame:
     """Rebuild all sixteen tables under target 'dev' and report their row counts."""
-    from subscription_warehouse.plans import warehouse
-    from subscription_warehouse.session import work_location
     return warehouse.refresh_warehouse(spark, raw_location, work_location(spark, "warehouse"), "dev")
 
 
 def publish_marts(spark: SparkSession, raw_location: str) -> DataFrame:
     """Publish both finance marts as views over the saved fact and subscription dimension."""
-    from subscription_warehouse.plans import warehouse
-    from subscription_warehouse.session import work_location
     location = work_location(spark, "publish")
     target = "dev_" + location.rsplit("-", 1)[-1]
     return warehouse.publish_marts(spark, raw_location, location, target)
@@ -220,36 +231,37 @@ def publish_marts(spark: SparkSession, raw_location: str) -> DataFrame:
 
 # Raw-layer reports ----------------------------------------------------------------------
 
-def _reports():
-    from subscription_warehouse.plans import reports
-    return reports
-
-
 def plan_status_matrix(spark: SparkSession, raw_location: str) -> DataFrame:
-    return _reports().plan_status_matrix(_raw(spark, raw_location, "subscriptions")["subscriptions"])
+    """Subscription rows and distinct users per plan and status."""
+    return reports.plan_status_matrix(_raw(spark, raw_location, "subscriptions")["subscriptions"])
 
 
 def cancellation_rate_by_term(spark: SparkSession, raw_location: str) -> DataFrame:
-    return _reports().cancellation_rate_by_term(_raw(spark, raw_location, "subscriptions")["subscriptions"])
+    """Share of cancelled subscriptions per term and payment method."""
+    return reports.cancellation_rate_by_term(_raw(spark, raw_location, "subscriptions")["subscriptions"])
 
 
 def approx_distinct_users_by_plan(spark: SparkSession, raw_location: str) -> DataFrame:
-    return _reports().approx_distinct_users_by_plan(_raw(spark, raw_location, "subscriptions")["subscriptions"])
+    """Estimated distinct users per plan and payment method."""
+    return reports.approx_distinct_users_by_plan(_raw(spark, raw_location, "subscriptions")["subscriptions"])
 
 
 def user_net_revenue(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Lifetime charge totals per user, without join fan-out."""
     raw = _raw(spark, raw_location, "subscription_details")
-    return _reports().user_net_revenue(raw["subscription_details"])
+    return reports.user_net_revenue(raw["subscription_details"])
 
 
 def heavy_hitter_users(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Users holding at least one percent of all charge rows."""
     raw = _raw(spark, raw_location, "subscription_details")
-    return _reports().heavy_hitter_users(raw["subscription_details"])
+    return reports.heavy_hitter_users(raw["subscription_details"])
 
 
 def dedup_raw_rows(spark: SparkSession, raw_location: str) -> DataFrame:
+    """One row per distinct charge row with its number of copies."""
     raw = _raw(spark, raw_location, "subscription_details")
-    return _reports().dedup_raw_rows(raw["subscription_details"])
+    return reports.dedup_raw_rows(raw["subscription_details"])
 
 
 UNION_DAYS = ("2025-01-15", "2025-01-16")
@@ -258,18 +270,20 @@ UNION_DAYS = ("2025-01-15", "2025-01-16")
 def union_daily_batches(spark: SparkSession, raw_location: str) -> DataFrame:
     """Charge rows copied on two days (by default 2025-01-15 and 2025-01-16) as one bag."""
     raw = _raw(spark, raw_location, "subscription_details")
-    return _reports().union_daily_batches(raw["subscription_details"], *UNION_DAYS)
+    return reports.union_daily_batches(raw["subscription_details"], *UNION_DAYS)
 
 
 _LOADED = ("bank", "credit_card", "stripe", "subscriptions", "app_user")
 
 
 def missing_batches(spark: SparkSession, raw_location: str) -> DataFrame:
-    return _reports().missing_batches(_raw(spark, raw_location, *_LOADED))
+    """Two-hour load batches present in some raw tables but missing from others."""
+    return reports.missing_batches(_raw(spark, raw_location, *_LOADED))
 
 
 def late_rows_report(spark: SparkSession, raw_location: str) -> DataFrame:
-    return _reports().late_rows_report(_raw(spark, raw_location, *_LOADED))
+    """Rows copied a day or more after their expected daily copy, per table and load day."""
+    return reports.late_rows_report(_raw(spark, raw_location, *_LOADED))
 
 
 FRESHNESS_NOW = "2025-08-01 00:00:00"
@@ -277,57 +291,61 @@ FRESHNESS_NOW = "2025-08-01 00:00:00"
 
 def source_freshness(spark: SparkSession, raw_location: str) -> DataFrame:
     """Freshness of the six raw tables as of 2025-08-01 00:00 UTC."""
-    return _reports().source_freshness(_raw(spark, raw_location, *_ALL), FRESHNESS_NOW)
+    return reports.source_freshness(_raw(spark, raw_location, *_ALL), FRESHNESS_NOW)
 
 
 def distinct_user_ids(spark: SparkSession, raw_location: str) -> DataFrame:
-    from subscription_warehouse.operators import distinct_user_ids as distinct_users
+    """Every user key seen in the raw tables, with how many tables mention it."""
     return distinct_users(_raw(spark, raw_location, *_ALL))
 
 
 def first_card_and_subscription(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Each user's first card id and first subscription id."""
     raw = _raw(spark, raw_location, "credit_card", "subscriptions")
-    return _reports().first_card_and_subscription(raw["credit_card"], raw["subscriptions"])
+    return reports.first_card_and_subscription(raw["credit_card"], raw["subscriptions"])
 
 
 def reconcile_user_links(spark: SparkSession, raw_location: str) -> DataFrame:
     """Profile-stored card and subscription ids against those derived from the tables."""
-    from subscription_warehouse.operators import table_diff
     raw = _raw(spark, raw_location, "app_user", "credit_card", "subscriptions")
-    expected = _reports().first_card_and_subscription(raw["credit_card"], raw["subscriptions"])
-    return table_diff(_reports().stored_user_links(raw["app_user"]), expected)
+    expected = reports.first_card_and_subscription(raw["credit_card"], raw["subscriptions"])
+    return table_diff(reports.stored_user_links(raw["app_user"]), expected)
 
 
 def newest_users_first(spark: SparkSession, raw_location: str) -> DataFrame:
     """Staged users in one global order, newest load first, with their position."""
-    from subscription_warehouse.operators import newest_first, with_global_rank
     users = Warehouse(spark, raw_location).staging["stg_user"].select("user_id", "dt_timestamp")
     return with_global_rank(newest_first(users)).select("rank", "user_id", "dt_timestamp")
 
 
 def stripe_expiry_mismatch(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Payment tokens with no matching card or a different expiry."""
     raw = _raw(spark, raw_location, "stripe", "credit_card")
-    return _reports().stripe_expiry_mismatch(raw["stripe"], raw["credit_card"])
+    return reports.stripe_expiry_mismatch(raw["stripe"], raw["credit_card"])
 
 
 def fact_fanout_audit(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Charges that became several fact rows, with per-table match counts."""
     raw = _raw(spark, raw_location, "subscription_details", "subscriptions", "credit_card", "stripe", "bank")
-    return _reports().fact_fanout_audit(raw["subscription_details"], raw["subscriptions"],
+    return reports.fact_fanout_audit(raw["subscription_details"], raw["subscriptions"],
                                         raw["credit_card"], raw["stripe"], raw["bank"])
 
 
 def negative_net_revenue_charges(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Charges discounted beyond their revenue, with the user's newest plan."""
     raw = _raw(spark, raw_location, "subscription_details", "subscriptions")
-    return _reports().negative_net_revenue_charges(raw["subscription_details"], raw["subscriptions"])
+    return reports.negative_net_revenue_charges(raw["subscription_details"], raw["subscriptions"])
 
 
 def orphan_charges(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Charges without a user profile and their net revenue, per copy day."""
     raw = _raw(spark, raw_location, "subscription_details", "app_user")
-    return _reports().orphan_charges(raw["subscription_details"], raw["app_user"])
+    return reports.orphan_charges(raw["subscription_details"], raw["app_user"])
 
 
 def address_collisions(spark: SparkSession, raw_location: str) -> DataFrame:
-    return _reports().address_collisions(Warehouse(spark, raw_location).dimension("dim_address"))
+    """Address keys shared by more than one user."""
+    return reports.address_collisions(Warehouse(spark, raw_location).dimension("dim_address"))
 
 
 EXPIRY_AS_OF = "2025-07-01"
@@ -336,16 +354,18 @@ EXPIRY_AS_OF = "2025-07-01"
 def expired_card_active_users(spark: SparkSession, raw_location: str) -> DataFrame:
     """Active subscribers whose every card expired before 2025-07-01."""
     raw = _raw(spark, raw_location, "subscriptions", "credit_card")
-    return _reports().expired_card_active_users(raw["subscriptions"], raw["credit_card"], EXPIRY_AS_OF)
+    return reports.expired_card_active_users(raw["subscriptions"], raw["credit_card"], EXPIRY_AS_OF)
 
 
 def signup_cohorts(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Users, cancellations, charges and net revenue per month of first profile load."""
     raw = _raw(spark, raw_location, "app_user", "subscriptions", "subscription_details")
-    return _reports().signup_cohorts(raw["app_user"], raw["subscriptions"], raw["subscription_details"])
+    return reports.signup_cohorts(raw["app_user"], raw["subscriptions"], raw["subscription_details"])
 
 
 def user_profile_history(spark: SparkSession, raw_location: str) -> DataFrame:
-    return _reports().user_profile_history(_raw(spark, raw_location, "app_user")["app_user"])
+    """Every distinct profile version with its validity interval."""
+    return reports.user_profile_history(_raw(spark, raw_location, "app_user")["app_user"])
 
 
 SAMPLE_SEED = 42
@@ -354,15 +374,13 @@ SAMPLE_SEED = 42
 def sample_charges_by_plan(spark: SparkSession, raw_location: str) -> DataFrame:
     """A repeatable 1% Bernoulli sample of the charges with each charge's plan."""
     raw = _raw(spark, raw_location, "subscription_details", "subscriptions")
-    return _reports().sample_charges_by_plan(raw["subscription_details"], raw["subscriptions"],
+    return reports.sample_charges_by_plan(raw["subscription_details"], raw["subscriptions"],
                                              0.01, SAMPLE_SEED)
 
 
 def linked_accounts(spark: SparkSession, raw_location: str) -> DataFrame:
     """Users linked through shared card numbers or IBANs, grouped into components."""
-    from pyspark.sql import functions as F
 
-    from subscription_warehouse.operators import connected_components
     raw = _raw(spark, raw_location, "credit_card", "bank")
     edges = (raw["credit_card"].select("user_id", F.concat(F.lit("card:"), "credit_card_number").alias("link"))
              .unionByName(raw["bank"].select("user_id", F.concat(F.lit("iban:"), "iban").alias("link"))))
@@ -376,8 +394,6 @@ def linked_accounts(spark: SparkSession, raw_location: str) -> DataFrame:
 
 def replicate_raw_tables(spark: SparkSession, raw_location: str) -> DataFrame:
     """Copy the six tables to a fresh raw layer, replacing earlier copies; rows copied per table."""
-    from subscription_warehouse.plans import loads
-    from subscription_warehouse.session import work_location
     return loads.replicate_raw_tables(spark, raw_location, work_location(spark, "replica"))
 
 
@@ -386,22 +402,16 @@ LOAD_DAY = "2025-01-15"
 
 def load_batch_append(spark: SparkSession, raw_location: str) -> DataFrame:
     """Append the 2025-01-15 load batch of each raw table to a store; rows appended per table."""
-    from subscription_warehouse.plans import loads
-    from subscription_warehouse.session import work_location
     return loads.load_batch_append(spark, raw_location, work_location(spark, "batches"), LOAD_DAY, "append")
 
 
 def merge_user_updates(spark: SparkSession, raw_location: str) -> DataFrame:
     """Upsert profile rows day by day into a user table keyed by user_id."""
-    from subscription_warehouse.plans import loads
-    from subscription_warehouse.session import work_location
     return loads.merge_user_updates(spark, raw_location, work_location(spark, "users"))
 
 
 def incremental_fact_refresh(spark: SparkSession, raw_location: str) -> DataFrame:
     """Keep the fact table current day by day, recomputing only touched users' buckets."""
-    from subscription_warehouse.plans import loads
-    from subscription_warehouse.session import work_location
     return loads.incremental_fact_refresh(spark, raw_location, work_location(spark, "fact"))
 
 
@@ -409,7 +419,6 @@ def incremental_fact_refresh(spark: SparkSession, raw_location: str) -> DataFram
 
 def churn_propensity(spark: SparkSession, raw_location: str) -> DataFrame:
     """Cancellation probability of every subscription from a model trained on labelled rows."""
-    from subscription_warehouse.plans import models
     raw = _raw(spark, raw_location, "subscriptions", "subscription_details")
     scored, _ = models.churn_propensity(raw["subscriptions"], raw["subscription_details"])
     return scored
@@ -417,7 +426,6 @@ def churn_propensity(spark: SparkSession, raw_location: str) -> DataFrame:
 
 def rating_prediction(spark: SparkSession, raw_location: str) -> DataFrame:
     """Predicted rating of every charge from its plan, terms, quantity and discount."""
-    from subscription_warehouse.plans import models
     raw = _raw(spark, raw_location, "subscription_details", "subscriptions")
     scored, _, _ = models.rating_prediction(raw["subscription_details"], raw["subscriptions"])
     return scored
@@ -425,7 +433,6 @@ def rating_prediction(spark: SparkSession, raw_location: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, raw_location: str) -> DataFrame:
     """Spending segment of every user from k-means over charge statistics."""
-    from subscription_warehouse.plans import models
     return models.customer_segments(_raw(spark, raw_location, "subscription_details")["subscription_details"])
 
 
@@ -441,13 +448,8 @@ def synth_batch(spark: SparkSession, raw_location: str) -> DataFrame:
     Ids continue after the largest bank id seen. The six tables are written
     under the session's shared folder; returns (table_name, rows) of each.
     """
-    from functools import reduce
 
-    from pyspark.sql import functions as F
 
-    from subscription_warehouse.plans import synth
-    from subscription_warehouse.session import work_location
-    from subscription_warehouse.sources.tables import replace_table
     bank = _raw(spark, raw_location, "bank")["bank"]
     stats = bank.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("top")).first()
     location = work_location(spark, "synth")
@@ -462,9 +464,9 @@ def synth_batch(spark: SparkSession, raw_location: str) -> DataFrame:
 
 def plan_transitions(spark: SparkSession, raw_location: str) -> DataFrame:
     """Counts of users' consecutive plan pairs across their subscriptions rows."""
-    return _reports().plan_transitions(_raw(spark, raw_location, "subscriptions")["subscriptions"])
+    return reports.plan_transitions(_raw(spark, raw_location, "subscriptions")["subscriptions"])
 
 
 def charges_by_sync_day(spark: SparkSession, raw_location: str) -> DataFrame:
     """Daily charge volume, users and exact money totals by copy day."""
-    return _reports().charges_by_sync_day(_raw(spark, raw_location, "subscription_details")["subscription_details"])
+    return reports.charges_by_sync_day(_raw(spark, raw_location, "subscription_details")["subscription_details"])
