@@ -13,7 +13,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscription_warehouse.functions import utc_date
@@ -28,12 +28,6 @@ BUCKET = "_bucket"
 
 # Replication and daily batches ------------------------------------------------------------
 
-def counted(df: DataFrame) -> tuple[DataFrame, Observation]:
-    """``df`` with an observation that counts its rows while it is written (no second pass)."""
-    observation = Observation()
-    return df.observe(observation, F.count(F.lit(1)).alias("rows")), observation
-
-
 def replicate_raw_tables(spark: SparkSession, source_location: str, dest_location: str) -> DataFrame:
     """Copy each operational table to the raw layer, replacing the earlier copy whole.
 
@@ -44,9 +38,8 @@ def replicate_raw_tables(spark: SparkSession, source_location: str, dest_locatio
     counts = []
     for table in RAW_TABLES:
         dest = f"{dest_location.rstrip('/')}/{table}.parquet"
-        observed, rows = counted(read_raw(spark, source_location, table))
-        observed.write.mode("overwrite").parquet(dest)
-        counts.append((table, rows.get["rows"]))
+        read_raw(spark, source_location, table).write.mode("overwrite").parquet(dest)
+        counts.append((table, read_raw(spark, dest_location, table).count()))
     return spark.createDataFrame(counts, "table_name string, rows_copied long")
 
 
@@ -88,9 +81,11 @@ def load_batch_append(spark: SparkSession, raw_location: str, dest_location: str
     """
     counts = []
     for table in RAW_TABLES:
-        batch, rows = counted(synced_between(read_raw(spark, raw_location, table), day, _next_day(day)))
+        # The day filter reaches the scan, so counting the batch re-reads only that day's row groups.
+        batch = synced_between(read_raw(spark, raw_location, table), day, _next_day(day))
+        rows = batch.count()
         append_table(batch, dest_location, f"{table}.parquet", mode)
-        counts.append((table, rows.get["rows"]))
+        counts.append((table, rows))
     return spark.createDataFrame(counts, "table_name string, rows_appended long")
 
 
