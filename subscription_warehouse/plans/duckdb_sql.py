@@ -506,3 +506,20 @@ SELECT CAST(timezone('UTC', synced_at) AS DATE) AS sync_day, COUNT(*) AS charges
        {_money('CASE WHEN revenue IS NOT NULL AND discount_amount IS NOT NULL THEN revenue - discount_amount END')}
          AS net_revenue
 FROM subscription_details GROUP BY 1"""
+
+# Brute force on purpose: all user pairs sharing an identifier, then reachability.
+LINKED_ACCOUNTS_SQL = """
+WITH RECURSIVE links AS (
+    SELECT DISTINCT user_id, 'card:' || credit_card_number AS link FROM credit_card
+    WHERE user_id IS NOT NULL AND credit_card_number IS NOT NULL
+    UNION
+    SELECT DISTINCT user_id, 'iban:' || iban FROM bank WHERE user_id IS NOT NULL AND iban IS NOT NULL),
+pairs AS (SELECT DISTINCT a.user_id AS u, b.user_id AS v FROM links a JOIN links b ON a.link = b.link),
+reach(u, v) AS (
+    SELECT u, v FROM pairs
+    UNION
+    SELECT r.u, p.v FROM reach r JOIN pairs p ON r.v = p.u),
+comp AS (SELECT u AS user_id, MIN(v) AS component_id FROM reach GROUP BY u),
+sizes AS (SELECT component_id, COUNT(*) AS size FROM comp GROUP BY component_id)
+SELECT c.user_id, c.component_id, s.size FROM comp c JOIN sizes s ON c.component_id = s.component_id
+WHERE s.size >= 2"""
