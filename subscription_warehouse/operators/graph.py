@@ -8,33 +8,60 @@ from pyspark.sql import functions as F
 from subscription_warehouse.session import ensure_checkpoint_dir
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    """Undirected edge set as (src, dst) pairs in both directions, without self loops."""
+    flipped = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    return edges.unionByName(flipped).where(F.col("src") != F.col("dst")).distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Connect every larger neighbour of u to the smallest node of u's neighbourhood."""
+    smallest = edges.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("m"))
+    emitted = (edges.where(F.col("dst") > F.col("src")).join(smallest, "src")
+               .select(F.col("dst").alias("src"), F.col("m").alias("dst")))
+    return _both_ways(emitted)
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Connect u and its smaller neighbours to the smallest of them."""
+    smaller = edges.where(F.col("dst") < F.col("src"))
+    smallest = smaller.groupBy("src").agg(F.min("dst").alias("m"))
+    emitted = (smaller.join(smallest, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+               .unionByName(smallest.select("src", F.col("m").alias("dst"))))
+    return _both_ways(emitted)
+
+
 def connected_components(edges: DataFrame, node: str = "user_id", via: str = "link",
-                         max_iterations: int = 200) -> DataFrame:
+                         max_rounds: int = 100) -> DataFrame:
     """Label every node of a bipartite node--identifier graph with its component's smallest node.
 
     ``edges`` holds (node, via) pairs: two nodes are linked when they share a
-    ``via`` value, and links are transitive. Min-label propagation alternates
-    two grouped aggregates -- the smallest label per identifier, then the
-    smallest label per node -- until no label changes. Each round is a few
-    shuffles on keys with map-side partial minimums, so an identifier shared
-    by very many nodes costs one row per task. Each round's labels are
-    checkpointed to the session's shared checkpoint folder, which cuts the
-    growing lineage and lets a lost executor's work be recomputed from the
-    last round. Returns (node, component) for every node.
+    ``via`` value, and links are transitive. Each identifier first becomes a
+    star -- every node sharing it is linked to its smallest node -- so no
+    group emits all pairs. The node graph is then contracted by alternating
+    large-star and small-star steps until it stops changing, which takes
+    O(log^2 n) rounds whatever the shape of the graph; the result is a star
+    per component centred on its smallest node. Every step is a grouped
+    minimum (partial on the map side) and a join on node keys. Each round's
+    edges are checkpointed to the session's shared checkpoint folder, which
+    cuts the lineage and lets lost work be recomputed from the last round.
+    Returns (node, component) for every node.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     pairs = (edges.where(F.col(node).isNotNull() & F.col(via).isNotNull())
-             .select(node, via).distinct().checkpoint(eager=True))
-    labels = pairs.select(node).distinct().withColumn("component", F.col(node)).checkpoint(eager=True)
-    for _ in range(max_iterations):
-        via_min = pairs.join(labels, node).groupBy(via).agg(F.min("component").alias("_via_min"))
-        proposed = pairs.join(via_min, via).groupBy(node).agg(F.min("_via_min").alias("_new"))
-        updated = (labels.join(proposed, node, "left")
-                   .select(node, F.least("component", F.coalesce("_new", "component")).alias("component"),
-                           (F.col("_new") < F.col("component")).alias("_changed"))
-                   .checkpoint(eager=True))
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
+             .select(F.col(node).alias("_n"), F.col(via).alias("_v")).distinct().checkpoint(eager=True))
+    centre = pairs.groupBy("_v").agg(F.min("_n").alias("_c"))
+    graph = _both_ways(pairs.join(centre, "_v").select(F.col("_n").alias("src"), F.col("_c").alias("dst")))
+    graph = graph.checkpoint(eager=True)
+    for _ in range(max_rounds):
+        contracted = _small_star(_large_star(graph)).checkpoint(eager=True)
+        changed = (contracted.exceptAll(graph).limit(1).count() + graph.exceptAll(contracted).limit(1).count())
+        graph = contracted
         if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_iterations} rounds")
+            break
+    else:
+        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    labels = graph.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("component"))
+    nodes = pairs.select(F.col("_n").alias("src")).distinct()
+    return (nodes.join(labels, "src", "left")
+            .select(F.col("src").alias(node), F.coalesce(F.col("component"), F.col("src")).alias("component")))

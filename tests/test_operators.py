@@ -128,3 +128,12 @@ def test_sequence_within_groups_splits_a_hot_group(spark):
             nxt = items[n + 1][1] * 10 if n + 1 < len(items) else None
             expected[i] = (n + 1, nxt)
     assert {r["id"]: (r["seq"], r["nxt"]) for r in got} == expected
+
+
+def test_connected_components_on_a_long_chain(spark):
+    # Users linked pairwise along a chain of 300, plus a hub identifier shared by 50 users.
+    edges = [(f"c{i:04d}", f"k{i}") for i in range(300)] + [(f"c{i + 1:04d}", f"k{i}") for i in range(299)]
+    edges += [(f"h{i:03d}", "hub") for i in range(50)]
+    df = spark.createDataFrame(edges, "user_id string, link string")
+    got = {r["user_id"]: r["component"] for r in connected_components(df).collect()}
+    assert got == _union_find(edges)
