@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subscription_warehouse.operators.skew import salted_join
 from subscription_warehouse.session import ensure_checkpoint_dir
 
 
@@ -38,7 +39,8 @@ def connected_components(edges: DataFrame, node: str = "user_id", via: str = "li
     ``edges`` holds (node, via) pairs: two nodes are linked when they share a
     ``via`` value, and links are transitive. Each identifier first becomes a
     star -- every node sharing it is linked to its smallest node -- so no
-    group emits all pairs. The node graph is then contracted by alternating
+    group emits all pairs (an identifier shared by very many nodes is salted
+    in that join). The node graph is then contracted by alternating
     large-star and small-star steps until it stops changing, which takes
     O(log^2 n) rounds whatever the shape of the graph; the result is a star
     per component centred on its smallest node. Every step is a grouped
@@ -51,7 +53,8 @@ def connected_components(edges: DataFrame, node: str = "user_id", via: str = "li
     pairs = (edges.where(F.col(node).isNotNull() & F.col(via).isNotNull())
              .select(F.col(node).alias("_n"), F.col(via).alias("_v")).distinct().checkpoint(eager=True))
     centre = pairs.groupBy("_v").agg(F.min("_n").alias("_c"))
-    graph = _both_ways(pairs.join(centre, "_v").select(F.col("_n").alias("src"), F.col("_c").alias("dst")))
+    starred = salted_join(pairs, centre, "_v", "inner")
+    graph = _both_ways(starred.select(F.col("_n").alias("src"), F.col("_c").alias("dst")))
     graph = graph.checkpoint(eager=True)
     for _ in range(max_rounds):
         contracted = _small_star(_large_star(graph)).checkpoint(eager=True)
