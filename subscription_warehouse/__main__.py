@@ -4,8 +4,8 @@
     python -m subscription_warehouse fact_transactions /data/raw --out /data/out/fact
 
 With ``--out`` the result is written as Parquet (replacing the folder);
-otherwise up to ``--rows`` rows are printed. ``--master`` defaults to the
-cluster's own setting when launched by spark-submit, else local[*].
+otherwise up to ``--rows`` rows are printed. Without ``--master`` the
+launcher decides (spark-submit's master, or local mode for plain python).
 """
 
 from __future__ import annotations
@@ -31,8 +31,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default=None)
     parser.add_argument("--shuffle-partitions", type=int, default=200)
     args = parser.parse_args(argv)
-    spark = build_session(args.master or "local[*]", f"subscription-warehouse-{args.job}",
-                          args.shuffle_partitions)
+    spark = build_session(args.master, f"subscription-warehouse-{args.job}", args.shuffle_partitions)
     result = getattr(jobs, args.job)(spark, args.raw_location)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

@@ -21,10 +21,16 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "subscription-warehouse",
+def build_session(master: str | None = "local[*]", app_name: str = "subscription-warehouse",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the package's recommended settings."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session with the package's recommended settings.
+
+    ``master=None`` leaves the master to the launcher (spark-submit or the
+    cluster's defaults).
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
