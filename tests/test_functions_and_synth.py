@@ -64,3 +64,13 @@ def test_legacy_ids_collide(spark):
     ids = batch["bank"].select("id")
     assert ids.where((F.col("id") < 1000) | (F.col("id") > 9999)).count() == 0
     assert quality.check_unique(batch["bank"], "bank", "id").count() > 0
+
+
+def test_synthetic_batch_passes_all_45_checks_through_the_warehouse(spark):
+    from subscription_warehouse.plans import staging, star
+    batch = synth.synth_batch(spark, 400, 21, "2024-06-01 08:00:00", offset=1)
+    built = star.build_star(staging.build_staging(batch))
+    report = quality.run_checks({**batch, **built})
+    assert report.count() == 45
+    assert [tuple(r) for r in report.where(~F.col("passed")).collect()] == []
+    assert built["fact_transactions"].count() == 400
