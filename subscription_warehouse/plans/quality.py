@@ -126,7 +126,7 @@ def check_relationships(child: DataFrame, table: str, column: str,
     share of the rows), then the unmatched ones are kept.
     """
     keys = (parent.where(F.col(parent_column).isNotNull())
-            .select(F.col(parent_column).cast(child.schema[column].dataType).alias(column)).distinct()
+            .select(F.col(parent_column).alias(column)).distinct()
             .withColumn("_has_parent", F.lit(True)))
     candidates = child.where(F.col(column).isNotNull()).select("id", column)
     orphans = (salted_join(candidates, keys, column, "left", rows=child_rows)
