@@ -114,17 +114,15 @@ def user_links(stg_subscription: DataFrame, stg_credit_card: DataFrame, stg_stri
         "user_id",
         F.when(F.col("dt_timestamp").isNotNull(), date_key()).alias("date_id"))
     if subscribed_only:
-        base = subs
-    else:
-        users = (subs.select("user_id").unionByName(cards.select("user_id"))
-                 .unionByName(tokens.select("user_id")).unionByName(banks)
-                 .unionByName(dates.select("user_id")).distinct())
-        base = users.join(subs, "user_id", "left")
-    return (base
-            .join(cards, "user_id", "left")
-            .join(tokens, "user_id", "left")
-            .join(banks, "user_id", "left")
-            .join(dates, "user_id", "left")
+        return (subs.join(cards, "user_id", "left").join(tokens, "user_id", "left")
+                .join(banks, "user_id", "left").join(dates, "user_id", "left")
+                .select("user_id", "subscription_id", "credit_card_id", "stripe_id", "date_id"))
+    users = (subs.select("user_id").unionByName(cards.select("user_id"))
+             .unionByName(tokens.select("user_id")).unionByName(banks).distinct())
+    combos = (users.join(subs, "user_id", "left").join(cards, "user_id", "left")
+              .join(tokens, "user_id", "left").join(banks, "user_id", "left"))
+    # Users with only a profile still get a link row (their charges keep the date key).
+    return (combos.join(dates, "user_id", "full")
             .select("user_id", "subscription_id", "credit_card_id", "stripe_id", "date_id"))
 
 
