@@ -37,7 +37,7 @@ def replicate_raw_tables(spark: SparkSession, source_location: str, dest_locatio
     """
     counts = []
     for table in RAW_TABLES:
-        dest = f"{dest_location.rstrip('/')}/{table}.parquet"
+        dest = f"{str(dest_location).rstrip('/')}/{table}.parquet"
         read_raw(spark, source_location, table).write.mode("overwrite").parquet(dest)
         counts.append((table, read_raw(spark, dest_location, table).count()))
     return spark.createDataFrame(counts, "table_name string, rows_copied long")

@@ -36,7 +36,7 @@ class CheckFailure(RuntimeError):
 
 def layer_location(location: str, target: str, layer: str) -> str:
     """Folder of one layer of one target, e.g. ``<location>/dev_staging``."""
-    return f"{location.rstrip('/')}/{target}_{layer}"
+    return f"{str(location).rstrip('/')}/{target}_{layer}"
 
 
 def _raw_tables(spark: SparkSession, raw_location: str) -> dict[str, DataFrame]:

@@ -8,7 +8,7 @@ from subscription_warehouse.schemas import RAW_SCHEMAS, RAW_TABLES
 
 
 def raw_path(location: str, table: str) -> str:
-    return f"{location.rstrip('/')}/{table}.parquet"
+    return f"{str(location).rstrip('/')}/{table}.parquet"
 
 
 def read_raw(spark: SparkSession, location: str, table: str) -> DataFrame:

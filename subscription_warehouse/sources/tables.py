@@ -15,7 +15,7 @@ WRITE_MODES = {"append": "append", "replace": "overwrite", "fail": "errorifexist
 
 
 def table_path(location: str, name: str) -> str:
-    return f"{location.rstrip('/')}/{name}"
+    return f"{str(location).rstrip('/')}/{name}"
 
 
 def replace_table(df: DataFrame, location: str, name: str) -> DataFrame:
@@ -48,7 +48,7 @@ def append_table(df: DataFrame, location: str, name: str, mode: str = "append")
 
 
 def ensure_database(spark: SparkSession, database: str, location: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location.rstrip('/')}/{database}.db'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{str(location).rstrip('/')}/{database}.db'")
 
 
 def save_catalog_table(df: DataFrame, database: str, name: str, location: str) -> DataFrame:
@@ -73,7 +73,7 @@ def schema_name(target_schema: str, layer: str | None) -> str:
 def read_model(spark: SparkSession, location: str, name: str, layer: str | None = None,
                target: str = "dev") -> DataFrame:
     """Read a built table ``name`` of a target, from ``<location>/<target>_<schema>/<name>``."""
-    return spark.read.parquet(table_path(f"{location.rstrip('/')}/{target}_{schema_name('default', layer)}",
+    return spark.read.parquet(table_path(f"{str(location).rstrip('/')}/{target}_{schema_name('default', layer)}",
                                          name))
 
 

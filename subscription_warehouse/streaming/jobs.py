@@ -115,7 +115,7 @@ def stream_revenue_by_plan(spark: SparkSession, landing: str, subscriptions: Dat
     charges = read_landing(spark, landing, "subscription_details")
     plans = subscriptions.where(F.col("user_id").isNotNull()).select("user_id", "plan")
     both = F.col("revenue").isNotNull() & F.col("discount_amount").isNotNull()
-    versions = f"{dest.rstrip('/')}/totals"
+    versions = f"{str(dest).rstrip('/')}/totals"
     schema = "plan string, charges long, _net decimal(38,2)"
 
     def saved_versions() -> DataFrame | None:
