@@ -227,7 +227,7 @@ def quarantine_reasons(subscriptions: DataFrame, app_user: DataFrame) -> DataFra
     """
     profiles = (app_user.where(F.col("user_id").isNotNull()).select("user_id").distinct()
                 .withColumn("_known", F.lit(True)))
-    flagged = subscriptions.join(profiles, "user_id", "left")
+    flagged = salted_join(subscriptions, profiles, "user_id", "left")
     rules = [F.when(F.col("id").isNull(), F.lit("null_id"))]
     for attr in SUBSCRIPTION_ATTRIBUTES:
         allowed = list(ACCEPTED_VALUES[("subscriptions", attr)])
