@@ -27,15 +27,17 @@ def _run(writer) -> None:
         raise query.exception()
 
 
-def ingest_available(spark: SparkSession, landing: str, table: str, dest: str, checkpoint: str) -> DataFrame:
+def ingest_available(spark: SparkSession, landing: str, table: str, dest: str, checkpoint: str,
+                     max_files_per_batch: int | None = None) -> DataFrame:
     """Append every newly landed file of raw ``table`` to ``dest`` exactly once, then stop.
 
     The file source and file sink both log progress under ``checkpoint``; a
     restart continues after the last committed batch, and a run with nothing
     new adds nothing. A file that does not fit the declared schema fails the
-    query instead of being dropped. Returns the destination table.
+    query instead of being dropped. ``max_files_per_batch`` bounds each
+    micro-batch. Returns the destination table.
     """
-    stream = read_landing(spark, landing, table)
+    stream = read_landing(spark, landing, table, max_files_per_batch)
     _run(stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
          .option("path", dest).outputMode("append"))
     return spark.read.schema(RAW_SCHEMAS[table]).parquet(dest)
@@ -46,15 +48,21 @@ def ingest_raw_stream(spark: SparkSession, landing: str, dest: str, checkpoint:
     return ingest_available(spark, landing, "subscription_details", dest, checkpoint)
 
 
-def stream_dedup_charges(spark: SparkSession, landing: str, dest: str, checkpoint: str) -> DataFrame:
+def stream_dedup_charges(spark: SparkSession, landing: str, dest: str, checkpoint: str,
+                         max_files_per_batch: int | None = None, rocksdb_state: bool = False) -> DataFrame:
     """Ingest charges, dropping any row equal (all columns, NULLs equal) to one already seen.
 
     ``dropDuplicates`` keeps the seen rows in the state store, partitioned by
     the row's hash across executors and saved with the checkpoint, so copies
-    arriving in later batches or after a restart are still dropped. (For very
-    large state, run with the RocksDB state store provider.)
+    arriving in later batches or after a restart are still dropped. For very
+    large state pass ``rocksdb_state=True`` on the first run of a checkpoint:
+    the seen rows then live in RocksDB on local disk of the executors
+    instead of in memory (a checkpoint keeps the provider it started with).
     """
-    stream = read_landing(spark, landing, "subscription_details")
+    if rocksdb_state:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    stream = read_landing(spark, landing, "subscription_details", max_files_per_batch)
     deduped = stream.dropDuplicates(stream.columns)
     _run(deduped.writeStream.format("parquet").option("checkpointLocation", checkpoint)
          .option("path", dest).outputMode("append"))

@@ -111,3 +111,20 @@ def test_running_revenue_with_nothing_landed(spark):
     os.makedirs(landing)
     subs = raw_table(spark, "subscriptions", [{"id": 1, "user_id": "u1", "plan": "Gold"}])
     assert streaming.stream_revenue_by_plan(spark, landing, subs, dest, ckpt).count() == 0
+
+
+def test_dedup_with_rocksdb_state_and_small_batches(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    landing, dest, ckpt = (os.path.join(root, p) for p in ("in", "out", "ckpt"))
+    for part in ([_charge(1), _charge(1)], [_charge(1), _charge(2)], [_charge(2), _charge(3)]):
+        _land(spark, "subscription_details", part, landing)
+    previous = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
+    try:
+        out = streaming.stream_dedup_charges(spark, landing, dest, ckpt, max_files_per_batch=1,
+                                             rocksdb_state=True)
+        assert out.count() == 3
+    finally:
+        if previous:
+            spark.conf.set("spark.sql.streaming.stateStore.providerClass", previous)
+        else:
+            spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
