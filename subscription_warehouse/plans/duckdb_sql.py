@@ -523,3 +523,58 @@ comp AS (SELECT u AS user_id, MIN(v) AS component_id FROM reach GROUP BY u),
 sizes AS (SELECT component_id, COUNT(*) AS size FROM comp GROUP BY component_id)
 SELECT c.user_id, c.component_id, s.size FROM comp c JOIN sizes s ON c.component_id = s.component_id
 WHERE s.size >= 2"""
+
+
+def _suite_sql() -> str:
+    """The 45 checks as one statement: 29 on raw tables, 16 on the built dimensions and fact."""
+    parts = []
+
+    def not_null(t, c):
+        parts.append(f"SELECT '{t}' AS table_name, '{c}' AS column_name, 'not_null' AS check_name, "
+                     f"COUNT(*) FILTER (WHERE {c} IS NULL) AS failures FROM {t}")
+
+    def unique(t, c):
+        parts.append(f"SELECT '{t}', '{c}', 'unique', COUNT(*) FROM "
+                     f"(SELECT {c} FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING COUNT(*) > 1)")
+
+    def accepted(t, c):
+        parts.append(f"SELECT '{t}', '{c}', 'accepted_values', "
+                     f"COUNT(DISTINCT {c}) FILTER (WHERE {c} NOT IN ({_ACCEPTED[(t, c)]})) FROM {t}")
+
+    def related(t, c, p, pc):
+        parts.append(f"SELECT '{t}', '{c}', 'relationships', COUNT(*) FROM {t} WHERE {c} IS NOT NULL "
+                     f"AND {c} NOT IN (SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL)")
+
+    not_null("app_user", "id")
+    not_null("app_user", "user_id")
+    unique("app_user", "user_id")
+    related("app_user", "credit_card_id", "credit_card", "id")
+    related("app_user", "subscription_id", "subscriptions", "id")
+    accepted("app_user", "gender")
+    for t in ("subscription_details", "subscriptions", "credit_card", "bank", "stripe"):
+        not_null(t, "id")
+        unique(t, "id")
+        related(t, "user_id", "app_user", "user_id")
+    for c in ("plan", "status", "payment_method", "subscription_term", "payment_term"):
+        accepted("subscriptions", c)
+    accepted("credit_card", "credit_card_type")
+    accepted("stripe", "token")
+    related("stripe", "valid_card", "credit_card", "credit_card_number")
+    for t, c in (("dim_address", "address_id"), ("dim_bank", "bank_id"), ("dim_credit_card", "credit_card_id"),
+                 ("dim_date", "date_id"), ("dim_stripe", "stripe_id"), ("dim_subscription", "subscription_id"),
+                 ("fact_transactions", "transaction_id"), ("dim_user", "user_id")):
+        not_null(t, c)
+        unique(t, c)
+    built = FACT_CTE + f""",
+dim_address AS ({DIM_ADDRESS_SQL.split(STG_USER_CTE, 1)[1]}),
+dim_bank AS ({DIM_BANK_SQL}),
+dim_credit_card AS ({DIM_CREDIT_CARD_SQL}),
+dim_date AS ({DIM_DATE_SQL.split(STG_USER_CTE, 1)[1]}),
+dim_stripe AS ({DIM_STRIPE_SQL}),
+dim_subscription AS ({DIM_SUBSCRIPTION_SQL}),
+dim_user AS ({DIM_USER_SQL.split(STG_USER_CTE, 1)[1]}),
+checks AS ({chr(10).join(p if i == 0 else 'UNION ALL ' + p for i, p in enumerate(parts))})"""
+    return "WITH " + built + "\nSELECT table_name, column_name, check_name, failures, failures = 0 AS passed FROM checks"
+
+
+RUN_CHECKS_SQL = _suite_sql()
