@@ -578,3 +578,23 @@ checks AS ({chr(10).join(p if i == 0 else 'UNION ALL ' + p for i, p in enumerate
 
 
 RUN_CHECKS_SQL = _suite_sql()
+
+PUBLISH_MARTS_SQL = NET_REVENUE_BY_PLAN_SQL
+
+REFRESH_WAREHOUSE_SQL = "WITH " + TWP_CTE + """
+SELECT 'stg_bank' AS table_name, COUNT(*) AS row_count FROM bank
+UNION ALL SELECT 'stg_credit_card', COUNT(*) FROM credit_card
+UNION ALL SELECT 'stg_stripe', COUNT(*) FROM stripe
+UNION ALL SELECT 'stg_subscription', COUNT(*) FROM subscriptions
+UNION ALL SELECT 'stg_subscription_details', COUNT(*) FROM subscription_details
+UNION ALL SELECT 'stg_user', COUNT(*) FROM stg_user
+UNION ALL SELECT 'dim_bank', COUNT(*) FROM bank
+UNION ALL SELECT 'dim_credit_card', COUNT(*) FROM credit_card
+UNION ALL SELECT 'dim_stripe', COUNT(*) FROM stripe
+UNION ALL SELECT 'dim_subscription', COUNT(*) FROM subscriptions
+UNION ALL SELECT 'dim_user', COUNT(*) FROM stg_user
+UNION ALL SELECT 'dim_address', COUNT(*) FROM stg_user
+UNION ALL SELECT 'dim_date', COUNT(*) FROM (SELECT DISTINCT dt_timestamp FROM stg_user)
+UNION ALL SELECT 'fact_transactions', COUNT(*) FROM fact_transactions
+UNION ALL SELECT 'net_revenue_by_plan', COUNT(*) FROM (SELECT plan FROM transactions_with_plan GROUP BY plan)
+UNION ALL SELECT 'avg_discount_by_plan', COUNT(*) FROM (SELECT plan FROM transactions_with_plan GROUP BY plan)"""
