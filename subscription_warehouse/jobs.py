@@ -13,7 +13,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscription_warehouse.operators import connected_components, newest_first, table_diff, with_global_rank
+from subscription_warehouse.operators import (
+    connected_components,
+    newest_first,
+    star_edges,
+    table_diff,
+    with_global_rank,
+)
 from subscription_warehouse.operators import distinct_user_ids as distinct_users
 from subscription_warehouse.plans import Warehouse, loads, marts, models, quality, reports, synth, warehouse
 from subscription_warehouse.session import work_location
@@ -384,10 +390,10 @@ def linked_accounts(spark: SparkSession, raw_location: str) -> DataFrame:
     raw = _raw(spark, raw_location, "credit_card", "bank")
     edges = (raw["credit_card"].select("user_id", F.concat(F.lit("card:"), "credit_card_number").alias("link"))
              .unionByName(raw["bank"].select("user_id", F.concat(F.lit("iban:"), "iban").alias("link"))))
-    labels = connected_components(edges, "user_id", "link")
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= 2)
+    labels = connected_components(star_edges(edges, "user_id", "link"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select(
-        "user_id", F.col("component").alias("component_id"), "size")
+        F.col("node").alias("user_id"), F.col("component").alias("component_id"), "size")
 
 
 # Loads -----------------------------------------------------------------------------------------

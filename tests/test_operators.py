@@ -12,8 +12,9 @@ from subscription_warehouse.operators import (
     heavy_keys,
     latest_per_key,
     newest_first,
-    sequence_within_groups,
     salted_join,
+    sequence_within_groups,
+    star_edges,
     table_diff,
     with_global_rank,
 )
@@ -95,13 +96,19 @@ def _union_find(edges):
     return {n: find(n) for n in parent}
 
 
+def _linked(labels):
+    """Only nodes whose component has more than one node have an edge."""
+    sizes = Counter(labels.values())
+    return {node: label for node, label in labels.items() if sizes[label] > 1}
+
+
 def test_connected_components_match_union_find(spark):
     rnd = random.Random(11)
     edges = [(f"u{rnd.randint(0, 60):02d}", f"l{rnd.randint(0, 45)}") for _ in range(90)]
     edges += [(f"c{i:02d}", f"chain{i}") for i in range(10)] + [(f"c{i + 1:02d}", f"chain{i}") for i in range(9)]
     df = spark.createDataFrame(edges + [(None, "l1"), ("u01", None)], "user_id string, link string")
-    got = {r["user_id"]: r["component"] for r in connected_components(df).collect()}
-    assert got == _union_find(edges)
+    got = {r["node"]: r["component"] for r in connected_components(star_edges(df, "user_id", "link")).collect()}
+    assert got == _linked(_union_find(edges))
 
 
 def test_table_diff_treats_sides_as_sets(spark):
@@ -135,5 +142,5 @@ def test_connected_components_on_a_long_chain(spark):
     edges = [(f"c{i:04d}", f"k{i}") for i in range(300)] + [(f"c{i + 1:04d}", f"k{i}") for i in range(299)]
     edges += [(f"h{i:03d}", "hub") for i in range(50)]
     df = spark.createDataFrame(edges, "user_id string, link string")
-    got = {r["user_id"]: r["component"] for r in connected_components(df).collect()}
-    assert got == _union_find(edges)
+    got = {r["node"]: r["component"] for r in connected_components(star_edges(df, "user_id", "link")).collect()}
+    assert got == _linked(_union_find(edges))
