@@ -7,10 +7,13 @@ toxic). Every job reads its whole tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscription_warehouse.llm import mixing, sharding, simhash, url_filter
+from subscription_warehouse.llm import decontamination, mixing, repetition, sharding, simhash, token_ids, url_filter
+from subscription_warehouse.session import work_location
 
 URL_RULES = (
     url_filter.Rule("org", "/", "allow"),
@@ -50,3 +53,30 @@ def sharded_documents(spark: SparkSession, location: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, location: str) -> DataFrame:
     """Every document's part in a training mix whose source weights change over the run."""
     return mixing.mix_sources(_table(spark, location, "documents")).drop("source")
+
+
+def benchmark_contamination(spark: SparkSession, location: str) -> DataFrame:
+    """Documents that hold a benchmark question, verbatim or with other numbers and names."""
+    return decontamination.find_contamination(
+        _table(spark, location, "documents"), _table(spark, location, "benchmark"))
+
+
+def repetition_quality(spark: SparkSession, location: str) -> DataFrame:
+    """Every document with its repetition measures and whether the quality rules keep it."""
+    return repetition.judge_repetition(_table(spark, location, "documents"))
+
+
+def token_id_files(spark: SparkSession, location: str) -> DataFrame:
+    """Write all documents as packed token ids, read them back and sum up each document's ids."""
+    return token_digests(spark, _table(spark, location, "documents"))
+
+
+def token_digests(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Position, length and checksum of each document in freshly written token files.
+
+    The tokenizer comes from the folder that TOKENIZER_DIR names.
+    """
+    written = work_location(spark, "token-ids")
+    token_ids.write_token_ids(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), written)
+    return token_ids.read_token_ids(spark, written).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
