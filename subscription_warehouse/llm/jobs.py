@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscription_warehouse.llm import decontamination, mixing, repetition, sharding, simhash, token_ids, url_filter
+from subscription_warehouse.llm import decontamination, mixing, repetition, secrets, sharding, simhash, token_ids, toxicity, url_filter
 from subscription_warehouse.session import work_location
 
 URL_RULES = (
@@ -80,3 +80,37 @@ def token_digests(spark: SparkSession, docs: DataFrame) -> DataFrame:
     token_ids.write_token_ids(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), written)
     return token_ids.read_token_ids(spark, written).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document's labels are kept back for measuring: one id in five."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Model fitted on the labelled documents that are not held out."""
+    return toxicity.fit_toxicity(docs, labels.where(~held_out(F.col("doc_id"))))
+
+
+def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's probability of being toxic."""
+    docs = _table(spark, location, "documents")
+    scores = toxicity.score_toxicity(docs, toxicity_model(docs, _table(spark, location, "labels")))
+    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def secret_spans(spark: SparkSession, location: str) -> DataFrame:
+    """Every document with the secrets in it: counts by pattern, all spans, and a checksum of the pattern spans."""
+    docs = _table(spark, location, "documents")
+    found = secrets.find_secrets(docs, secrets.fit_network(secrets.labelled_candidates(docs)))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    by_pattern = F.filter("spans", lambda s: s["kind"] != "model")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
