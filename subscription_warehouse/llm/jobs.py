@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscription_warehouse.llm import decontamination, mixing, repetition, secrets, sharding, simhash, token_ids, toxicity, url_filter
+from subscription_warehouse.llm import decontamination, mixing, repetition, secrets, sharding, simhash, suffix_dedup, token_ids, toxicity, url_filter
 from subscription_warehouse.session import work_location
 
 URL_RULES = (
@@ -114,3 +114,11 @@ def secret_spans(spark: SparkSession, location: str) -> DataFrame:
     by_pattern = F.filter("spans", lambda s: s["kind"] != "model")
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def repeated_strings_removed(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's bytes without the long strings that occur elsewhere, as counts and a checksum."""
+    cut = suffix_dedup.remove_repeats(_table(spark, location, "documents"))
+    removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span["end"] - span["begin"])
+    return cut.select("doc_id", "n_bytes", removed.cast("long").alias("n_removed"),
+                      F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
