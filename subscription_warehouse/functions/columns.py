@@ -10,11 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text that stands for NULL inside a surrogate key, so that (a, NULL) and
-# (NULL, a) get different keys. It is the sentinel widely used by SQL
-# surrogate-key macros, so keys agree with keys built that way.
-NULL_KEY_TEXT = "_dbt_utils_surrogate_key_null_"
-
 EPOCH_NTZ = "1970-01-01 00:00:00"
 
 
@@ -33,7 +28,7 @@ def strict_long(c: Column | str, column_name: str) -> Column:
     value = text.try_cast("long")
     return (
         F.when(text.isNull(), F.lit(None).cast("long"))
-        .when(text.rlike(r"^[+-]?[0-9]+$") & value.isNotNull(), value)
+        .when(text.rlike(r"\A-?[0-9]+\z") & value.isNotNull(), value)
         .otherwise(F.raise_error(F.lit(f"not a whole number in column {column_name}")).cast("long"))
     )
 
@@ -73,19 +68,19 @@ def timestamp_key_text(ts: Column | str) -> Column:
 
 
 def double_key_text(c: Column | str) -> Column:
-    """Fixed six-decimal text of a coordinate, the same in every engine ('NaN' for NaN)."""
+    """Full text of a double, so that only equal numbers agree; -0.0 counts as 0.0."""
     col = _col(c)
-    return F.when(F.isnan(col), F.lit("NaN")).otherwise(col.try_cast("decimal(18,6)").cast("string"))
+    return F.when(col == 0, F.lit("0.0")).otherwise(col.cast("string"))
 
 
 def surrogate_key(*texts: Column) -> Column:
     """Deterministic 32-hex-digit key over already-texted parts.
 
-    Parts are joined by ``-`` with NULL replaced by a sentinel, so equal
-    inputs (NULLs equal to NULLs) give equal keys and the key is stable across
-    runs, sizes and engines.
+    Each part is preceded by its length and NULL is marked without one, so
+    keys agree exactly when all parts do (NULLs equal to NULLs), whatever
+    characters the parts hold. Keys are stable across runs and sizes.
     """
-    return F.md5(F.concat_ws("-", *[F.coalesce(t, F.lit(NULL_KEY_TEXT)) for t in texts]))
+    return F.md5(F.concat(*[F.coalesce(F.concat(F.length(t), F.lit(":"), t), F.lit("null;")) for t in texts]))
 
 
 def calendar_parts(ts: Column | str) -> dict[str, Column]:

@@ -15,8 +15,6 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subscription_warehouse.session import shuffle_partitions
-
 
 def heavy_keys(df: DataFrame, key: str, min_share: float, total: int | None = None) -> DataFrame:
     """Exact row counts of every non-null key holding at least ``min_share`` of all rows.
@@ -36,43 +34,28 @@ def heavy_keys(df: DataFrame, key: str, min_share: float, total: int | None = No
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "left",
-                hot_share: float | None = None, salts: int | None = None,
-                min_hot_rows: int = 1_000_000, rows: int | None = None) -> DataFrame:
+                hot_share: float = 0.01, salts: int = 64, rows: int | None = None) -> DataFrame:
     """Equi-join ``big`` to ``small`` on ``key`` with hot keys of ``big`` salted.
 
-    A key is hot when it holds at least ``hot_share`` of ``big``'s rows (by
-    default one shuffle partition's fair share). Each hot key gets
-    ``ceil(rows / fair_share)`` salts, at most ``salts`` (default: the number
-    of shuffle partitions); its rows on the big side pick a salt from a hash of
-    the whole row and its position, and its rows on the small side are copied
-    to every salt. The join result is exactly that of ``big.join(small, key,
-    how)`` for ``how`` in inner and left.
+    A key is hot when it holds at least ``hot_share`` of ``big``'s rows,
+    whatever the table's size. Each hot key gets one salt per ``hot_share`` it
+    holds, at most ``salts``; its rows on the big side pick a salt from a hash
+    of the whole row and its position, and its rows on the small side are
+    copied to every salt. NULL keys match nothing, so in a left join they are
+    spread over all salts without any copies. The result is exactly that of
+    ``big.join(small, key, how)`` for ``how`` in inner and left.
 
-    A key also needs at least ``min_hot_rows`` rows to count as hot: below
-    that, one task handles it comfortably. When the whole table is smaller,
-    no key can be hot and the plain join is returned without looking for
-    hot keys. ``rows`` may pass a known row count (or an upper bound) of
-    ``big`` to save counting it.
+    ``rows`` may pass a known row count (or an upper bound) of ``big`` to save
+    counting it.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    parts = shuffle_partitions(big.sparkSession)
-    share = hot_share if hot_share is not None else 1.0 / max(parts, 2)
     n = big.count() if rows is None else rows
-    if n < min_hot_rows:
-        return big.join(small, key, how)
-    max_salts = salts or parts
-    share = max(share, min_hot_rows / n)
-    fair = max(1.0, share * n)
-    hot = (heavy_keys(big, key, share, total=n)
-           .select(key, F.least(F.lit(max_salts), F.ceil(F.col("rows") / F.lit(fair))).cast("int")
-                   .alias("_salts")))
-    hot = F.broadcast(hot)
+    hot = F.broadcast(heavy_keys(big, key, hot_share, total=n).select(
+        key, F.least(F.lit(salts), F.ceil(F.col("share") / F.lit(hot_share))).cast("int").alias("_salts")))
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns], F.monotonically_increasing_id())
-    big_salted = (big.join(hot, key, "left")
-                  .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
-                              .otherwise(F.pmod(row_hash, F.col("_salts"))).cast("int"))
-                  .drop("_salts"))
+    spread = F.when(F.col(key).isNull(), F.lit(salts)).otherwise(F.coalesce("_salts", F.lit(1)))
+    big_salted = big.join(hot, key, "left").withColumn("_salt", F.pmod(row_hash, spread).cast("int")).drop("_salts")
     small_salted = (small.join(hot, key, "left")
                     .withColumn("_salt", F.explode(F.sequence(
                         F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))

@@ -10,10 +10,6 @@ Money sums go through DECIMAL(18,2) cents, as in the Spark code.
 
 from __future__ import annotations
 
-from subscription_warehouse.functions.columns import NULL_KEY_TEXT
-
-_NULL_KEY = f"'{NULL_KEY_TEXT}'"
-
 STG_USER_CTE = """
 stg_user AS (
     SELECT user_id, password, first_name, last_name, username, email, avatar, gender,
@@ -29,22 +25,29 @@ stg_user AS (
     ) WHERE rn = 1
 )"""
 
-DATE_KEY = f"md5(coalesce(strftime(dt_timestamp, '%Y-%m-%d %H:%M:%S.%g'), {_NULL_KEY}))"
 
+
+def _key_part(value: str) -> str:
+    return f"coalesce(length(CAST({value} AS VARCHAR)) || ':' || CAST({value} AS VARCHAR), 'null;')"
+
+
+DATE_KEY = "md5(coalesce(strftime(dt_timestamp, '%Y-%m-%d %H:%M:%S.%g'), 'null;'))"
+
+# Every combination of a user's rows in the four linked tables, then the charges that belong to it.
 FACT_CTE = STG_USER_CTE + f""",
+charged AS (SELECT DISTINCT user_id FROM subscription_details WHERE user_id IS NOT NULL),
+combinations AS (
+    SELECT user_id, subscriptions.id AS subscription_id, credit_card.id AS credit_card_id, stripe.id AS stripe_id
+    FROM charged LEFT JOIN bank USING (user_id) LEFT JOIN stripe USING (user_id)
+                 LEFT JOIN credit_card USING (user_id) LEFT JOIN subscriptions USING (user_id)
+),
+loaded AS (SELECT user_id, {DATE_KEY} AS date_id FROM stg_user WHERE dt_timestamp IS NOT NULL),
 fact_transactions AS (
-    SELECT sd.id AS transaction_id, sd.user_id, s.id AS subscription_id, c.id AS credit_card_id,
-           st.id AS stripe_id,
-           CASE WHEN u.dt_timestamp IS NOT NULL
-                THEN md5(strftime(u.dt_timestamp, '%Y-%m-%d %H:%M:%S.%g')) END AS date_id,
-           sd.quantity, sd.revenue, sd.discount_amount,
-           sd.revenue - sd.discount_amount AS net_revenue, sd.rating
-    FROM subscription_details sd
-    LEFT JOIN stg_user u ON sd.user_id = u.user_id
-    LEFT JOIN subscriptions s ON sd.user_id = s.user_id
-    LEFT JOIN credit_card c ON sd.user_id = c.user_id
-    LEFT JOIN stripe st ON sd.user_id = st.user_id
-    LEFT JOIN bank b ON sd.user_id = b.user_id
+    SELECT charge.id AS transaction_id, charge.user_id, subscription_id, credit_card_id, stripe_id, date_id,
+           quantity, revenue, discount_amount, revenue - discount_amount AS net_revenue, rating
+    FROM subscription_details AS charge
+    LEFT JOIN combinations ON combinations.user_id = charge.user_id
+    LEFT JOIN loaded ON loaded.user_id = charge.user_id
 )"""
 
 TWP_CTE = FACT_CTE + """,
@@ -106,10 +109,9 @@ SELECT user_id, password, first_name, last_name, username, email, avatar, gender
 FROM stg_user"""
 
 DIM_ADDRESS_SQL = "WITH " + STG_USER_CTE + f"""
-SELECT md5(concat_ws('-', coalesce(city, {_NULL_KEY}), coalesce(street_name, {_NULL_KEY}),
-                     coalesce(CAST(zip_code AS VARCHAR), {_NULL_KEY}),
-                     coalesce(CAST(CAST(lat AS DECIMAL(18,6)) AS VARCHAR), {_NULL_KEY}),
-                     coalesce(CAST(CAST(long AS DECIMAL(18,6)) AS VARCHAR), {_NULL_KEY}))) AS address_id,
+SELECT md5(concat({_key_part('city')}, {_key_part('street_name')}, {_key_part('zip_code')},
+                  {_key_part('CASE WHEN lat = 0 THEN 0.0::DOUBLE ELSE lat END')},
+                  {_key_part('CASE WHEN long = 0 THEN 0.0::DOUBLE ELSE long END')})) AS address_id,
        city, street_name, street_address, zip_code, state, country, lat, long
 FROM stg_user"""
 

@@ -8,6 +8,8 @@ keys; skewed joins on user_id go through :func:`salted_join`.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -39,8 +41,9 @@ def load_epoch(df: DataFrame, table: str) -> Column:
 
 def utc_day_bounds(day: str) -> tuple[Column, Column]:
     """[start, end) of a UTC day as TIMESTAMP literals, so the filter reaches the Parquet scan."""
-    start = F.to_timestamp(F.lit(f"{day} 00:00:00Z"), "yyyy-MM-dd HH:mm:ssX")
-    return start, start + F.expr("INTERVAL 1 DAY")
+    next_day = (date.fromisoformat(day) + timedelta(days=1)).isoformat()
+    start, end = (F.to_timestamp(F.lit(f"{d} 00:00:00Z"), "yyyy-MM-dd HH:mm:ssX") for d in (day, next_day))
+    return start, end
 
 
 def rows_synced_on(df: DataFrame, day: str) -> DataFrame:
@@ -309,11 +312,14 @@ def sample_charges_by_plan(details: DataFrame, subscriptions: DataFrame, fractio
                            seed: int = 42) -> DataFrame:
     """Each charge kept independently with probability ``fraction``, with its user's newest plan.
 
-    Sampling happens at the scan (a Bernoulli filter per row, repeatable for a
-    seed on the same input), so only the sample is joined. With one fraction
-    for every plan, sampling each plan's stratum separately is the same draw.
+    ``details`` must be a file scan: each row is drawn by a hash of the seed,
+    its file and its position there, so the same files give the same sample
+    however they are split into tasks. Only the sample is joined. With one
+    fraction for every plan, sampling each plan's stratum separately is the
+    same draw.
     """
-    sample = details.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1_000_000))
+    sample = details.where(draw < fraction * 1_000_000)
     return salted_join(sample, latest_subscription_plan(subscriptions), "user_id", "left").select(
         *details.columns, "plan")
 

@@ -74,7 +74,8 @@ def dim_address(stg_user: DataFrame) -> DataFrame:
 
 
 def date_key(ts: str = "dt_timestamp"):
-    return surrogate_key(timestamp_key_text(ts))
+    """Key of a timestamp: the digest of its text, which needs no boundary as the only part."""
+    return F.md5(F.coalesce(timestamp_key_text(ts), F.lit("null;")))
 
 
 def dim_date(stg_user: DataFrame) -> DataFrame:

@@ -20,6 +20,21 @@ def read_landing(spark: SparkSession, landing: str, table: str, max_files: int |
     return reader.parquet(landing)
 
 
+def _check_landed_columns(spark: SparkSession, landing: str, table: str) -> None:
+    """Fail if any landed file has a column that the table does not declare.
+
+    A scan with the declared schema would skip such a column and read NULL for
+    the one it was meant to be.
+    """
+    try:
+        landed = spark.read.option("mergeSchema", "true").parquet(landing).columns
+    except AnalysisException:  # nothing has landed yet
+        return
+    unknown = sorted(set(landed) - set(RAW_SCHEMAS[table].names))
+    if unknown:
+        raise ValueError(f"files in {landing} have columns that {table} does not declare: {', '.join(unknown)}")
+
+
 def _run(writer) -> None:
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
@@ -37,6 +52,7 @@ def ingest_available(spark: SparkSession, landing: str, table: str, dest: str, c
     query instead of being dropped. ``max_files_per_batch`` bounds each
     micro-batch. Returns the destination table.
     """
+    _check_landed_columns(spark, landing, table)
     stream = read_landing(spark, landing, table, max_files_per_batch)
     _run(stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
          .option("path", dest).outputMode("append"))
@@ -49,23 +65,27 @@ def ingest_raw_stream(spark: SparkSession, landing: str, dest: str, checkpoint:
 
 
 def stream_dedup_charges(spark: SparkSession, landing: str, dest: str, checkpoint: str,
-                         max_files_per_batch: int | None = None, rocksdb_state: bool = False) -> DataFrame:
+                         max_files_per_batch: int | None = None, rocksdb_state: bool = True) -> DataFrame:
     """Ingest charges, dropping any row equal (all columns, NULLs equal) to one already seen.
 
     ``dropDuplicates`` keeps the seen rows in the state store, partitioned by
     the row's hash across executors and saved with the checkpoint, so copies
-    arriving in later batches or after a restart are still dropped. For very
-    large state pass ``rocksdb_state=True`` on the first run of a checkpoint:
-    the seen rows then live in RocksDB on local disk of the executors
-    instead of in memory (a checkpoint keeps the provider it started with).
+    arriving in later batches or after a restart are still dropped. The seen
+    rows live in RocksDB on the executors' disks, so that they may outgrow
+    memory; ``rocksdb_state=False`` uses the session's own state store (a
+    checkpoint keeps the one it started with).
     """
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    earlier = spark.conf.get(setting)
     if rocksdb_state:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     stream = read_landing(spark, landing, "subscription_details", max_files_per_batch)
     deduped = stream.dropDuplicates(stream.columns)
-    _run(deduped.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-         .option("path", dest).outputMode("append"))
+    try:
+        _run(deduped.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+             .option("path", dest).outputMode("append"))
+    finally:
+        spark.conf.set(setting, earlier)
     return spark.read.schema(RAW_SCHEMAS["subscription_details"]).parquet(dest)
 
 

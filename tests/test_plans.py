@@ -49,7 +49,7 @@ def test_fact_join_salts_hot_users_when_large(spark):
     links = spark.range(500).select(F.concat(F.lit("u"), F.col("id").cast("string")).alias("user_id"),
                                     F.col("id").alias("link")).unionByName(
         spark.createDataFrame([("hot", 1)], "user_id string, link long"))
-    joined = salted_join(charges, links, "user_id", "left", min_hot_rows=1000)
+    joined = salted_join(charges, links, "user_id", "left")
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "_salt" in plan
     assert joined.count() == 20_000

@@ -7,7 +7,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from subscription_warehouse.functions import surrogate_key
+from subscription_warehouse.functions import double_key_text, strict_long, surrogate_key
+from subscription_warehouse.operators import salted_join
 from subscription_warehouse.plans import marts, quality, reports, staging, star
 from tests.rows import raw_table, raw_tables
 
@@ -17,17 +18,17 @@ TEXT_USER = {
     "email": "ana@example.net", "avatar": "https://img.example.org/a.png", "gender": "Female",
     "phone_number": "(555) 000-0000", "social_insurance_number": "000-00-0000",
     "date_of_birth": "1990-01-01", "role": "Analyst", "city": "Ashford", "street_name": "Elm Street",
-    "street_address": "12", "zip_code": "20759", "state": "State", "country": "Country",
-    "lat": "23.343422", "lng": "-134.33439", "dt_current_timestamp": "1710598506",
+    "street_address": "12", "zip_code": "41806", "state": "State", "country": "Country",
+    "lat": "48.210033", "lng": "-71.058291", "dt_current_timestamp": "1710598506",
 }
 
 
 def test_user_staging_from_text_row(spark):
     df = spark.createDataFrame([TEXT_USER])
     row = staging.stg_user(df).collect()[0]
-    assert row["zip_code"] == 20759
-    assert row["lat"] == 23.343422
-    assert row["long"] == -134.33439
+    assert row["zip_code"] == 41806
+    assert row["lat"] == 48.210033
+    assert row["long"] == -71.058291
     assert row["dt_timestamp"] == dt.datetime(2024, 3, 16, 14, 15, 6)
     assert row["user_id"] == "ü-1"
     assert "lng" not in staging.stg_user(df).columns
@@ -156,12 +157,26 @@ def test_strict_integer_casts(spark):
         staging.stg_stripe(stripe).collect()
 
 
-def test_surrogate_keys(spark):
-    df = spark.createDataFrame([("a", None), (None, "a")], "x string, y string")
-    keys = [r["k"] for r in df.select(surrogate_key(F.col("x"), F.col("y")).alias("k")).collect()]
-    assert keys[0] != keys[1]
-    single = spark.range(1).select(surrogate_key(F.lit(None).cast("string")).alias("k")).first()["k"]
-    assert single == "f14cc5cdce0420f4a5a6b6d9d7b85f39"
+def test_surrogate_keys_agree_only_for_equal_parts(spark):
+    rows = [("a", None, 1.0), (None, "a", 1.0), ("A-B", "C", 1.0), ("A", "B-C", 1.0), ("null;", None, 1.0),
+            (None, None, 1.0), ("", None, 1.0), ("a", None, 1.0000001), ("a", None, 1.0000004), ("a", None, 0.0),
+            ("1:a", "", 1.0), ("", "1:a", 1.0)]
+    df = spark.createDataFrame(rows + [("a", None, -0.0), ("a", None, 1.0)], "x string, y string, d double")
+    keys = [r["k"] for r in df.select(surrogate_key(F.col("x"), F.col("y"), double_key_text("d")).alias("k")).collect()]
+    assert len(set(keys)) == len(rows)
+    assert keys[-2] == keys[9] and keys[-1] == keys[0]
+
+
+def test_whole_numbers_allow_nothing_else(spark):
+    for text in ("123\n", "+5", " 1", "1.0", ""):
+        with pytest.raises(Exception, match="not a whole number"):
+            spark.createDataFrame([(text,)], "x string").select(strict_long("x", "x")).collect()
+
+
+def test_null_keys_of_a_left_join_reach_several_partitions(spark):
+    big = spark.range(5000).select(F.lit(None).cast("string").alias("user_id"), "id")
+    joined = salted_join(big, spark.createDataFrame([("a", 1)], "user_id string, w int").hint("merge"), "user_id")
+    assert joined.select(F.spark_partition_id()).distinct().count() > 1 and joined.count() == 5000
 
 
 def test_shared_address(spark):
