@@ -121,7 +121,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) ->
     seen = texts.where("seen")
     stems = toxic_stems(seen)
     described = texts.select(feature_vector(F.col("text"), stems).alias("features"),
-                             F.col("toxic").cast("double").alias("label"), "seen").coalesce(4).checkpoint()
+                             F.col("toxic").cast("double").alias("label"), "seen",
+                             F.xxhash64("text").alias("spot")).checkpoint()
+    # A few numbers for each of at most max_rows texts, in a fixed order so that refitting gives the same trees.
+    described = described.coalesce(1).sortWithinPartitions("spot").checkpoint()
     counts = {(r["seen"], r["label"]): r["count"] for r in described.groupBy("seen", "label").count().collect()}
     total = sum(counts.values())
     base_rate = sum(n for (_, label), n in counts.items() if label) / total if total else 0.0
