@@ -412,12 +412,12 @@ def load_batch_append(spark: SparkSession, raw_location: str) -> DataFrame:
 
 
 def merge_user_updates(spark: SparkSession, raw_location: str) -> DataFrame:
-    """Upsert profile rows day by day into a user table keyed by user_id."""
+    """Upsert the profile rows of every arrival day into a new user table keyed by user_id."""
     return loads.merge_user_updates(spark, raw_location, work_location(spark, "users"))
 
 
 def incremental_fact_refresh(spark: SparkSession, raw_location: str) -> DataFrame:
-    """Keep the fact table current day by day, recomputing only touched users' buckets."""
+    """Build a new fact table arrival day by arrival day, recomputing only users whose links changed."""
     return loads.incremental_fact_refresh(spark, raw_location, work_location(spark, "fact"))
 
 

@@ -1,29 +1,30 @@
 """Loading jobs: replication, daily batch appends, profile upserts, incremental fact refresh.
 
-Upserts and the incremental fact keep their target as a Parquet table
-partitioned by a hash bucket of user_id. A day's changes rewrite only the
-buckets holding users seen that day (dynamic partition overwrite); every
-other bucket's files are left untouched. New bucket contents are first
-written to a staging folder, because Spark does not overwrite a table it is
-reading in the same job.
+The profile table and the incremental fact keep one partition per arrival day,
+with the rows that the day brought or changed. A run writes only the days that
+arrived since the last one, then notes how far it got; saved days are neither
+read nor rewritten, and a run that broke off is simply repeated. Reading a table
+picks what is current.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, timedelta
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscription_warehouse.functions import utc_date
-from subscription_warehouse.operators import latest_per_key
+from subscription_warehouse.operators import latest_per_key, salted_join
 from subscription_warehouse.plans import staging, star
 from subscription_warehouse.schemas import RAW_TABLES
 from subscription_warehouse.sources import read_raw
 from subscription_warehouse.sources.tables import append_table, table_path
 
-BUCKET = "_bucket"
+ARRIVED = "arrived"
 
 
 # Replication and daily batches ------------------------------------------------------------
@@ -89,130 +90,119 @@ def load_batch_append(spark: SparkSession, raw_location: str, dest_location: str
     return spark.createDataFrame(counts, "table_name string, rows_appended long")
 
 
-def arrival_days(df: DataFrame) -> list[str]:
-    """Distinct UTC days of synced_at, in order. One row per day reaches the driver."""
-    days = df.select(utc_date("synced_at").alias("d")).where(F.col("d").isNotNull()).distinct()
-    return sorted(r["d"].isoformat() for r in days.collect())
+# Tables kept by arrival day ------------------------------------------------------------
 
+def last_day_applied(spark: SparkSession, path: str) -> date | None:
+    """The arrival day up to which the table at ``path`` is complete; None for a new table."""
+    try:
+        return spark.read.schema("through date").parquet(f"{path}_applied").agg(F.max("through")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
-# Bucketed targets ------------------------------------------------------------------------
 
-def user_bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
+def _apply_days(frames: dict[str, DataFrame], path: str, through: date | None,
+                changes: Callable[[dict[str, DataFrame], Column], DataFrame]) -> None:
+    """Save what every new arrival day up to ``through`` (default: the latest) changes.
 
-
-def _overwrite_buckets(spark: SparkSession, new_rows: DataFrame, path: str, staging_path: str) -> None:
-    new_rows.write.mode("overwrite").parquet(staging_path)
-    (spark.read.schema(new_rows.schema).parquet(staging_path).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
-
-
-def _touched_buckets(frames: list[DataFrame], buckets: int) -> list[int]:
-    touched = reduce(DataFrame.unionByName, [f.select(user_bucket(buckets).alias(BUCKET)) for f in frames])
-    return sorted(r[BUCKET] for r in touched.distinct().collect())
+    ``changes`` gets the raw rows that arrived so far, each with its day, and
+    the condition for a day to be new. It returns rows with the day they belong to.
+    """
+    dated = {t: df.withColumn(ARRIVED, utc_date("synced_at")) for t, df in frames.items()}
+    spark = next(iter(frames.values())).sparkSession
+    since = last_day_applied(spark, path)
+    if through is None:
+        days = reduce(DataFrame.unionByName, [df.select(ARRIVED) for df in dated.values()])
+        through = days.agg(F.max(ARRIVED)).first()[0]
+    if through is None or (since is not None and through <= since):
+        return
+    end = (through + timedelta(days=1)).isoformat()
+    arrived = {t: synced_between(df, "0001-01-01", end) for t, df in dated.items()}
+    new = F.lit(True) if since is None else F.col(ARRIVED) > F.lit(since)
+    # Rebalancing gives each day few files and still splits a large day over several tasks.
+    (changes(arrived, new).hint("rebalance", ARRIVED).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(ARRIVED).parquet(path))
+    spark.range(1).select(F.lit(through).alias("through")).write.mode("append").parquet(f"{path}_applied")
+
+
+def _saved_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of all days that are complete."""
+    return spark.read.parquet(path).where(F.col(ARRIVED) <= F.lit(last_day_applied(spark, path)))
 
 
 # Profile upserts -----------------------------------------------------------------------------
 
-def merge_profiles(current: DataFrame | None, arriving: DataFrame) -> DataFrame:
-    """Upsert profile rows: per user_id keep the newest version of current and arriving rows.
+def merge_user_updates(spark: SparkSession, raw_location: str, target: str, through: date | None = None) -> DataFrame:
+    """Merge the profile rows of each new arrival day into a user table, and return that table.
 
-    Newest means greatest load time (NULLs oldest), then greatest id, so a
-    late older version never replaces a newer one and replaying rows is
-    harmless.
+    A day adds the newest version of each user it brought. The table shows the
+    newest version that any day brought, so a late older one never replaces a
+    newer one. One row per user_id, columns as in ``stg_user``.
     """
-    rows = arriving if current is None else current.unionByName(arriving)
-    return latest_per_key(rows, ["user_id"], staging.profile_order(rows.columns))
-
+    def newest_of_day(arrived: dict[str, DataFrame], new: Column) -> DataFrame:
+        rows = arrived["app_user"].where(new)
+        return latest_per_key(rows, [ARRIVED, "user_id"], staging.profile_order(rows.columns))
 
-def merge_user_updates(spark: SparkSession, raw_location: str, target: str, days: list[str] | None = None,
-                       incremental_days: int = 7, buckets: int = 16) -> DataFrame:
-    """Merge each day's profile rows into a user table keyed by user_id, one day at a time.
-
-    ``days`` are merged in order, one merge per day; all rows copied before
-    the first of them are merged first as one initial load into the empty
-    target. By default the last ``incremental_days`` arrival days are merged
-    daily. A day rewrites only the buckets of users it touches. Returns the
-    target in staged-user form (same columns as ``stg_user``).
-    """
-    app_user = read_raw(spark, raw_location, "app_user")
-    if days is None:
-        days = arrival_days(app_user)[-incremental_days:]
-    path, scratch = f"{target}/users", f"{target}/_staging"
-    first = days[0] if days else "9999-12-31"
-    initial = merge_profiles(None, synced_between(app_user, "0001-01-01", first)).withColumn(
-        BUCKET, user_bucket(buckets))
-    schema = initial.schema
-    initial.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-    for i, day in enumerate(days):
-        arriving = synced_between(app_user, day, _next_day(day))
-        touched = _touched_buckets([arriving], buckets)
-        if not touched:
-            continue
-        current = spark.read.schema(schema).parquet(path).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-        merged = merge_profiles(current, arriving).withColumn(BUCKET, user_bucket(buckets))
-        _overwrite_buckets(spark, merged, path, f"{scratch}/{i}")
-    return staging.stage_user_columns(spark.read.schema(schema).parquet(path).drop(BUCKET))
+    path = table_path(target, "users")
+    _apply_days({"app_user": read_raw(spark, raw_location, "app_user")}, path, through, newest_of_day)
+    return staging.stg_user(_saved_rows(spark, path))
 
 
 # Incremental fact ------------------------------------------------------------------------------
 
-_FACT_INPUTS = ("bank", "credit_card", "stripe", "subscriptions", "subscription_details", "app_user")
+_LINK_INPUTS = ("bank", "credit_card", "stripe", "subscriptions", "app_user")
+_FACT_INPUTS = (*_LINK_INPUTS, "subscription_details")
 
 
-def fact_for(raw: dict[str, DataFrame], salt: bool = True) -> DataFrame:
-    s = staging.build_staging(raw)
-    links = star.user_links(s["stg_subscription"], s["stg_credit_card"], s["stg_stripe"],
-                            s["stg_bank"], s["stg_user"])
-    return star.fact_transactions(s["stg_subscription_details"], links, salt=salt)
+def fact_changes(arrived: dict[str, DataFrame], new: Column) -> DataFrame:
+    """Fact rows that each new arrival day adds or changes, from the rows arrived by that day.
+
+    A user with a new profile, subscription, card, token or bank row gets all
+    fact rows anew, marked ``recomputed``: they stand in for the user's rows of
+    earlier days. All other users only get rows for the day's charges.
+    """
+    seen = reduce(DataFrame.unionByName, [
+        df.where(new & F.col("user_id").isNotNull())
+        .select("user_id", F.col(ARRIVED).alias("as_of"), F.lit(t in _LINK_INPUTS).alias("changed"))
+        for t, df in arrived.items()]).groupBy("user_id", "as_of").agg(F.max("changed").alias("changed"))
+    changed = seen.where("changed").select("user_id", "as_of")
+    # A user as of a day counts as a user of its own, so each day sees only what had arrived.
+    user_as_of = F.concat_ws("/", F.col("as_of").cast("string"), "user_id")
+
+    def known_by_then(df: DataFrame) -> DataFrame:
+        return (df.join(seen.select("user_id", "as_of"), "user_id").where(F.col(ARRIVED) <= F.col("as_of"))
+                .withColumn("user_id", user_as_of).drop(ARRIVED, "as_of"))
+
+    charges = arrived["subscription_details"]
+    again = (salted_join(charges, changed, "user_id", "inner").where(F.col(ARRIVED) <= F.col("as_of"))
+             .withColumn("recomputed", F.lit(True)))
+    added = (charges.where(new).withColumn("as_of", F.col(ARRIVED)).join(changed, ["user_id", "as_of"], "left_anti")
+             .withColumn("recomputed", F.lit(False)))
+    details = (again.unionByName(added).withColumn(ARRIVED, F.col("as_of"))
+               .withColumn("user_id", F.when(F.col("user_id").isNotNull(), user_as_of)))
+    links = star.user_links(
+        staging.stg_subscription(known_by_then(arrived["subscriptions"])),
+        staging.stg_credit_card(known_by_then(arrived["credit_card"])),
+        staging.stg_stripe(known_by_then(arrived["stripe"])),
+        staging.stg_bank(known_by_then(arrived["bank"])),
+        staging.stg_user(known_by_then(arrived["app_user"])))
+    fact = star.fact_transactions(staging.stg_subscription_details(details, ARRIVED, "recomputed"), links,
+                                  ARRIVED, "recomputed")
+    return fact.withColumn("user_id", F.substring("user_id", len("yyyy-mm-dd/") + 1, 2**31 - 1))
 
 
 def incremental_fact_refresh(spark: SparkSession, raw_location: str, location: str,
-                             days: list[str] | None = None, incremental_days: int = 3,
-                             buckets: int = 16) -> DataFrame:
-    """Keep the fact table current day by day instead of rebuilding it in full.
-
-    The table is first built from all rows copied before the first of
-    ``days`` (by default the last ``incremental_days`` arrival days). Then,
-    day by day, the users with any row copied that day in any of the six
-    tables are found and only their fact rows are recomputed, from every row
-    arrived so far -- new charges, and older charges whose user gained a
-    profile, subscription, card, token or bank row. Charges without a user
-    copied that day are added as they are. Only the buckets holding those
-    users are rewritten, keeping the other users' rows in them unchanged.
-    After each day the table equals a full rebuild over the rows arrived so
-    far. Returns the saved fact after the last day.
+                             through: date | None = None) -> DataFrame:
+    """Add each new arrival day to the saved fact table, and return that table.
+
+    After each day it equals a full rebuild over the rows arrived so far: each
+    user's rows since they were last recomputed.
     """
-    raw = {t: read_raw(spark, raw_location, t) for t in _FACT_INPUTS}
-    if days is None:
-        synced = reduce(DataFrame.unionByName, [df.select("synced_at") for df in raw.values()])
-        days = arrival_days(synced)[-incremental_days:]
-    path, scratch = f"{location}/fact_transactions", f"{location}/_staging"
-    first = days[0] if days else "9999-12-31"
-    arrived = {t: synced_between(df, "0001-01-01", first) for t, df in raw.items()}
-    initial = fact_for(arrived).withColumn(BUCKET, user_bucket(buckets))
-    schema = initial.schema
-    initial.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-    for i, day in enumerate(days):
-        end = _next_day(day)
-        todays = {t: synced_between(df, day, end) for t, df in raw.items()}
-        users = (reduce(DataFrame.unionByName, [df.select("user_id") for df in todays.values()])
-                 .where(F.col("user_id").isNotNull()).distinct())
-        touched = _touched_buckets(list(todays.values()), buckets)
-        if not touched:
-            continue
-        arrived = {t: synced_between(df, "0001-01-01", end).join(users, "user_id", "left_semi")
-                   for t, df in raw.items()}
-        recomputed = fact_for(arrived)
-        new_orphans = fact_for({**{t: df.limit(0) for t, df in raw.items()},
-                                "subscription_details": todays["subscription_details"]
-                                .where(F.col("user_id").isNull())})
-        kept = (spark.read.schema(schema).parquet(path).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-                .join(users, "user_id", "left_anti"))
-        rows = kept.unionByName(recomputed).unionByName(new_orphans).withColumn(BUCKET, user_bucket(buckets))
-        _overwrite_buckets(spark, rows, path, f"{scratch}/{i}")
-    return spark.read.schema(schema).parquet(path).drop(BUCKET).select(*star.FACT_COLUMNS)
-
-
-def saved_fact_table(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.parquet(table_path(location, "fact_transactions")).drop(BUCKET)
+    path = table_path(location, "fact_transactions")
+    _apply_days({t: read_raw(spark, raw_location, t) for t in _FACT_INPUTS}, path, through, fact_changes)
+    rows = _saved_rows(spark, path)
+    since = rows.where("recomputed").groupBy("user_id").agg(F.max(ARRIVED).alias("since"))
+    return (salted_join(rows, since, "user_id", "left")
+            .where(F.col("since").isNull() | (F.col(ARRIVED) >= F.col("since")))
+            .select(*star.FACT_COLUMNS))

@@ -59,8 +59,11 @@ def stg_subscription(subscriptions: DataFrame) -> DataFrame:
     )
 
 
-def stg_subscription_details(details: DataFrame) -> DataFrame:
-    """Charges: id renamed, money as double, counts as long; nothing clipped."""
+def stg_subscription_details(details: DataFrame, *carried: str) -> DataFrame:
+    """Charges: id renamed, money as double, counts as long; nothing clipped.
+
+    ``carried`` names further columns to keep.
+    """
     return details.select(
         F.col("id").cast("long").alias("subscription_details_id"),
         "user_id",
@@ -68,23 +71,29 @@ def stg_subscription_details(details: DataFrame) -> DataFrame:
         F.col("quantity").cast("long").alias("quantity"),
         F.col("discount_amount").cast("double").alias("discount_amount"),
         F.col("rating").cast("long").alias("rating"),
+        *carried,
     )
 
 
 def profile_order(columns) -> list:
     """Ranking of profile versions, newest first; load times compare as numbers even when text.
 
-    The id, copy time and avatar break ties only when the input has them.
+    The id, the copy time and then the profile's own values break ties, as far
+    as the input has these columns.
     """
     order = [strict_long("dt_current_timestamp", "dt_current_timestamp").desc_nulls_last()]
-    return order + [F.desc_nulls_last(c) for c in ("id", "synced_at", "avatar") if c in columns]
+    ties = ("id", "synced_at", *USER_IDENTITY_COLUMNS, *USER_ADDRESS_COLUMNS)
+    order += [F.desc_nulls_last(c) for c in ties if c in columns]
+    if "zip_code" in columns:
+        order.append(strict_long("zip_code", "zip_code").desc_nulls_last())
+    return order + [F.desc_nulls_last(c) for c in ("state", "country", "lat", "lng") if c in columns]
 
 
 def newest_profile_versions(app_user: DataFrame) -> DataFrame:
     """The newest app_user row per user_id: greatest load time (NULLs oldest), then greatest id.
 
     Versions equal in both should be identical copies; where a re-delivery
-    differs anyway, the later copy and then the filled avatar win, so the pick
+    differs anyway, the later copy and then the greater values win, so the pick
     is repeatable.
     """
     return latest_per_key(app_user, ["user_id"], profile_order(app_user.columns))

@@ -174,22 +174,23 @@ def weighted_plan_links(stg_subscription: DataFrame, dim_subscription_df: DataFr
     return rows.select(*cols)
 
 
-def _charges(stg_details: DataFrame) -> DataFrame:
+def _charges(stg_details: DataFrame, *carried: str) -> DataFrame:
     return stg_details.select(
         F.col("subscription_details_id").alias("transaction_id"),
-        "user_id", "quantity", "revenue", "discount_amount", "rating")
+        "user_id", "quantity", "revenue", "discount_amount", "rating", *carried)
 
 
-def fact_transactions(stg_details: DataFrame, links: DataFrame, salt: bool = True) -> DataFrame:
-    """Each charge joined to its user's link combinations, with net revenue."""
-    charges = _charges(stg_details)
-    joined = salted_join(charges, links, "user_id", "left") if salt else \
-        charges.join(links, "user_id", "left")
+def fact_transactions(stg_details: DataFrame, links: DataFrame, *carried: str) -> DataFrame:
+    """Each charge joined to its user's link combinations, with net revenue.
+
+    ``carried`` names further columns of the charges to keep.
+    """
+    joined = salted_join(_charges(stg_details, *carried), links, "user_id", "left")
     return joined.select(
         "transaction_id", "user_id", "subscription_id", "credit_card_id", "stripe_id", "date_id",
         "quantity", "revenue", "discount_amount",
         net_revenue("revenue", "discount_amount").alias("net_revenue"),
-        "rating",
+        "rating", *carried,
     )
 
 

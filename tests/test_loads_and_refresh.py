@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
 import tempfile
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from subscription_warehouse.plans import loads, staging, warehouse
+from subscription_warehouse.plans import loads, staging, star, warehouse
 from subscription_warehouse.schemas import RAW_TABLES
 from tests.rows import raw_tables, write_raw
 
@@ -77,26 +78,62 @@ def test_replication_is_a_whole_copy_and_rerun_safe(spark, raw_dir):
     assert first == second and first["subscription_details"] == 5
 
 
-def test_merge_user_updates_daily_equals_staging(spark, raw_dir):
-    target = tempfile.mkdtemp(prefix="merge-")
-    days = ["2024-01-01", "2024-01-02", "2024-01-03", "2024-01-04"]
-    merged = loads.merge_user_updates(spark, raw_dir, target, days=days, buckets=4)
-    expected = staging.stg_user(spark.read.parquet(f"{raw_dir}/app_user.parquet"))
-    assert _bag(merged) == _bag(expected)
-    assert {r["user_id"]: r["email"] for r in merged.collect()}["u1"] == "b"
-    again = loads.merge_user_updates(spark, raw_dir, target, days=days + ["2024-01-04"], buckets=4)
-    assert _bag(again) == _bag(expected)
-
-
-def test_incremental_fact_equals_rebuild_after_every_day(spark, raw_dir):
-    location = tempfile.mkdtemp(prefix="inc-")
-    days = ["2024-01-01", "2024-01-02", "2024-01-03", "2024-01-04"]
-    raw = {t: spark.read.parquet(f"{raw_dir}/{t}.parquet") for t in RAW_TABLES}
-    for n in range(1, len(days) + 1):
-        got = loads.incremental_fact_refresh(spark, raw_dir, location, days=days[:n], buckets=4)
-        end = loads._next_day(days[n - 1])
-        arrived = {t: loads.synced_between(df, "0001-01-01", end) for t, df in raw.items()}
-        assert _bag(got) == _bag(loads.fact_for(arrived)), f"after {days[n - 1]}"
+DAYS = [dt.date(2024, 1, day) for day in (1, 2, 3, 4)]
+
+
+def _arrived(spark, raw_dir, day):
+    end = (day + dt.timedelta(days=1)).isoformat()
+    return {t: loads.synced_between(spark.read.parquet(f"{raw_dir}/{t}.parquet"), "0001-01-01", end)
+            for t in RAW_TABLES}
+
+
+def _full_fact(raw):
+    return star.build_star(staging.build_staging(raw))["fact_transactions"]
+
+
+def _files(location):
+    return {str(p) for p in pathlib.Path(location).rglob("*.parquet")}
+
+
+def test_merged_users_equal_staging_after_every_day(spark, raw_dir):
+    target, files = tempfile.mkdtemp(prefix="merge-"), set()
+    for day in DAYS:
+        merged = _bag(loads.merge_user_updates(spark, raw_dir, target, day))
+        assert merged == _bag(staging.stg_user(_arrived(spark, raw_dir, day)["app_user"])), f"after {day}"
+        assert files < _files(target)  # Earlier days stay as they were written.
+        files = _files(target)
+    assert _bag(loads.merge_user_updates(spark, raw_dir, target)) == merged and _files(target) == files
+    assert _bag(loads.merge_user_updates(spark, raw_dir, tempfile.mkdtemp(prefix="merge-"))) == merged
+
+
+@pytest.fixture(scope="module")
+def daily_fact(spark, raw_dir):
+    """A fact table to which the days were added one by one, each checked against a full build."""
+    location, files = tempfile.mkdtemp(prefix="inc-"), set()
+    for day in DAYS:
+        fact = _bag(loads.incremental_fact_refresh(spark, raw_dir, location, day))
+        assert fact == _bag(_full_fact(_arrived(spark, raw_dir, day))), f"after {day}"
+        assert files < _files(location)
+        files = _files(location)
+    return location
+
+
+def test_incremental_fact_equals_rebuild_after_every_day(spark, raw_dir, daily_fact):
+    files = _files(daily_fact)
+    loads.incremental_fact_refresh(spark, raw_dir, daily_fact)
+    assert _files(daily_fact) == files
+
+
+def test_days_caught_up_together_equal_days_added_singly(spark, raw_dir, daily_fact):
+    """A run over several days saves the same rows for each of them, and completes one that broke off."""
+    together = tempfile.mkdtemp(prefix="inc-")
+    expected = _bag(spark.read.parquet(f"{daily_fact}/fact_transactions"))
+    loads.incremental_fact_refresh(spark, raw_dir, together)
+    assert _bag(spark.read.parquet(f"{together}/fact_transactions")) == expected
+    for note in pathlib.Path(f"{together}/fact_transactions_applied").glob("*.parquet"):
+        note.unlink()
+    loads.incremental_fact_refresh(spark, raw_dir, together)
+    assert _bag(spark.read.parquet(f"{together}/fact_transactions")) == expected
 
 
 def test_refresh_warehouse_reruns_identically(spark, raw_dir):
