@@ -9,6 +9,9 @@ repeat one too. Everything is built from SQL functions.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +29,18 @@ _QUANTITY = (r"(?<![\p{L}\p{N}])[$€£]?(\p{Nd}+(?:[.,:/]\p{Nd}+)*)(?:[ -]?((?i
              + r"))(?![\p{L}\p{N}]))?")
 _PROPER = r"(?<![\p{L}\x02])\p{Lu}\p{Ll}+(?!\p{L})"
 
+# Capitalised at the start of a question, but not names.
+QUESTION_WORDS = (
+    "who", "whom", "whose", "what", "when", "where", "which", "why", "how",
+    "wer", "wen", "wem", "wessen", "was", "wann", "wo", "welche", "welcher", "welches", "warum", "wie", "wieviel",
+    "qui", "que", "quel", "quelle", "quels", "quelles", "quand", "où", "pourquoi", "comment", "combien",
+    "quién", "quiénes", "qué", "cuál", "cuáles", "cuándo", "dónde", "cómo", "cuánto", "cuánta", "cuántos", "cuántas")
+
+# Thai to Lao, Burmese, Khmer, Japanese and Chinese characters.
+_SPACELESS = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+_WORD = (rf"[{_SPACELESS}]|(?:(?![{_SPACELESS}])[\p{{L}}\p{{M}}\p{{N}}])+|[+=×÷]"
+         r"|(?<=\p{N}\s?)[-*/^](?=\s?\p{N})")
+
 
 def marked_text(text: Column) -> Column:
     """Text without punctuation in which numbers, units and names stand between marks.
@@ -45,23 +60,87 @@ def template(marked: Column) -> Column:
     return F.split(F.regexp_replace(marked, r"([\x01-\x03])[^\x04]*\x04", "$1"), " ")
 
 
+def verbatim_words(text: Column) -> Column:
+    """Words in lower case, arithmetic signs included; scripts without spaces give one word per character."""
+    lowered = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("ß"), F.lit("ss"))
+    return F.regexp_extract_all(lowered, F.lit(_WORD), F.lit(0))
+
+
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once per row, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _starts(words: Column, span: int) -> Column:
+    """Positions at which a run of ``span`` words begins."""
+    return F.when(F.size(words) >= span, F.sequence(F.lit(0), F.size(words) - span)).otherwise(
+        F.array().cast("array<int>"))
+
+
 def _windows(marked: Column, spans: list[int]) -> Column:
-    """(at, hash) of every run of template words as long as one of ``spans``."""
+    """(at, hash) of every run of template words as long as one of ``spans``.
+
+    Values before a run's first word are left out of its hash, as they may belong to the text in front.
+    """
+    def runs(hashes: Column, span: int) -> Column:
+        return F.transform(_starts(hashes["full"], span), lambda i: F.struct(i.alias("at"), F.xxhash64(
+            F.get(hashes["bare"], i), F.slice(hashes["full"], i + 2, span - 1)).alias("hash")))
 
-    def runs(words: Column, span: int) -> Column:
-        starts = F.sequence(F.lit(0), F.size(words) - span)
-        found = F.transform(starts, lambda i: F.struct(
-            i.alias("at"), F.xxhash64(F.slice(words, i + 1, span)).alias("hash")))
-        return F.when(F.size(words) >= span, found).otherwise(F.array().cast("array<struct<at:int,hash:bigint>>"))
+    return _named(template(marked), lambda words: _named(
+        F.struct(F.transform(words, lambda w: F.xxhash64(w)).alias("full"),
+                 F.transform(words, lambda w: F.xxhash64(F.ltrim(w, F.lit(_NUMBER + _UNIT + _NAME)))).alias("bare")),
+        lambda hashes: F.concat(*[runs(hashes, s) for s in spans])))
 
-    # The one-element array gives the words a name, so that they are computed once per text.
-    return F.flatten(F.transform(F.array(template(marked)), lambda words: F.concat(*[runs(words, s) for s in spans])))
 
+def _verbatim_windows(words: Column, span: int) -> Column:
+    """Hash of every run of ``span`` words."""
+    return _named(F.transform(words, lambda w: F.xxhash64(w)), lambda hashes: F.transform(
+        _starts(hashes, span), lambda i: F.xxhash64(F.slice(hashes, i + 1, span))))
 
-def _values(marked: Column, at: Column, span: Column) -> Column:
-    """Typed values before and inside the words at positions ``at`` to ``at + span``."""
-    run = F.array_join(F.slice(F.split(marked, " "), at + 1, span), " ")
-    return F.regexp_extract_all(run, F.lit(r"([\x01-\x03][^\x04]*)\x04"), F.lit(1))
+
+def _values(words: Column) -> Column:
+    """Typed values before and inside some words of a marked text."""
+    return F.regexp_extract_all(F.array_join(words, " "), F.lit(r"([\x01-\x03][^\x04]*)\x04"), F.lit(1))
+
+
+def _value_pairs(item_text: Column, doc_text: Column, item_at: Column, at: Column, span: Column) -> Column:
+    """(asked, found) for the item's values in a run, and for those before its first and after its last word.
+
+    ``found`` is null where the document has no value.
+    """
+    def zipped(asked: Column, found: Column) -> Column:
+        return F.arrays_zip(asked.alias("asked"), found.alias("found"))
+
+    def pairs(words: Column) -> Column:
+        item, doc = words["item"], words["doc"]
+        # The values nearest to the first word belong together, so they are counted from there.
+        before = zipped(F.reverse(_values(F.slice(item, 1, F.when(item_at == 0, 1).otherwise(0)))),
+                        F.reverse(_values(F.slice(doc, at + 1, 1))))
+        inside = zipped(_values(F.slice(item, item_at + 2, span - 1)), _values(F.slice(doc, at + 2, span - 1)))
+        last = F.slice(item, item_at + span + 1, 1)
+        after = zipped(_values(F.filter(last, lambda w: w.endswith(_END))), _values(F.slice(doc, at + span + 1, 1)))
+        return F.filter(F.concat(before, inside, after), lambda pair: pair["asked"].isNotNull())
+
+    return _named(F.struct(F.split(item_text, " ").alias("item"), F.split(doc_text, " ").alias("doc")), pairs)
+
+
+def _find_verbatim(docs: DataFrame, items: DataFrame, window: int, small: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(doc_id, item_id, covered) where a document has runs of the item's own words."""
+    items = (items.where(F.size("words").between(1, window))
+             .withColumn("length", F.least(F.size("words"), F.lit(window))).checkpoint())
+    spans = sorted(r["length"] for r in items.select("length").distinct().collect())  # at most ``window`` lengths
+    if not spans:
+        return docs.select("doc_id").limit(0).join(items.select("item_id"), F.lit(False)).withColumn("covered", F.lit(0.0))
+    wanted = functools.reduce(DataFrame.unionByName, [
+        items.where(F.col("length") == span).select(
+            "item_id", F.explode(F.array_distinct(_verbatim_windows(F.col("words"), span))).alias("hash"))
+        for span in spans]).checkpoint()
+    runs = _named(verbatim_words(F.col("text")), lambda words: F.array_distinct(
+        F.concat(*[_verbatim_windows(words, span) for span in spans])))
+    sizes = wanted.groupBy("item_id").agg(F.count(F.lit(1)).alias("runs"))
+    return (docs.where("doc_id is not null").select("doc_id", F.explode(runs).alias("hash")).join(small(wanted), "hash")
+            .groupBy("doc_id", "item_id").agg(F.countDistinct("hash").alias("seen")).join(small(sizes), "item_id")
+            .select("doc_id", "item_id", (F.col("seen") / F.col("runs")).alias("covered")))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_share: float = 0.25,
@@ -73,9 +152,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 8, m
     compared as a whole if it has at least three. Matches at the same distance
     between document and item form one copy, which counts if at most
     ``max_conflicts`` of the item's distinct values stand for several values in
-    it. A pair is returned if such copies cover ``min_share`` of the item's
-    runs: ``covered`` is that share, ``reworded`` tells whether any value
-    differs from the item's.
+    it. A copy of an item compared as a whole must also have all its values and
+    keep its question words, or "Paris is the capital of France" would be a
+    copy of "What is the capital of France?". A pair is returned if such copies
+    cover ``min_share`` of the item's runs: ``covered`` is that share,
+    ``reworded`` tells whether any value differs from the item's.
+
+    An item of up to ``window`` words, however short, is also found by its
+    own words in any letter case.
 
     Tables that follow from the benchmark or from matches alone are broadcast
     up to ``broadcast_rows`` rows and joined by shuffle beyond. Null and empty
@@ -87,19 +171,30 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 8, m
     def small(rows: DataFrame) -> DataFrame:
         return F.broadcast(rows) if rows.count() <= broadcast_rows else rows
 
-    items = (benchmark.where("item_id is not null").select("item_id", marked_text(F.col("text")).alias("item_text"))
-             .dropDuplicates(["item_id"]).withColumn("span", F.least(F.size(template(F.col("item_text"))), F.lit(window)))
-             .where("span >= 3").checkpoint())
+    items = (benchmark.where("item_id is not null").dropDuplicates(["item_id"])
+             .select("item_id", marked_text(F.col("text")).alias("item_text"), verbatim_words(F.col("text")).alias("words"))
+             .checkpoint())
+    verbatim = _find_verbatim(docs, items, window, small).withColumn("reworded", F.lit(False))
+    reworded = _find_templates(docs, items.drop("words"), window, max_conflicts, small)
+    return (reworded.unionByName(verbatim).where(F.col("covered") >= min_share)
+            .groupBy("doc_id", "item_id").agg(F.max("covered").alias("covered"), F.max("reworded").alias("reworded")))
+
+
+def _find_templates(docs: DataFrame, items: DataFrame, window: int, max_conflicts: float,
+                    small: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(doc_id, item_id, covered, reworded) where a document has consistent copies of runs of the item's template."""
+    # Values at the end of an item have no word after them.
+    n_words = F.size(F.split("item_text", " ")) - F.col("item_text").endswith(_END).cast("int")
+    items = items.withColumn("span", F.least(n_words, F.lit(window))).where("span >= 3").checkpoint()
     spans = sorted(r["span"] for r in items.select("span").distinct().collect())  # at most ``window`` lengths
     if not spans:
         return docs.select("doc_id").limit(0).join(items.select("item_id"), F.lit(False)).select(
             "doc_id", "item_id", F.lit(0.0).alias("covered"), F.lit(False).alias("reworded"))
-    wanted = None
-    for span in spans:
-        part = (items.where(F.col("span") == span)
-                .select("item_id", "span", F.inline(_windows(F.col("item_text"), [span])).alias("item_at", "hash")))
-        wanted = part if wanted is None else wanted.unionByName(part)
-    wanted = wanted.checkpoint()
+    words_only = F.regexp_replace("item_text", r" ?(?:[\x01-\x03][^\x04]*\x04)+$", "")
+    wanted = functools.reduce(DataFrame.unionByName, [
+        items.where(F.col("span") == span)
+        .select("item_id", "span", F.inline(_windows(words_only, [span])).alias("item_at", "hash"))
+        for span in spans]).checkpoint()
 
     marked = docs.where("doc_id is not null").select("doc_id", marked_text(F.col("text")).alias("doc_text"))
     matches = (marked.select("doc_id", F.inline(_windows(F.col("doc_text"), spans)))
@@ -108,21 +203,27 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 8, m
                .checkpoint())
     held = small(matches.select("doc_id").distinct())
     texts = marked.join(held, "doc_id", "left_semi")
-    pairs = (matches.join(texts, "doc_id").join(small(items.select("item_id", "item_text")), "item_id")
-             .select("doc_id", "item_id", "shift", F.explode(F.arrays_zip(
-                 _values(F.col("item_text"), F.col("item_at"), F.col("span")).alias("asked"),
-                 _values(F.col("doc_text"), F.col("at"), F.col("span")).alias("found"))).alias("value")))
     copy = ["doc_id", "item_id", "shift"]
-    slots = pairs.groupBy(*copy, "value.asked").agg(F.min("value.found").alias("low"), F.max("value.found").alias("high"))
+    asked, found = F.col("value.asked"), F.col("value.found")
+    fits = F.coalesce(F.substring(asked, 1, 1) == F.substring(found, 1, 1), F.lit(False))
+    changed = F.substring(asked, 2, 99).isin(*QUESTION_WORDS) & (asked != found)
+    pairs = (matches.join(texts, "doc_id").join(small(items.select("item_id", "item_text")), "item_id")
+             .select(*copy, (F.col("span") < window).alias("whole"), F.explode(_value_pairs(
+                 F.col("item_text"), F.col("doc_text"), F.col("item_at"), F.col("at"), F.col("span"))).alias("value"))
+             .where(fits | F.col("whole"))
+             .select(*copy, asked.alias("asked"), found.alias("found"), (F.col("whole") & (~fits | changed)).alias("broken")))
+    slots = pairs.groupBy(*copy, "asked").agg(
+        F.min("found").alias("low"), F.max("found").alias("high"), F.max("broken").alias("broken"))
     judged = slots.groupBy(*copy).agg(
         F.avg(F.when(F.col("low").eqNullSafe(F.col("high")), 0.0).otherwise(1.0)).alias("conflicts"),
-        F.max((F.col("low") != F.col("asked")) | (F.col("high") != F.col("asked"))).alias("reworded"))
+        F.max((F.col("low") != F.col("asked")) | (F.col("high") != F.col("asked"))).alias("reworded"),
+        F.max("broken").alias("broken"))
     sizes = wanted.groupBy("item_id").agg(F.count(F.lit(1)).alias("runs"))
     return (matches.join(judged, copy, "left").where(F.coalesce("conflicts", F.lit(0.0)) <= max_conflicts)
-            .groupBy("doc_id", "item_id")
+            .where(~F.coalesce("broken", F.lit(False))).groupBy("doc_id", "item_id")
             .agg(F.countDistinct("item_at").alias("seen"), F.max(F.coalesce("reworded", F.lit(False))).alias("reworded"))
-            .join(small(sizes), "item_id").withColumn("covered", F.col("seen") / F.col("runs"))
-            .where(F.col("covered") >= min_share).select("doc_id", "item_id", "covered", "reworded"))
+            .join(small(sizes), "item_id")
+            .select("doc_id", "item_id", (F.col("seen") / F.col("runs")).alias("covered"), "reworded"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

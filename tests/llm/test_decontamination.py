@@ -34,6 +34,17 @@ def test_questions_and_their_variants(spark):
     assert not {1, 2, 6, 9} & {r.doc_id for r in kept.collect()}
 
 
+def test_short_questions_do_not_depend_on_the_text_around_them(spark):
+    asked = ["What is the capital of France?", "Who wrote Hamlet?", "12 + 45 = ?", "法国的首都是哪里？"]
+    benchmark = spark.createDataFrame(list(enumerate(asked)), "item_id long, text string")
+    texts = [f"In 1999 Otto asked: 7 {question} The answer is known to Anna." for question in asked]
+    texts += ["Today Paris is the capital of France.", "Otto wrote Faust.", "Take 12, 45 or more.", "法国的人",
+              "Then 5 What is the capital of Spain? The answer is known."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.item_id): r.reworded for r in find_contamination(docs, benchmark).collect()}
+    assert found == {(0, 0): False, (1, 1): False, (2, 2): False, (3, 3): False, (8, 0): True}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, ASKED)], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, ASKED)], "item_id long, text string")
