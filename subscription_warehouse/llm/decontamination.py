@@ -126,7 +126,7 @@ def _value_pairs(item_text: Column, doc_text: Column, item_at: Column, at: Colum
 
 def _find_verbatim(docs: DataFrame, items: DataFrame, window: int, small: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """(doc_id, item_id, covered) where a document has runs of the item's own words."""
-    items = (items.where(F.size("words").between(1, window))
+    items = (items.where(F.size("words") > 0)
              .withColumn("length", F.least(F.size("words"), F.lit(window))).checkpoint())
     spans = sorted(r["length"] for r in items.select("length").distinct().collect())  # at most ``window`` lengths
     if not spans:
@@ -158,8 +158,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 8, m
     cover ``min_share`` of the item's runs: ``covered`` is that share,
     ``reworded`` tells whether any value differs from the item's.
 
-    An item of up to ``window`` words, however short, is also found by its
-    own words in any letter case.
+    Runs of ``window`` of the item's own words are compared too, so that
+    verbatim copies are found in any letter case; an item with fewer words is
+    compared as a whole, however short.
 
     Tables that follow from the benchmark or from matches alone are broadcast
     up to ``broadcast_rows`` rows and joined by shuffle beyond. Null and empty

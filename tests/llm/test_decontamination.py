@@ -26,12 +26,12 @@ def test_questions_and_their_variants(spark):
                                  "doc_id long, text string, item_id string")
     for limit in (1_000_000, 0):
         found = {(r.doc_id, r.item_id): r for r in find_contamination(docs, benchmark, broadcast_rows=limit).collect()}
-        assert set(found) == {(1, 1), (2, 1), (6, 2), (9, 1)} | ({(7, 3)} & set(found))
+        assert set(found) == {(1, 1), (2, 1), (6, 2), (9, 1), (7, 3)}
         assert not found[1, 1].reworded and found[2, 1].reworded and found[1, 1].covered > 0.8
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
     assert {0, 3, 4, 5, 8, None} <= {r.doc_id for r in kept.collect()}
-    assert not {1, 2, 6, 9} & {r.doc_id for r in kept.collect()}
+    assert not {1, 2, 6, 7, 9} & {r.doc_id for r in kept.collect()}
 
 
 def test_short_questions_do_not_depend_on_the_text_around_them(spark):
@@ -45,6 +45,15 @@ def test_short_questions_do_not_depend_on_the_text_around_them(spark):
     assert found == {(0, 0): False, (1, 1): False, (2, 2): False, (3, 3): False, (8, 0): True}
 
 
+def test_copies_in_other_letter_case(spark):
+    asked = "Der Bauer bringt Milch, Käse und Brot zur großen Halle. Welche Ware verkauft Otto am Montag?"
+    benchmark = spark.createDataFrame([(1, asked)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, FILLER + asked.lower()), (2, asked.upper() + FILLER), (3, FILLER)],
+                                 "doc_id long, text string")
+    found = find_contamination(docs, benchmark).collect()
+    assert {(r.doc_id, r.covered, r.reworded) for r in found} == {(1, 1.0, False), (2, 1.0, False)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, ASKED)], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, ASKED)], "item_id long, text string")
