@@ -155,12 +155,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 8, m
     it. A copy of an item compared as a whole must also have all its values and
     keep its question words, or "Paris is the capital of France" would be a
     copy of "What is the capital of France?". A pair is returned if such copies
-    cover ``min_share`` of the item's runs: ``covered`` is that share,
-    ``reworded`` tells whether any value differs from the item's.
+    cover ``min_share`` of the item's runs.
 
     Runs of ``window`` of the item's own words are compared too, so that
     verbatim copies are found in any letter case; an item with fewer words is
-    compared as a whole, however short.
+    compared as a whole, however short. One such run is enough, whatever share
+    of the item it is, as it may be the question at the end of a long passage.
+
+    ``covered`` is the share of the item's runs that was found, ``reworded``
+    tells whether any value differs from the item's.
 
     Tables that follow from the benchmark or from matches alone are broadcast
     up to ``broadcast_rows`` rows and joined by shuffle beyond. Null and empty
@@ -177,7 +180,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 8, m
              .checkpoint())
     verbatim = _find_verbatim(docs, items, window, small).withColumn("reworded", F.lit(False))
     reworded = _find_templates(docs, items.drop("words"), window, max_conflicts, small)
-    return (reworded.unionByName(verbatim).where(F.col("covered") >= min_share)
+    return (reworded.where(F.col("covered") >= min_share).unionByName(verbatim)
             .groupBy("doc_id", "item_id").agg(F.max("covered").alias("covered"), F.max("reworded").alias("reworded")))
 
 

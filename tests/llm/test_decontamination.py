@@ -54,6 +54,14 @@ def test_copies_in_other_letter_case(spark):
     assert {(r.doc_id, r.covered, r.reworded) for r in found} == {(1, 1.0, False), (2, 1.0, False)}
 
 
+def test_question_of_a_long_item(spark):
+    passage = " ".join(f"passage{i}" for i in range(300))
+    question = "why did the old keeper leave the lamp burning"
+    benchmark = spark.createDataFrame([(1, f"{passage} {question}")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, FILLER + question), (2, FILLER + question[:30])], "doc_id long, text string")
+    assert [r.doc_id for r in find_contamination(docs, benchmark).collect()] == [1]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, ASKED)], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, ASKED)], "item_id long, text string")
