@@ -8,6 +8,7 @@ return documents with their columns unchanged.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from subscription_warehouse.llm import decontamination, jobs, mixing, simhash, toxicity
 from subscription_warehouse.session import work_location
@@ -35,8 +36,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, location: str) -> DataFram
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Write the documents as packed token ids and sum up what the files hold."""
-    return jobs.token_digests(spark, docs)
+    """Write the documents as packed token ids, in the order of their files and rows, and sum up what the files hold."""
+    file = F.col("_metadata.file_name")
+    # Part numbers have five digits or more, so longer names come later.
+    return jobs.token_digests(spark, docs, [F.length(file), file, F.col("_metadata.row_index")])
 
 
 STAGES = [

@@ -8,6 +8,7 @@ toxic). Every job reads its whole tables.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,13 +72,15 @@ def token_id_files(spark: SparkSession, location: str) -> DataFrame:
     return token_digests(spark, _table(spark, location, "documents"))
 
 
-def token_digests(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def token_digests(spark: SparkSession, docs: DataFrame, order_by: Sequence[Column] = ()) -> DataFrame:
     """Position, length and checksum of each document in freshly written token files.
 
-    The tokenizer comes from the folder that TOKENIZER_DIR names.
+    Documents are written in the order of ``order_by``, by default that of
+    their ids. The tokenizer comes from the folder that TOKENIZER_DIR names.
     """
     written = work_location(spark, "token-ids")
-    token_ids.write_token_ids(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), written)
+    token_ids.write_token_ids(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), written,
+                              order_by=order_by)
     return token_ids.read_token_ids(spark, written).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

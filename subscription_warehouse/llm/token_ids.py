@@ -9,12 +9,12 @@ and prune on any storage.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Texts encoded together: bounds the word lists held in memory.
@@ -104,12 +104,15 @@ class CachedEncoder:
 
 
 def write_token_ids(docs: DataFrame, tokenizer_file: str, location: str, end_id: int = 2,
-                    block_tokens: int = 65536) -> None:
-    """Encode ``docs`` (doc_id, text) and write their ids to ``location`` in ascending doc_id order.
+                    block_tokens: int = 65536, order_by: Sequence[Column] = ()) -> None:
+    """Encode ``docs`` (doc_id, text) and write their ids to ``location`` in the order of ``order_by``.
+
+    Without ``order_by`` documents are written in ascending doc_id order.
 
     The tokenizer file is read here and sent along, so workers need no copy.
-    Each text is followed by ``end_id``. Null texts are empty; rows with a null
-    doc_id come first, rows that share one are ordered by text. A block is
+    Each text is followed by ``end_id``. Null texts are empty. In
+    doc_id order, rows with a null doc_id come first, rows that share one are
+    ordered by text. A block is
     closed once it holds ``block_tokens`` ids; documents are never split.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
@@ -143,8 +146,9 @@ def write_token_ids(docs: DataFrame, tokenizer_file: str, location: str, end_id:
         if ids:
             yield closed()
 
-    (docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id", F.xxhash64("text"))
-     .sortWithinPartitions("doc_id", F.xxhash64("text")).mapInArrow(encode, _BLOCK_SCHEMA)
+    places = {f"__place{i}": key for i, key in enumerate(order_by or (F.col("doc_id").cast("long"), F.xxhash64("text")))}
+    (docs.select(F.col("doc_id").cast("long"), "text", *[key.alias(name) for name, key in places.items()])
+     .repartitionByRange(*places).sortWithinPartitions(*places).select("doc_id", "text").mapInArrow(encode, _BLOCK_SCHEMA)
      .write.mode("errorifexists").parquet(location))
 
 

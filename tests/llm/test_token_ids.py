@@ -7,8 +7,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from subscription_warehouse.llm.token_ids import (
     CachedEncoder,
     id_bits,
@@ -77,6 +79,15 @@ def test_files_hold_all_documents_in_order(spark, tokenizer_file):
     assert found == sorted((-1 if i is None else i, e) for (i, _), e in zip(rows, expected))
 
 
+def test_pipeline_keeps_the_training_order(spark, tokenizer_file):
+    order = [(i * 37 % 101) // 2 for i in range(100)]
+    location = work_location(spark, "token-order-test")
+    (spark.createDataFrame(list(enumerate(order)), "place int, doc_id long").withColumn("text", F.lit("some words"))
+     .repartitionByRange(4, "place").sortWithinPartitions("place").drop("place").write.parquet(location))
+    got = corpus_pipeline.write_tokens(spark, spark.read.parquet(location), "").orderBy("start").collect()
+    assert [r.doc_id for r in got] == order
+
+
 def test_no_rows(spark, tokenizer_file):
     location = work_location(spark, "token-ids-test")
     write_token_ids(spark.createDataFrame([], "doc_id long, text string"), tokenizer_file, location)
