@@ -30,7 +30,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     is checkpointed to the session's shared folder.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    named = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a is not null and b is not null")
+    # Edges may be costly to find and are used three times.
+    named = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a is not null and b is not null")
+             .checkpoint())
     nodes = named.select("a").union(named.select("b")).distinct()
     graph = (named.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
              .distinct().checkpoint())
