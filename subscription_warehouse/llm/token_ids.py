@@ -9,16 +9,18 @@ and prune on any storage.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Texts encoded together: bounds the word lists held in memory.
-_GROUP = 128
+_GROUP = 512
 _BLOCK_SCHEMA = ("part int, block int, start long, bits int, n_tokens long, doc_ids array<long>, "
                  "lengths array<long>, packed binary")
 
@@ -46,27 +48,31 @@ def unpack_ids(packed: bytes, bits: int, count: int, first: int = 0) -> np.ndarr
 
 
 class CachedEncoder:
-    """Encodes texts word by word, asking a byte-level tokenizer only for words not seen before.
+    """Encodes texts word by word, asking a byte-level tokenizer only for words not seen lately.
 
     Such a tokenizer never joins a space or line break to what stands before
     it, so a text's ids are those of its words, each with the one space or line
-    break before it. Texts with other runs of white space are encoded whole.
+    break before it. Texts with other runs of white space or with the text of a
+    special token are encoded whole.
     """
 
-    def __init__(self, definition: str, end_id: int, cached_words: int = 600_000):
+    def __init__(self, definition: str, end_id: int, cached_words: int = 800_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.end = np.array([end_id], "<u4").tobytes()
-        self.cached_words = cached_words
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.end_id = end_id
+        # Once half of the words are new, those not used since then are forgotten.
+        self.generation = cached_words // 2
         self.words: dict[str, bytes | None] = {}
+        self.older: dict[str, bytes | None] = {}
         begins = [i for token, i in self.tokenizer.get_vocab().items() if token[:1] in ("Ġ", "Ċ")]
         self.begins = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)
         self.begins[begins] = True
 
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def _ids(self, text: str) -> np.ndarray:
+        # The fast call leaves out the tokens' positions in the text.
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, words: list[str]) -> None:
         plain = []
@@ -76,31 +82,66 @@ class CachedEncoder:
                 self.words[word] = None
             else:
                 plain.append(word)
-        text = "".join(word if word[0] == "\n" else " " + word for word in plain)
-        ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        ids = self._ids("".join(word if word[0] == "\n" else " " + word for word in plain))
         starts = np.flatnonzero(self.begins[ids]) if len(ids) else ids
         if len(starts) == len(plain):
             data, cuts = ids.tobytes(), [*(starts * 4).tolist(), len(ids) * 4]
             self.words.update((w, data[a:b]) for w, a, b in zip(plain, cuts, cuts[1:]))
         else:
-            self.words.update((w, self._whole(w if w[0] == "\n" else " " + w)) for w in plain)
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text with the end id; a null text counts as empty."""
-        if len(self.words) > self.cached_words:
-            self.words.clear()
+            self.words.update((w, self._ids(w if w[0] == "\n" else " " + w).tobytes()) for w in plain)
+
+    def _lookup(self, words: list[str]) -> list[bytes | None]:
+        """Ids of some distinct words; None where a text with the word must be encoded whole."""
+        if len(self.words) > self.generation:
+            self.words, self.older = {}, self.words
+        unseen = [word for word in words if word not in self.words]
+        known = {word: self.older[word] for word in unseen if word in self.older}
+        self.words.update(known)
+        if len(known) < len(unseen):
+            self._learn([word for word in unseen if word not in known])
+        return [self.words[word] for word in words]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after another, each followed by the end id, and the number of ids of each.
+
+        A null text counts as empty.
+        """
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
         # With a line break in front, the first word is like one at the start of a line.
-        split = [("\n" + (text or "")).replace("\n", " \n").split(" ")[1:] for text in texts]
-        unseen = set().union(*split).difference(self.words)
-        if unseen:
-            self._learn(sorted(unseen))
-        out = []
-        for text, words in zip(texts, split):
-            try:
-                out.append(b"".join(map(self.words.__getitem__, words))[4:] + self.end)
-            except TypeError:  # a word without ids of its own
-                out.append((self._whole(text) if text else b"") + self.end)
-        return out
+        empty, line_break = pa.scalar("", pa.large_string()), pa.scalar("\n", pa.large_string())
+        split = pc.split_pattern(
+            pc.binary_join_element_wise(empty, pc.replace_substring(texts, "\n", " \n"), line_break), " ")
+        coded = split.flatten().dictionary_encode()
+        codes, known = coded.indices.to_numpy(), self._lookup(coded.dictionary.to_pylist())
+        ids = [i or b"    " for i in known]  # replaced below
+        sizes = np.array([len(i) // 4 for i in ids], np.int64)
+        begins = np.cumsum(sizes) - sizes
+        pool = np.frombuffer(b"".join(ids), "<u4")
+        of_word = sizes[codes]
+        ends = np.cumsum(of_word)
+        tokens = pool[np.repeat(begins[codes] - ends + of_word, of_word) + np.arange(ends[-1] if len(ends) else 0)]
+        firsts = split.offsets.to_numpy()
+        bounds = np.r_[0, ends][firsts]
+        # The line break in front of each text gives way to the end id of the text before.
+        tokens[bounds[:-1]] = self.end_id
+        tokens, lengths = np.r_[tokens[1:], np.full(int(len(texts) > 0), self.end_id, "<u4")], np.diff(bounds)
+        apart = np.diff(np.r_[0, np.cumsum(np.array([i is None for i in known], bool)[codes])][firsts]) > 0
+        for token in self.special:
+            apart |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        if apart.any():
+            pieces, done = [], 0
+            for at in np.flatnonzero(apart).tolist():
+                whole = self._ids(texts[at].as_py())
+                pieces += [tokens[done:bounds[at]], whole, [self.end_id]]
+                done, lengths[at] = bounds[at + 1], len(whole) + 1
+            tokens = np.concatenate([*pieces, tokens[done:]]).astype("<u4")
+        return tokens, lengths
+
+
+@functools.lru_cache(maxsize=1)
+def worker_encoder(definition: str, end_id: int) -> CachedEncoder:
+    """An encoder that a worker process keeps from task to task, with the words it has seen."""
+    return CachedEncoder(definition, end_id)
 
 
 def write_token_ids(docs: DataFrame, tokenizer_file: str, location: str, end_id: int = 2,
@@ -112,39 +153,30 @@ def write_token_ids(docs: DataFrame, tokenizer_file: str, location: str, end_id:
     The tokenizer file is read here and sent along, so workers need no copy.
     Each text is followed by ``end_id``. Null texts are empty. In
     doc_id order, rows with a null doc_id come first, rows that share one are
-    ordered by text. A block is
-    closed once it holds ``block_tokens`` ids; documents are never split.
+    ordered by text. A block has about ``block_tokens`` ids; documents are never split.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = CachedEncoder(definition, end_id), TaskContext.get().partitionId()
+        encoder, part = worker_encoder(definition, end_id), TaskContext.get().partitionId()
         bits = id_bits(len(encoder.begins))
-        ids: list[int | None] = []
-        encoded: list[bytes] = []
-        block = start = held = 0
-
-        def closed() -> pa.RecordBatch:
-            tokens = np.frombuffer(b"".join(encoded), "<u4")
-            row = {"part": part, "block": block, "start": start, "bits": bits, "n_tokens": len(tokens), "doc_ids": ids,
-                   "lengths": [len(e) // 4 for e in encoded], "packed": pack_ids(tokens, bits)}
-            types = [pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64()),
-                     pa.list_(pa.int64()), pa.binary()]
-            return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row.values(), types)], list(row))
-
+        block = start = 0
         for batch in batches:
             for at in range(0, batch.num_rows, _GROUP):
                 group = batch.slice(at, _GROUP)
-                for doc_id, tokens in zip(group.column(0).to_pylist(), encoder.encode(group.column(1).to_pylist())):
-                    ids.append(doc_id)
-                    encoded.append(tokens)
-                    held += len(tokens) // 4
-                    if held >= block_tokens:
-                        yield closed()
-                        block, start, held, ids, encoded = block + 1, start + held, 0, [], []
-        if ids:
-            yield closed()
+                tokens, lengths = encoder.encode(group.column(1))
+                ends = np.cumsum(lengths)
+                cuts = [0, *(np.flatnonzero(np.diff((ends - lengths) // block_tokens)) + 1).tolist(), len(lengths)]
+                for first, last in zip(cuts, cuts[1:]):
+                    own = tokens[ends[first] - lengths[first]:ends[last - 1]]
+                    row = {"part": part, "block": block, "start": start, "bits": bits, "n_tokens": len(own),
+                           "doc_ids": group.column(0)[first:last].to_pylist(), "lengths": lengths[first:last].tolist(),
+                           "packed": pack_ids(own, bits)}
+                    types = [pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64()),
+                             pa.list_(pa.int64()), pa.binary()]
+                    yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row.values(), types)], list(row))
+                    block, start = block + 1, start + len(own)
 
     places = {f"__place{i}": key for i, key in enumerate(order_by or (F.col("doc_id").cast("long"), F.xxhash64("text")))}
     (docs.select(F.col("doc_id").cast("long"), "text", *[key.alias(name) for name, key in places.items()])

@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -41,7 +42,6 @@ def _texts():
 
 def _whole(tokenizer_file, texts):
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
     return [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for t in texts]
 
 
@@ -49,8 +49,12 @@ def test_cached_words_give_the_ids_of_whole_texts(tokenizer_file):
     texts = _texts()
     with open(tokenizer_file, encoding="utf-8") as file:
         encoder = CachedEncoder(file.read(), 2, cached_words=50)
-    got = [np.frombuffer(e, "<u4").tolist() for i in range(0, len(texts), 9) for e in encoder.encode(texts[i:i + 9])]
+    got = []
+    for i in range(0, len(texts), 9):
+        ids, lengths = encoder.encode(pa.array(texts[i:i + 9], pa.string()))
+        got += [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])]
     assert got == _whole(tokenizer_file, texts)
+    assert [a.tolist() for a in encoder.encode(pa.array([], pa.string()))] == [[], []]
 
 
 def test_packing_and_random_access():
