@@ -2,7 +2,8 @@
 
 ``location`` holds documents.parquet (doc_id, text, lang, source), pages.parquet
 (page_id, url), benchmark.parquet (item_id, text) and labels.parquet (doc_id,
-toxic). Every job reads its whole tables.
+toxic). Every job reads its whole tables. Jobs on conversations take a
+DataFrame with conv_id, turn, role and text instead.
 """
 
 from __future__ import annotations
@@ -13,7 +14,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscription_warehouse.llm import decontamination, mixing, repetition, secrets, sharding, simhash, suffix_dedup, token_ids, toxicity, url_filter
+from subscription_warehouse.llm import (
+    chat,
+    decontamination,
+    divergence,
+    mixing,
+    prefix_tree,
+    repetition,
+    secrets,
+    sharding,
+    simhash,
+    suffix_dedup,
+    token_ids,
+    toxicity,
+    url_filter,
+)
+from subscription_warehouse.llm.turns import group_digests
 from subscription_warehouse.session import work_location
 
 URL_RULES = (
@@ -30,6 +46,10 @@ def _table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{location}/{name}.parquet")
 
 
+def _tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
     """Every document with its fingerprint and the group of near-duplicates it belongs to."""
     groups = simhash.near_duplicate_groups(_table(spark, location, "documents"))
@@ -79,8 +99,7 @@ def token_digests(spark: SparkSession, docs: DataFrame, order_by: Sequence[Colum
     their ids. The tokenizer comes from the folder that TOKENIZER_DIR names.
     """
     written = work_location(spark, "token-ids")
-    token_ids.write_token_ids(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), written,
-                              order_by=order_by)
+    token_ids.write_token_ids(docs, _tokenizer_file(), written, order_by=order_by)
     return token_ids.read_token_ids(spark, written).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -125,3 +144,32 @@ def repeated_strings_removed(spark: SparkSession, location: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span["end"] - span["begin"])
     return cut.select("doc_id", "n_bytes", removed.cast("long").alias("n_removed"),
                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, location: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that set each apart."""
+    return divergence.source_divergence(_table(spark, location, "documents"))
+
+
+def formatted_conversations(spark: SparkSession, turns: DataFrame) -> DataFrame:
+    """Write ``turns`` as chat training texts, read them back and sum up each conversation.
+
+    Returns the turns added and the texts to learn, as counts and checksums of what the written windows hold.
+    """
+    written = work_location(spark, "chat")
+    chat.format_conversations(turns, token_ids.token_counter(_tokenizer_file())).write.parquet(written)
+    new = F.slice(chat.read_turns(F.col("text")), F.col("n_repeated") + 1, F.col("n_new"))
+    windows = spark.read.parquet(written).select(
+        "conv_id", "window", "n_new", F.char_length("text").alias("formatted"),
+        F.array_join(F.transform(new, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "").alias("turns"),
+        F.array_join(chat.learnt_texts(F.col("text"), F.col("loss")), "").alias("loss"))
+    sizes = windows.groupBy("conv_id").agg(
+        F.sum("n_new").alias("n_turns"), F.sum(F.char_length("loss")).alias("loss_chars"),
+        F.sum("formatted").alias("formatted_chars"))
+    return sizes.join(group_digests(windows, "conv_id", ["window"], ["turns", "loss"]), "conv_id").select(
+        "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
+
+
+def conversation_tree(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every beginning that conversations share, with what reading it once saves."""
+    return prefix_tree.prefix_tree(turns, conversations)

@@ -10,9 +10,10 @@ and prune on any storage.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
@@ -114,12 +115,15 @@ class CachedEncoder:
         coded = split.flatten().dictionary_encode()
         codes, known = coded.indices.to_numpy(), self._lookup(coded.dictionary.to_pylist())
         ids = [i or b"    " for i in known]  # replaced below
-        sizes = np.array([len(i) // 4 for i in ids], np.int64)
-        begins = np.cumsum(sizes) - sizes
+        # A group's ids are few enough to count in 32 bits, which halves the memory moved.
+        sizes = np.fromiter(map(len, ids), np.int32, len(ids)) // 4
+        begins = np.cumsum(sizes, dtype=np.int32) - sizes
         pool = np.frombuffer(b"".join(ids), "<u4")
         of_word = sizes[codes]
-        ends = np.cumsum(of_word)
-        tokens = pool[np.repeat(begins[codes] - ends + of_word, of_word) + np.arange(ends[-1] if len(ends) else 0)]
+        ends = np.cumsum(of_word, dtype=np.int32)
+        places = np.arange(ends[-1] if len(ends) else 0, dtype=np.int32)
+        places += np.repeat(begins[codes] - ends + of_word, of_word)
+        tokens = pool.take(places)
         firsts = split.offsets.to_numpy()
         bounds = np.r_[0, ends][firsts]
         # The line break in front of each text gives way to the end id of the text before.
@@ -144,6 +148,19 @@ def worker_encoder(definition: str, end_id: int) -> CachedEncoder:
     return CachedEncoder(definition, end_id)
 
 
+def token_counter(tokenizer_file: str) -> Callable[[Column], Column]:
+    """A function that turns a text column into its numbers of tokens."""
+    with open(tokenizer_file, encoding="utf-8") as file:
+        definition = file.read()
+
+    @F.pandas_udf("long")
+    def count(texts: pd.Series) -> pd.Series:
+        _, lengths = worker_encoder(definition, 0).encode(pa.array(texts, pa.string()))
+        return pd.Series(lengths - 1)
+
+    return count
+
+
 def write_token_ids(docs: DataFrame, tokenizer_file: str, location: str, end_id: int = 2,
                     block_tokens: int = 65536, order_by: Sequence[Column] = ()) -> None:
     """Encode ``docs`` (doc_id, text) and write their ids to ``location`` in the order of ``order_by``.
