@@ -21,7 +21,7 @@ from subscription_warehouse.operators import (
     with_global_rank,
 )
 from subscription_warehouse.operators import distinct_user_ids as distinct_users
-from subscription_warehouse.plans import Warehouse, loads, marts, models, quality, reports, synth, warehouse
+from subscription_warehouse.plans import Warehouse, charge_history, loads, marts, models, quality, reports, synth, warehouse
 from subscription_warehouse.session import work_location
 from subscription_warehouse.sources import read_raw
 from subscription_warehouse.sources.tables import replace_table
@@ -476,3 +476,27 @@ def plan_transitions(spark: SparkSession, raw_location: str) -> DataFrame:
 def charges_by_sync_day(spark: SparkSession, raw_location: str) -> DataFrame:
     """Daily charge volume, users and exact money totals by copy day."""
     return reports.charges_by_sync_day(_raw(spark, raw_location, "subscription_details")["subscription_details"])
+
+
+# Billing log ---------------------------------------------------------------------------------------
+
+def transactions_at_charge_time(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Every charge once, with the subscription and address its user had when charged."""
+    raw = _raw(spark, raw_location, "charge_log", "subscriptions", "app_user")
+    return charge_history.transactions_at_charge_time(raw["charge_log"], raw["subscriptions"], raw["app_user"])
+
+
+def monthly_recurring_revenue(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Recurring revenue and subscribers per plan and month."""
+    return charge_history.monthly_recurring_revenue(
+        transactions_at_charge_time(spark, raw_location), read_raw(spark, raw_location, "charge_log"))
+
+
+def charge_anomalies(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Charges far outside the user's own earlier charges."""
+    return charge_history.charge_anomalies(read_raw(spark, raw_location, "charge_log"))
+
+
+def retention_by_cohort(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Share of each month's new paying users charged again in every later month."""
+    return charge_history.retention_by_cohort(read_raw(spark, raw_location, "charge_log"))

@@ -600,3 +600,76 @@ UNION ALL SELECT 'dim_date', COUNT(*) FROM (SELECT DISTINCT dt_timestamp FROM st
 UNION ALL SELECT 'fact_transactions', COUNT(*) FROM fact_transactions
 UNION ALL SELECT 'net_revenue_by_plan', COUNT(*) FROM (SELECT plan FROM transactions_with_plan GROUP BY plan)
 UNION ALL SELECT 'avg_discount_by_plan', COUNT(*) FROM (SELECT plan FROM transactions_with_plan GROUP BY plan)"""
+
+
+# Each charge is joined to all versions loaded before it, then the newest is picked.
+AT_CHARGE_TIME_CTE = """
+charges AS (SELECT *, row_number() OVER () AS charge FROM (SELECT DISTINCT * FROM charge_log)),
+subscribed AS (
+    SELECT charge, s.id AS subscription_id, plan, status, subscription_term
+    FROM charges JOIN subscriptions s ON s.user_id = charges.user_id
+         AND epoch(try_strptime(s.dt_current_timestamp, '%Y-%m-%d %H:%M:%S')) <= epoch(charged_at)
+    QUALIFY row_number() OVER (PARTITION BY charge ORDER BY s.dt_current_timestamp DESC, s.id DESC NULLS LAST,
+        plan DESC NULLS LAST, status DESC NULLS LAST, subscription_term DESC NULLS LAST) = 1
+),
+lived AS (
+    SELECT charge, city, country
+    FROM charges JOIN app_user u ON u.user_id = charges.user_id AND u.dt_current_timestamp <= epoch(charged_at)
+    QUALIFY row_number() OVER (PARTITION BY charge ORDER BY u.dt_current_timestamp DESC, u.id DESC NULLS LAST,
+        city DESC NULLS LAST, country DESC NULLS LAST) = 1
+),
+transactions AS (
+    SELECT id AS transaction_id, user_id, charged_at, revenue - discount_amount AS net_revenue, subscription_id,
+           plan, status, subscription_term, city, country
+    FROM charges LEFT JOIN subscribed USING (charge) LEFT JOIN lived USING (charge)
+)"""
+
+TRANSACTIONS_AT_CHARGE_TIME_SQL = f"WITH {AT_CHARGE_TIME_CTE} SELECT * FROM transactions"
+
+MONTHLY_RECURRING_REVENUE_SQL = f"""
+WITH {AT_CHARGE_TIME_CTE},
+terms (subscription_term, months) AS (VALUES ('Weekly', 1), ('Monthly', 1), ('Yearly', 12), ('Quinquennal', 60)),
+shares AS (
+    SELECT plan, user_id, net_revenue / months AS share,
+           CAST(date_trunc('month', charged_at) + to_months(CAST(unnest(range(months)) AS INTEGER)) AS DATE) AS month
+    FROM transactions JOIN terms USING (subscription_term) WHERE net_revenue IS NOT NULL
+)
+SELECT plan, month, sum(share) AS recurring_revenue, count(DISTINCT user_id) AS subscribers
+FROM shares WHERE month <= (SELECT max(charged_at) FROM charge_log) GROUP BY plan, month"""
+
+CHARGE_ANOMALIES_SQL = """
+WITH charges AS (SELECT DISTINCT * FROM charge_log WHERE user_id IS NOT NULL AND charged_at IS NOT NULL),
+history AS (
+    SELECT *, count(revenue) OVER earlier AS n, avg(revenue) OVER earlier AS mean, stddev_samp(revenue) OVER earlier AS deviation,
+           count(discount_amount) OVER earlier AS discount_n, avg(discount_amount) OVER earlier AS discount_mean,
+           stddev_samp(discount_amount) OVER earlier AS discount_deviation
+    FROM charges WINDOW earlier AS (PARTITION BY user_id ORDER BY epoch_us(charged_at)
+                                    RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+scored AS (
+    SELECT id AS transaction_id, user_id, charged_at, revenue, discount_amount,
+           CASE WHEN n >= 5 THEN (revenue - mean) / greatest(deviation, 1) END AS revenue_z,
+           CASE WHEN discount_n >= 5 THEN (discount_amount - discount_mean) / greatest(discount_deviation, 1) END AS discount_z
+    FROM history
+)
+SELECT * FROM scored WHERE abs(revenue_z) > 4 OR abs(discount_z) > 4"""
+
+RETENTION_BY_COHORT_SQL = """
+WITH active AS (
+    SELECT DISTINCT user_id, CAST(date_trunc('month', charged_at) AS DATE) AS month
+    FROM charge_log WHERE user_id IS NOT NULL AND charged_at IS NOT NULL
+),
+cohorts AS (SELECT user_id, min(month) AS cohort_month FROM active GROUP BY user_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_users FROM cohorts GROUP BY cohort_month),
+grid AS (
+    SELECT *, CAST(unnest(range(CAST(datediff('month', cohort_month, (SELECT max(month) FROM active)) AS BIGINT) + 1)) AS INTEGER)
+              AS months_since
+    FROM sizes
+),
+returned AS (
+    SELECT cohort_month, datediff('month', cohort_month, month) AS months_since, count(*) AS active_users
+    FROM cohorts JOIN active USING (user_id) GROUP BY ALL
+)
+SELECT cohort_month, months_since, cohort_users, coalesce(active_users, 0) AS active_users,
+       coalesce(active_users, 0) / cohort_users AS retention
+FROM grid LEFT JOIN returned USING (cohort_month, months_since)"""

@@ -1,4 +1,4 @@
-"""Declared schemas of the six raw tables and the accepted-value lists.
+"""Declared schemas of the raw tables and the accepted-value lists.
 
 Raw tables are read with these schemas, never inferred, so a file that does not
 fit fails the read instead of silently changing a column's type. Every column
@@ -51,6 +51,11 @@ APP_USER = _schema(
     ("dt_current_timestamp", L), ("synced_at", TS),
 )
 
+# The charges again, from the billing system, which keeps their time.
+CHARGE_LOG = _schema(
+    ("id", L), ("user_id", S), ("revenue", D), ("discount_amount", D), ("charged_at", TS), ("synced_at", TS),
+)
+
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "bank": BANK,
     "credit_card": CREDIT_CARD,
@@ -58,9 +63,11 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "subscriptions": SUBSCRIPTIONS,
     "subscription_details": SUBSCRIPTION_DETAILS,
     "app_user": APP_USER,
+    "charge_log": CHARGE_LOG,
 }
 
-RAW_TABLES = tuple(RAW_SCHEMAS)
+# The six operational tables that the warehouse is built from.
+RAW_TABLES = ("bank", "credit_card", "stripe", "subscriptions", "subscription_details", "app_user")
 
 # Tables whose dt_current_timestamp is "yyyy-MM-dd HH:mm:ss" text (UTC).
 TEXT_LOAD_TIME_TABLES = ("bank", "credit_card", "stripe", "subscriptions")

@@ -8,7 +8,7 @@ import tempfile
 import duckdb
 import pytest
 
-from subscription_warehouse.schemas import RAW_TABLES
+from subscription_warehouse.schemas import RAW_SCHEMAS
 from subscription_warehouse.session import build_session
 
 
@@ -42,6 +42,6 @@ def odd() -> str:
 def duck_for(location: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for table in RAW_TABLES:
+    for table in RAW_SCHEMAS:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{location}/{table}.parquet')")
     return con
