@@ -25,9 +25,10 @@ UNITS = ("mm", "cm", "m", "km", "in", "ft", "yd", "mi", "mg", "g", "kg", "t", "o
 
 # Control characters mark where the value of a number, unit or name begins and ends.
 _NUMBER, _UNIT, _NAME, _END = "\x01", "\x02", "\x03", "\x04"
-_QUANTITY = (r"(?<![\p{L}\p{N}])[$€£]?(\p{Nd}+(?:[.,:/]\p{Nd}+)*)(?:[ -]?((?i:" + "|".join(UNITS)
+# Each pattern looks for its first character before it looks back, which most characters do not pass.
+_QUANTITY = (r"(?=[$€£\p{Nd}])(?<![\p{L}\p{N}])[$€£]?(\p{Nd}+(?:[.,:/]\p{Nd}+)*)(?:[ -]?((?i:" + "|".join(UNITS)
              + r"))(?![\p{L}\p{N}]))?")
-_PROPER = r"(?<![\p{L}\x02])\p{Lu}\p{Ll}+(?!\p{L})"
+_PROPER = r"(?=\p{Lu})(?<![\p{L}\x02])\p{Lu}\p{Ll}+(?!\p{L})"
 
 # Capitalised at the start of a question, but not names.
 QUESTION_WORDS = (
@@ -38,8 +39,8 @@ QUESTION_WORDS = (
 
 # Thai to Lao, Burmese, Khmer, Japanese and Chinese characters.
 _SPACELESS = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
-_WORD = (rf"[{_SPACELESS}]|(?:(?![{_SPACELESS}])[\p{{L}}\p{{M}}\p{{N}}])+|[+=×÷]"
-         r"|(?<=\p{N}\s?)[-*/^](?=\s?\p{N})")
+_WORD = (rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_SPACELESS}]]+|[{_SPACELESS}+=×÷]"
+         r"|(?=[-*/^])(?<=\p{N}\s?)[-*/^](?=\s?\p{N})")
 
 
 def marked_text(text: Column) -> Column:
@@ -48,7 +49,7 @@ def marked_text(text: Column) -> Column:
     Marked values are attached to the word that follows them, so that each
     space-separated word is an ordinary word with the values before it.
     """
-    plain = F.translate(F.coalesce(text, F.lit("")), _NUMBER + _UNIT + _NAME + _END, "")
+    plain = F.regexp_replace(F.coalesce(text, F.lit("")), f"[{_NUMBER}-{_END}]+", "")
     quantities = F.regexp_replace(plain, _QUANTITY, f"{_NUMBER}$1{_END}{_UNIT}$2{_END}")
     names = F.regexp_replace(F.replace(quantities, F.lit(_UNIT + _END), F.lit("")), _PROPER, f"{_NAME}$0{_END}")
     words = F.regexp_replace(names, r"[^\p{L}\p{N}\s\x01-\x04]+", "")
@@ -88,7 +89,8 @@ def _windows(marked: Column, spans: list[int]) -> Column:
 
     return _named(template(marked), lambda words: _named(
         F.struct(F.transform(words, lambda w: F.xxhash64(w)).alias("full"),
-                 F.transform(words, lambda w: F.xxhash64(F.ltrim(w, F.lit(_NUMBER + _UNIT + _NAME)))).alias("bare")),
+                 F.transform(words, lambda w: F.xxhash64(F.when(w < _END, F.ltrim(w, F.lit(_NUMBER + _UNIT + _NAME)))
+                                                         .otherwise(w))).alias("bare")),
         lambda hashes: F.concat(*[runs(hashes, s) for s in spans])))
 
 
@@ -103,25 +105,24 @@ def _values(words: Column) -> Column:
     return F.regexp_extract_all(F.array_join(words, " "), F.lit(r"([\x01-\x03][^\x04]*)\x04"), F.lit(1))
 
 
-def _value_pairs(item_text: Column, doc_text: Column, item_at: Column, at: Column, span: Column) -> Column:
+def _value_pairs(item_text: Column, run: Column, item_at: Column, span: Column) -> Column:
     """(asked, found) for the item's values in a run, and for those before its first and after its last word.
 
-    ``found`` is null where the document has no value.
+    ``run`` has the document's words and the one after them. ``found`` is null where the document has no value.
     """
     def zipped(asked: Column, found: Column) -> Column:
         return F.arrays_zip(asked.alias("asked"), found.alias("found"))
 
-    def pairs(words: Column) -> Column:
-        item, doc = words["item"], words["doc"]
+    def pairs(item: Column) -> Column:
         # The values nearest to the first word belong together, so they are counted from there.
         before = zipped(F.reverse(_values(F.slice(item, 1, F.when(item_at == 0, 1).otherwise(0)))),
-                        F.reverse(_values(F.slice(doc, at + 1, 1))))
-        inside = zipped(_values(F.slice(item, item_at + 2, span - 1)), _values(F.slice(doc, at + 2, span - 1)))
+                        F.reverse(_values(F.slice(run, 1, 1))))
+        inside = zipped(_values(F.slice(item, item_at + 2, span - 1)), _values(F.slice(run, F.lit(2), span - 1)))
         last = F.slice(item, item_at + span + 1, 1)
-        after = zipped(_values(F.filter(last, lambda w: w.endswith(_END))), _values(F.slice(doc, at + span + 1, 1)))
+        after = zipped(_values(F.filter(last, lambda w: w.endswith(_END))), _values(F.slice(run, span + 1, F.lit(1))))
         return F.filter(F.concat(before, inside, after), lambda pair: pair["asked"].isNotNull())
 
-    return _named(F.struct(F.split(item_text, " ").alias("item"), F.split(doc_text, " ").alias("doc")), pairs)
+    return _named(F.split(item_text, " "), pairs)
 
 
 def _find_verbatim(docs: DataFrame, items: DataFrame, window: int, small: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -206,14 +207,19 @@ def _find_templates(docs: DataFrame, items: DataFrame, window: int, max_conflict
                .select("doc_id", "item_id", "at", "item_at", "span", (F.col("at") - F.col("item_at")).alias("shift"))
                .checkpoint())
     held = small(matches.select("doc_id").distinct())
-    texts = marked.join(held, "doc_id", "left_semi")
+    # A document's runs are cut out together, so its text is split once, however often it matches.
+    spots = matches.groupBy("doc_id").agg(F.collect_set(F.struct("at", "span")).alias("spots"))
+    runs = (marked.join(held, "doc_id", "left_semi").join(spots, "doc_id")
+            .select("doc_id", F.inline(_named(F.split("doc_text", " "), lambda words: F.transform(
+                "spots", lambda s: F.struct(s["at"].alias("at"), s["span"].alias("span"),
+                                            F.slice(words, s["at"] + 1, s["span"] + 1).alias("run")))))))
     copy = ["doc_id", "item_id", "shift"]
     asked, found = F.col("value.asked"), F.col("value.found")
     fits = F.coalesce(F.substring(asked, 1, 1) == F.substring(found, 1, 1), F.lit(False))
     changed = F.substring(asked, 2, 99).isin(*QUESTION_WORDS) & (asked != found)
-    pairs = (matches.join(texts, "doc_id").join(small(items.select("item_id", "item_text")), "item_id")
+    pairs = (matches.join(runs, ["doc_id", "at", "span"]).join(small(items.select("item_id", "item_text")), "item_id")
              .select(*copy, (F.col("span") < window).alias("whole"), F.explode(_value_pairs(
-                 F.col("item_text"), F.col("doc_text"), F.col("item_at"), F.col("at"), F.col("span"))).alias("value"))
+                 F.col("item_text"), F.col("run"), F.col("item_at"), F.col("span"))).alias("value"))
              .where(fits | F.col("whole"))
              .select(*copy, asked.alias("asked"), found.alias("found"), (F.col("whole") & (~fits | changed)).alias("broken")))
     slots = pairs.groupBy(*copy, "asked").agg(

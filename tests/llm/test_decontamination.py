@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from subscription_warehouse.llm.decontamination import drop_contaminated, find_contamination
 
 FILLER = "some ordinary words about nothing in particular that go on for a while and then stop again "
@@ -68,3 +70,22 @@ def test_empty_tables(spark):
     assert find_contamination(docs.limit(0), benchmark).count() == 0
     assert find_contamination(docs, benchmark.limit(0)).count() == 0
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 1
+
+
+def test_copied_runs_equal_a_brute_force_search(spark):
+    rnd = random.Random(5)
+    words = ["red", "blue", "of", "the", "straße", "über", "moon", "漢", "字"]
+    # Texts made up of few words, so that runs also agree by chance.
+    items = [(i, " ".join(rnd.choices(words, k=rnd.choice([1, 2, 4, 9, 15])))) for i in range(25)]
+    docs = [(d, " ".join(rnd.choices(words, k=rnd.randint(0, 40)))) for d in range(120)]
+    docs += [(200 + i, f"the moon {text} of") for i, text in items] + [(300, " ".join(text for _, text in items * 60))]
+
+    def runs(text, n):
+        said = text.split()
+        return {tuple(said[i:i + n]) for i in range(len(said) - n + 1)}
+
+    expected = {(d, i) for d, text in docs for i, item in items for n in [min(8, len(item.split()))]
+                if runs(item, n) & runs(text, n)}
+    found = find_contamination(spark.createDataFrame(docs, "doc_id long, text string"),
+                               spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected and len(found) == len(expected)
