@@ -41,3 +41,21 @@ def table_diff(actual: DataFrame, expected: DataFrame, side_col: str = "side") -
     a, e = actual.select(*cols), expected.select(*cols)
     return (a.subtract(e).withColumn(side_col, F.lit("actual"))
             .unionByName(e.subtract(a).withColumn(side_col, F.lit("expected"))))
+
+
+def bag_difference(new: DataFrame, old: DataFrame) -> DataFrame:
+    """One row comparing two tables as bags: rows_new, rows_old, only_new, only_old.
+
+    Equal rows are paired off one to one over all columns, NULLs equal to
+    NULLs; ``only_new`` and ``only_old`` count what is left on each side.
+    """
+    sides = (new.withColumns({"_new": F.lit(1), "_old": F.lit(0)})
+             .unionByName(old.withColumns({"_new": F.lit(0), "_old": F.lit(1)})))
+    counts = sides.groupBy(*new.columns).agg(F.sum("_new").alias("_new"), F.sum("_old").alias("_old"))
+    left = F.col("_new") - F.col("_old")
+
+    def total(c):
+        return F.coalesce(F.sum(c), F.lit(0)).cast("long")
+
+    return counts.agg(total("_new").alias("rows_new"), total("_old").alias("rows_old"),
+                      total(F.greatest(left, F.lit(0))).alias("only_new"), total(F.greatest(-left, F.lit(0))).alias("only_old"))

@@ -12,15 +12,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subscription_warehouse.operators import bag_difference
 from subscription_warehouse.plans import marts, quality, staging, star
 from subscription_warehouse.schemas import RAW_TABLES
 from subscription_warehouse.sources import read_raw
 from subscription_warehouse.sources.tables import (
     ensure_database,
+    read_or_empty,
     replace_table,
     replace_tables,
     replace_view,
     save_catalog_table,
+    table_path,
 )
 
 STAGING_TABLES = ("stg_bank", "stg_credit_card", "stg_stripe", "stg_subscription",
@@ -108,6 +111,35 @@ def refresh_warehouse(spark: SparkSession, raw_location: str, location: str, tar
     return reduce(DataFrame.unionByName, counts)
 
 
+LAYERS = {"staging": STAGING_TABLES, "intermediate": (*DIMENSIONS, "fact_transactions"), "finance": MARTS}
+
+
+def deploy_warehouse(spark: SparkSession, raw_location: str, location: str, on_violation: str = "report") -> DataFrame:
+    """Build target 'dev' from all raw rows, report what it changes against 'prod', then make prod equal to it.
+
+    Returns one row per table: table_name, rows_dev, rows_prod (before the
+    change), only_dev and only_prod (rows left after pairing off equal ones).
+    The report is saved under ``prod_audit/deployment`` before prod changes.
+    With ``on_violation='fail'`` a failing check stops the job before that. A
+    prod that does not exist yet counts as empty tables. Tables are replaced
+    one by one; a run that broke off is simply repeated.
+    """
+    refresh_warehouse(spark, raw_location, location, "dev", on_violation)
+    changes = []
+    built = {}
+    for layer, tables in LAYERS.items():
+        for name in tables:
+            built[layer, name] = dev = spark.read.parquet(table_path(layer_location(location, "dev", layer), name))
+            prod = read_or_empty(spark, table_path(layer_location(location, "prod", layer), name), dev.schema)
+            changes.append(bag_difference(dev, prod).select(
+                F.lit(name).alias("table_name"), F.col("rows_new").alias("rows_dev"), F.col("rows_old").alias("rows_prod"),
+                F.col("only_new").alias("only_dev"), F.col("only_old").alias("only_prod")))
+    report = replace_table(reduce(DataFrame.unionByName, changes), layer_location(location, "prod", "audit"), "deployment")
+    for layer, tables in LAYERS.items():
+        replace_tables({name: built[layer, name] for name in tables}, layer_location(location, "prod", layer))
+    return report
+
+
 NET_REVENUE_VIEW_SQL = """
 SELECT s.plan,
        CAST(CAST(SUM(CAST(ROUND(f.net_revenue, 2) AS DECIMAL(18,2))) AS DECIMAL(38,2)) AS DOUBLE)

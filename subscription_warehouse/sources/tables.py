@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 WRITE_MODES = {"append": "append", "replace": "overwrite", "fail": "errorifexists"}
 
@@ -36,6 +38,16 @@ def replace_tables(tables: dict[str, DataFrame], location: str, parallel: int =
         return {name: f.result() for name, f in futures.items()}
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The saved table at ``path``, or no rows if there is none yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def append_table(df: DataFrame, location: str, name: str, mode: str = "append") -> DataFrame:
     """Write a batch to table ``name``: 'append' adds (creating the table if absent),
     'replace' keeps only the batch, 'fail' raises if the table exists. Any write

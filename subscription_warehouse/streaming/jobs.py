@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -20,19 +21,35 @@ def read_landing(spark: SparkSession, landing: str, table: str, max_files: int |
     return reader.parquet(landing)
 
 
-def _check_landed_columns(spark: SparkSession, landing: str, table: str) -> None:
-    """Fail if any landed file has a column that the table does not declare.
+def _check_landed_columns(spark: SparkSession, landing: str, table: str, checked: str) -> None:
+    """Fail if a file has other columns than the table declares, then note its name in ``checked``.
 
-    A scan with the declared schema would skip such a column and read NULL for
-    the one it was meant to be.
+    A scan with the declared schema would read NULL for a missing column and
+    skip an unknown one. Each file's columns are read once, when it is new.
     """
     try:
-        landed = spark.read.option("mergeSchema", "true").parquet(landing).columns
-    except AnalysisException:  # nothing has landed yet
+        files = spark.read.schema(RAW_SCHEMAS[table]).parquet(landing).inputFiles()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return  # nothing has landed yet
+    new = spark.createDataFrame([(f,) for f in files], "file string")
+    try:
+        new = new.join(spark.read.schema("file string").parquet(checked), "file", "left_anti")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    names = sorted(r["file"] for r in new.collect())
+    if not names:
         return
-    unknown = sorted(set(landed) - set(RAW_SCHEMAS[table].names))
-    if unknown:
-        raise ValueError(f"files in {landing} have columns that {table} does not declare: {', '.join(unknown)}")
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        found = pool.map(lambda file: set(spark.read.parquet(file).columns), names)
+    declared = set(RAW_SCHEMAS[table].names)
+    for file, columns in zip(names, found):
+        if columns != declared:
+            raise ValueError(f"{file} does not have the columns of {table}: missing {sorted(declared - columns)}, "
+                             f"not declared {sorted(columns - declared)}")
+    spark.createDataFrame([(f,) for f in names], "file string").write.mode("append").parquet(checked)
 
 
 def _run(writer) -> None:
@@ -52,7 +69,7 @@ def ingest_available(spark: SparkSession, landing: str, table: str, dest: str, c
     query instead of being dropped. ``max_files_per_batch`` bounds each
     micro-batch. Returns the destination table.
     """
-    _check_landed_columns(spark, landing, table)
+    _check_landed_columns(spark, landing, table, f"{checkpoint}_columns")
     stream = read_landing(spark, landing, table, max_files_per_batch)
     _run(stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
          .option("path", dest).outputMode("append"))

@@ -7,6 +7,7 @@ import os
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from subscription_warehouse import streaming
@@ -100,7 +101,6 @@ def test_ingest_any_raw_table_rejects_bad_files(spark):
     assert streaming.ingest_available(spark, landing, "bank", dest, ckpt).count() == 2
     # A file whose id column is text does not fit the declared schema.
     spark.createDataFrame([("x",)], "id string").write.mode("append").parquet(landing)
-    import pytest
     with pytest.raises(Exception):
         streaming.ingest_available(spark, landing, "bank", dest, ckpt)
 
@@ -128,3 +128,15 @@ def test_dedup_with_rocksdb_state_and_small_batches(spark):
             spark.conf.set("spark.sql.streaming.stateStore.providerClass", previous)
         else:
             spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_a_file_without_a_declared_column_fails_the_run(spark, tmp_path):
+    landing, dest, checkpoint = (f"{tmp_path}/{name}" for name in ("landing", "dest", "checkpoint"))
+    row = raw_table(spark, "subscription_details", [{"id": 1, "user_id": "u", "revenue": 5.0}])
+    row.write.parquet(landing)
+    assert streaming.ingest_available(spark, landing, "subscription_details", dest, checkpoint).count() == 1
+    assert streaming.ingest_available(spark, landing, "subscription_details", dest, checkpoint).count() == 1
+    row.drop("revenue").write.mode("append").parquet(landing)
+    for _ in range(2):
+        with pytest.raises(ValueError, match="missing \\['revenue'\\]"):
+            streaming.ingest_available(spark, landing, "subscription_details", dest, checkpoint)
