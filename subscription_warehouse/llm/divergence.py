@@ -109,16 +109,18 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top_terms: int = 10,
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")],
                         F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    # Dealt by term, the counts of sources and of whole languages need no further shuffle.
+    # Dealt by term once, the counts serve whole languages and their sources without another shuffle or sort.
     counts = (texts.mapInArrow(_term_counts, "lang string, source string, term string, n long, n_docs long")
-              .repartition("lang", "term").groupBy("lang", "term", "source")
-              .agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs")))
-    whole = Window.partitionBy("lang", "term")
-    kept = (counts.withColumns({"lang_n": F.sum("n").over(whole), "lang_docs": F.sum("n_docs").over(whole),
-                                "leads": F.row_number().over(whole.orderBy("source")) == 1})
-            .where(F.col("lang_docs") >= min_docs).select("lang", "term", "source", "n", "lang_n", "leads").checkpoint())
-
-    languages = kept.groupBy("lang").agg(F.sum("n").alias("lang_total"), F.count_if("leads").alias("vocabulary"))
+              .repartition("lang", "term"))
+    # Both sides of the join use the same columns, the source included, so that Spark reads the texts only once.
+    in_docs = F.sum(F.when(F.col("source").isNotNull(), F.col("n_docs")))
+    vocabulary = (counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), in_docs.alias("lang_docs"))
+                  .where(F.col("lang_docs") >= min_docs))
+    kept = (counts.join(vocabulary.hint("shuffle_hash"), ["lang", "term"]).groupBy("lang", "term", "source")
+            .agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"), F.max("lang_n").alias("lang_n")).checkpoint())
+
+    languages = (kept.groupBy("lang", "term").agg(F.max("lang_n").alias("lang_n"))
+                 .groupBy("lang").agg(F.sum("lang_n").alias("lang_total"), F.count(F.lit(1)).alias("vocabulary")))
     totals = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     sources = texts.select("lang", "source").distinct()
     sizes = sources.groupBy("lang").agg(F.count(F.lit(1)).alias("n_sources"))
