@@ -500,3 +500,9 @@ def charge_anomalies(spark: SparkSession, raw_location: str) -> DataFrame:
 def retention_by_cohort(spark: SparkSession, raw_location: str) -> DataFrame:
     """Share of each month's new paying users charged again in every later month."""
     return charge_history.retention_by_cohort(read_raw(spark, raw_location, "charge_log"))
+
+
+def charge_ledger(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Every charge of the charges table and the billing log, once, telling which of them has it."""
+    raw = _raw(spark, raw_location, "subscription_details", "charge_log")
+    return charge_history.charge_ledger(raw["subscription_details"], raw["charge_log"])

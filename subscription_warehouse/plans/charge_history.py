@@ -133,3 +133,19 @@ def retention_by_cohort(charge_log: DataFrame) -> DataFrame:
     return cohorts.join(active, ["cohort", "month"], "left").select(
         _first_day(F.col("cohort")).alias("cohort_month"), (F.col("month") - F.col("cohort")).alias("months_since"),
         "cohort_users", n.alias("active_users"), (n / F.col("cohort_users")).alias("retention"))
+
+
+def charge_ledger(details: DataFrame, charge_log: DataFrame) -> DataFrame:
+    """Every charge of two tables that each lack some, once, telling which table has it.
+
+    A charge is a distinct (id, user_id, revenue, discount_amount), as unrelated
+    charges may share an id. Quantity and rating come from its latest copy in
+    ``details``, the time from its latest copy in ``charge_log``; greater values
+    decide between copies of the same moment. Copies are combined before the one shuffle.
+    """
+    key = ["id", "user_id", "revenue", "discount_amount"]
+    both = (details.select(*key, F.struct("synced_at", "quantity", "rating").alias("detail"))
+            .unionByName(charge_log.select(*key, F.struct("synced_at", "charged_at").alias("logged")), allowMissingColumns=True))
+    return both.groupBy(*key).agg(F.max("detail").alias("detail"), F.max("logged").alias("logged")).select(
+        F.col("id").alias("transaction_id"), *key[1:], "detail.quantity", "detail.rating", "logged.charged_at",
+        F.col("detail").isNotNull().alias("in_details"), F.col("logged").isNotNull().alias("in_log"))

@@ -673,3 +673,26 @@ returned AS (
 SELECT cohort_month, months_since, cohort_users, coalesce(active_users, 0) AS active_users,
        coalesce(active_users, 0) / cohort_users AS retention
 FROM grid LEFT JOIN returned USING (cohort_month, months_since)"""
+
+CHARGE_LEDGER_SQL = """
+WITH details AS (
+    SELECT id, user_id, revenue, discount_amount, quantity, rating, true AS found FROM subscription_details
+    QUALIFY row_number() OVER (PARTITION BY id, user_id, revenue, discount_amount
+        ORDER BY synced_at DESC NULLS LAST, quantity DESC NULLS LAST, rating DESC NULLS LAST) = 1
+),
+logged AS (
+    SELECT id, user_id, revenue, discount_amount, charged_at, true AS found FROM charge_log
+    QUALIFY row_number() OVER (PARTITION BY id, user_id, revenue, discount_amount
+        ORDER BY synced_at DESC NULLS LAST, charged_at DESC NULLS LAST) = 1
+),
+keys AS (
+    SELECT id, user_id, revenue, discount_amount FROM details
+    UNION SELECT id, user_id, revenue, discount_amount FROM logged
+)
+SELECT k.id AS transaction_id, k.user_id, k.revenue, k.discount_amount, quantity, rating, charged_at,
+       d.found IS NOT NULL AS in_details, l.found IS NOT NULL AS in_log
+FROM keys k
+LEFT JOIN details d ON d.id = k.id AND d.user_id IS NOT DISTINCT FROM k.user_id
+     AND d.revenue IS NOT DISTINCT FROM k.revenue AND d.discount_amount IS NOT DISTINCT FROM k.discount_amount
+LEFT JOIN logged l ON l.id = k.id AND l.user_id IS NOT DISTINCT FROM k.user_id
+     AND l.revenue IS NOT DISTINCT FROM k.revenue AND l.discount_amount IS NOT DISTINCT FROM k.discount_amount"""
