@@ -8,6 +8,9 @@ checkpoint folder and return what they wrote or a report of it.
 
 from __future__ import annotations
 
+import os
+import secrets
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +24,20 @@ from subscription_warehouse.operators import (
     with_global_rank,
 )
 from subscription_warehouse.operators import distinct_user_ids as distinct_users
-from subscription_warehouse.plans import Warehouse, charge_history, loads, marts, models, quality, reports, synth, warehouse
+from subscription_warehouse.plans import (
+    Warehouse,
+    catch_up,
+    charge_history,
+    loads,
+    mart_history as history,
+    marts,
+    models,
+    quality,
+    raw_copies,
+    reports,
+    synth,
+    warehouse,
+)
 from subscription_warehouse.session import work_location
 from subscription_warehouse.sources import read_raw
 from subscription_warehouse.sources.tables import replace_table
@@ -421,6 +437,20 @@ def incremental_fact_refresh(spark: SparkSession, raw_location: str) -> DataFram
     return loads.incremental_fact_refresh(spark, raw_location, work_location(spark, "fact"))
 
 
+CATCH_UP_DAYS = (date(2025, 5, 31), date(2025, 6, 30), None, None)
+
+
+def catch_up_warehouse(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Bring a new warehouse up to two past days, then twice up to the latest one; row counts after each run."""
+    target = work_location(spark, "current")
+    reports = []
+    for number, through in enumerate(CATCH_UP_DAYS, 1):
+        reached = catch_up.catch_up_warehouse(spark, raw_location, target, through)
+        reports.append(catch_up.row_counts(spark, target, reached).select(
+            F.lit(number).alias("run"), F.lit(reached.through).alias("through"), "table_name", "row_count"))
+    return reduce(DataFrame.unionByName, reports)
+
+
 # Learned models ----------------------------------------------------------------------------------
 
 def churn_propensity(spark: SparkSession, raw_location: str) -> DataFrame:
@@ -506,3 +536,26 @@ def charge_ledger(spark: SparkSession, raw_location: str) -> DataFrame:
     """Every charge of the charges table and the billing log, once, telling which of them has it."""
     raw = _raw(spark, raw_location, "subscription_details", "charge_log")
     return charge_history.charge_ledger(raw["subscription_details"], raw["charge_log"])
+
+
+def mart_history(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Both finance marts as they stood after every daily copy."""
+    return history.mart_history(_raw(spark, raw_location, *_ALL))
+
+
+# Copies of the raw tables --------------------------------------------------------------------------
+
+def pseudonymise_raw_tables(spark: SparkSession, raw_location: str, secret: str | None = None) -> DataFrame:
+    """Copy the seven raw tables without personal data; one row per copied row.
+
+    The secret comes from the argument or the environment variable
+    ``PSEUDONYM_SECRET``. Without either, one is drawn for this run alone, so its
+    copies fit together but not with those of other runs.
+    """
+    secret = secret or os.environ.get("PSEUDONYM_SECRET") or secrets.token_hex(32)
+    return raw_copies.pseudonymise_raw_tables(spark, raw_location, work_location(spark, "pseudonymised"), secret)
+
+
+def repair_raw_values(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Copy the tables with categorical columns, misspelt values repaired; every value found and its repair."""
+    return raw_copies.repair_raw_values(spark, raw_location, work_location(spark, "repaired"))

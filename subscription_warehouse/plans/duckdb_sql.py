@@ -696,3 +696,34 @@ LEFT JOIN details d ON d.id = k.id AND d.user_id IS NOT DISTINCT FROM k.user_id
      AND d.revenue IS NOT DISTINCT FROM k.revenue AND d.discount_amount IS NOT DISTINCT FROM k.discount_amount
 LEFT JOIN logged l ON l.id = k.id AND l.user_id IS NOT DISTINCT FROM k.user_id
      AND l.revenue IS NOT DISTINCT FROM k.revenue AND l.discount_amount IS NOT DISTINCT FROM k.discount_amount"""
+
+
+# Each day from scratch: the user's totals by then, times the combinations and subscription pairs by then.
+MART_HISTORY_SQL = """
+WITH arrivals AS (
+    SELECT 'bank' AS t, user_id, CAST(synced_at AT TIME ZONE 'UTC' AS DATE) AS day FROM bank
+    UNION ALL SELECT 'card', user_id, CAST(synced_at AT TIME ZONE 'UTC' AS DATE) FROM credit_card
+    UNION ALL SELECT 'token', user_id, CAST(synced_at AT TIME ZONE 'UTC' AS DATE) FROM stripe
+    UNION ALL SELECT 'subscription', user_id, CAST(synced_at AT TIME ZONE 'UTC' AS DATE) FROM subscriptions
+    UNION ALL SELECT 'charge', user_id, CAST(synced_at AT TIME ZONE 'UTC' AS DATE) FROM subscription_details
+    UNION ALL SELECT 'profile', user_id, CAST(synced_at AT TIME ZONE 'UTC' AS DATE) FROM app_user
+),
+days AS (SELECT DISTINCT day AS as_of_day FROM arrivals),
+copies AS (
+    SELECT as_of_day, user_id, greatest(count(*) FILTER (t = 'bank'), 1) * greatest(count(*) FILTER (t = 'card'), 1)
+           * greatest(count(*) FILTER (t = 'token'), 1) AS copies
+    FROM days JOIN arrivals ON day <= as_of_day GROUP BY ALL
+),
+charges AS (
+    SELECT as_of_day, user_id, sum(CAST(round(revenue - discount_amount, 2) AS DECIMAL(18,2))) AS net,
+           sum(CAST(round(discount_amount, 2) AS DECIMAL(18,2))) AS discount, count(discount_amount) AS discounts
+    FROM days JOIN subscription_details ON CAST(synced_at AT TIME ZONE 'UTC' AS DATE) <= as_of_day GROUP BY ALL
+),
+plans AS (
+    SELECT s.user_id, d.plan, CAST(greatest(s.synced_at, d.synced_at) AT TIME ZONE 'UTC' AS DATE) AS day
+    FROM subscriptions s JOIN subscriptions d ON s.id = d.id
+)
+SELECT as_of_day, plan, CAST(sum(net * copies) AS DOUBLE) AS total_net_revenue,
+       CAST(sum(discount * copies) AS DOUBLE) / nullif(sum(discounts * copies), 0) AS avg_discount_amount
+FROM charges JOIN copies USING (as_of_day, user_id) JOIN plans USING (user_id) WHERE day <= as_of_day
+GROUP BY as_of_day, plan"""

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subscription_warehouse.functions import (
@@ -65,11 +65,14 @@ def address_key(city="city", street_name="street_name", zip_code="zip_code", lat
         double_key_text(lat), double_key_text(long))
 
 
-def dim_address(stg_user: DataFrame) -> DataFrame:
-    """One address row per staged user (not deduplicated), keyed by its location."""
+def dim_address(stg_user: DataFrame, *carried: Column) -> DataFrame:
+    """One address row per staged user (not deduplicated), keyed by its location.
+
+    ``carried`` lists further columns to keep.
+    """
     return stg_user.select(
         address_key().alias("address_id"),
-        "city", "street_name", "street_address", "zip_code", "state", "country", "lat", "long",
+        "city", "street_name", "street_address", "zip_code", "state", "country", "lat", "long", *carried,
     )
 
 
