@@ -245,10 +245,12 @@ def refresh_warehouse(spark: SparkSession, raw_location: str) -> DataFrame:
 
 
 def publish_marts(spark: SparkSession, raw_location: str) -> DataFrame:
-    """Publish both finance marts as views over the saved fact and subscription dimension."""
+    """Save the star schema, then publish both finance marts as views over it."""
     location = work_location(spark, "publish")
     target = "dev_" + location.rsplit("-", 1)[-1]
-    return warehouse.publish_marts(spark, raw_location, location, target)
+    staged = warehouse.save_staging(_raw(spark, raw_location, *_ALL), warehouse.layer_location(location, target, "staging"))
+    warehouse.save_star(staged, warehouse.layer_location(location, target, "intermediate"))
+    return warehouse.publish_marts(spark, location, target)
 
 
 # Raw-layer reports ----------------------------------------------------------------------

@@ -8,9 +8,9 @@ Each check kind returns its violations (an empty result is a pass):
 * relationships     child rows whose non-NULL value has no parent value
 
 ``run_checks`` evaluates the whole declared suite and returns one report row
-per check. Counting checks on one table share a single conditional
-aggregate; relationship checks match child rows to the parent's distinct
-values with a salted join and keep the unmatched ones.
+per check. Null counts of one table share an aggregate, all accepted-value
+checks share one grouping of the odd values, and all relationship checks share one
+anti join of counted values.
 """
 
 from __future__ import annotations
@@ -170,52 +170,72 @@ def all_relationship_violations(raw: dict[str, DataFrame]) -> DataFrame:
 
 # The suite ---------------------------------------------------------------------
 
-def _report_row(table: str, column: str, kind: str, failures) -> DataFrame:
-    return failures.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                           F.lit(kind).alias("check_name"),
-                           F.col("failures").cast("long").alias("failures"))
+def _report(totals: DataFrame, checks: list[Check]) -> DataFrame:
+    """Report rows from a single row with the failures of the checks in ``_c0``, ``_c1``, ..."""
+    rows = ", ".join(f"'{c.table}', '{c.column}', '{c.kind}', _c{i}" for i, c in enumerate(checks))
+    return totals.selectExpr(f"stack({len(checks)}, {rows}) AS (table_name, column_name, check_name, failures)")
 
 
-def run_checks(tables: dict[str, DataFrame], checks: list[Check] | None = None) -> DataFrame:
-    """One report row per check: table_name, column_name, check_name, failures, passed.
+def _summed(found: DataFrame, checks: list[Check]) -> DataFrame:
+    """Report rows from ``found``: the position of a check and a number of failures ``n`` in each row."""
+    return _report(found.agg(*[
+        F.coalesce(F.sum(F.when(F.col("check") == i, F.col("n"))), F.lit(0)).cast("long").alias(f"_c{i}")
+        for i in range(len(checks))]), checks)
 
-    not_null and accepted_values checks of one table are answered by a single
-    aggregate over that table (``count_if`` and ``count(distinct ...)``);
-    unique checks by a grouped count; relationships by an anti join.
-    """
-    checks = checks or declared_checks()
-    children = {c.table for c in checks if c.kind == "relationships"}
-    rows = table_row_counts({t: tables[t] for t in children}) if children else {}
-    parts: list[DataFrame] = []
+
+def _not_null_report(tables: dict[str, DataFrame], checks: list[Check]) -> list[DataFrame]:
     by_table: dict[str, list[Check]] = {}
     for check in checks:
         by_table.setdefault(check.table, []).append(check)
-    for table, table_checks in by_table.items():
-        df = tables[table]
-        simple = [c for c in table_checks if c.kind in ("not_null", "accepted_values")]
-        if simple:
-            aggs = []
-            for i, c in enumerate(simple):
-                col = F.col(c.column)
-                if c.kind == "not_null":
-                    aggs.append(F.count_if(col.isNull()).alias(f"_c{i}"))
-                else:
-                    aggs.append(F.count_distinct(F.when(~col.isin(list(c.values)), col)).alias(f"_c{i}"))
-            rows_sql = ", ".join(f"'{c.table}', '{c.column}', '{c.kind}', _c{i}" for i, c in enumerate(simple))
-            parts.append(df.agg(*aggs).selectExpr(
-                f"stack({len(simple)}, {rows_sql}) AS (table_name, column_name, check_name, failures)"))
-        for c in table_checks:
-            if c.kind == "unique":
-                failures = (df.where(F.col(c.column).isNotNull()).groupBy(c.column).count()
-                            .where(F.col("count") > 1).agg(F.count(F.lit(1)).alias("failures")))
-                parts.append(_report_row(c.table, c.column, c.kind, failures))
-            elif c.kind == "relationships":
-                orphans = check_relationships(df, c.table, c.column, tables[c.parent_table], c.parent_column,
-                                              rows[c.table])
-                parts.append(_report_row(c.table, c.column, c.kind,
-                                         orphans.agg(F.count(F.lit(1)).alias("failures"))))
-    report = reduce(DataFrame.unionByName, parts)
-    return report.withColumn("passed", F.col("failures") == 0)
+    return [_report(tables[table].agg(*[F.count_if(F.col(c.column).isNull()).alias(f"_c{i}")
+                                        for i, c in enumerate(of_table)]), of_table)
+            for table, of_table in by_table.items()]
+
+
+def _accepted_values_report(tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
+    """Only values outside the lists are shuffled; one grouping serves the columns of all tables."""
+    parts = []
+    for table in dict.fromkeys(c.table for c in checks):
+        odd = [F.when(~F.col(c.column).isin(list(c.values)), F.struct(F.lit(i).alias("check"), F.col(c.column).alias("value")))
+               for i, c in enumerate(checks) if c.table == table]
+        parts.append(tables[table].select(F.inline(F.array_compact(F.array(*odd)))))
+    return _summed(reduce(DataFrame.unionByName, parts).distinct().withColumn("n", F.lit(1)), checks)
+
+
+def _unique_report(df: DataFrame, check: Check) -> DataFrame:
+    repeated = df.where(F.col(check.column).isNotNull()).groupBy(check.column).count().where(F.col("count") > 1)
+    return _report(repeated.agg(F.count(F.lit(1)).alias("_c0")), [check])
+
+
+def _relationships_report(tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
+    """One anti join for all child tables.
+
+    Child rows are counted per value first, so a value with very many rows is one row of the join.
+    """
+    parents = list(dict.fromkeys((c.parent_table, c.parent_column) for c in checks))
+    counts = [tables[c.table].where(F.col(c.column).isNotNull()).groupBy(F.col(c.column).cast("string").alias("value"))
+              .agg(F.count(F.lit(1)).alias("n"))
+              .select(F.lit(i).alias("check"), F.lit(parents.index((c.parent_table, c.parent_column))).alias("parent"), "value", "n")
+              for i, c in enumerate(checks)]
+    known = [tables[table].select(F.lit(i).alias("parent"), F.col(column).cast("string").alias("value")).distinct()
+             for i, (table, column) in enumerate(parents)]
+    orphans = reduce(DataFrame.unionByName, counts).join(
+        reduce(DataFrame.unionByName, known), ["parent", "value"], "left_anti")
+    return _summed(orphans, checks)
+
+
+def run_checks(tables: dict[str, DataFrame], checks: list[Check] | None = None) -> DataFrame:
+    """One report row per check: table_name, column_name, check_name, failures, passed."""
+    by_kind: dict[str, list[Check]] = {}
+    for check in declared_checks() if checks is None else checks:
+        by_kind.setdefault(check.kind, []).append(check)
+    parts = _not_null_report(tables, by_kind.get("not_null", []))
+    parts += [_unique_report(tables[c.table], c) for c in by_kind.get("unique", [])]
+    if "accepted_values" in by_kind:
+        parts.append(_accepted_values_report(tables, by_kind["accepted_values"]))
+    if "relationships" in by_kind:
+        parts.append(_relationships_report(tables, by_kind["relationships"]))
+    return reduce(DataFrame.unionByName, parts).withColumn("passed", F.col("failures") == 0)
 
 
 def quarantine_reasons(subscriptions: DataFrame, app_user: DataFrame) -> DataFrame:

@@ -19,10 +19,10 @@ from subscription_warehouse.sources import read_raw
 from subscription_warehouse.sources.tables import (
     ensure_database,
     read_or_empty,
+    register_table,
     replace_table,
     replace_tables,
     replace_view,
-    save_catalog_table,
     table_path,
 )
 
@@ -140,41 +140,43 @@ def deploy_warehouse(spark: SparkSession, raw_location: str, location: str, on_v
     return report
 
 
+# Fact rows are summed per subscription before the join, so a large account's rows never meet in one task.
+# The tables are named by their folders: a table name would keep showing the files it had when first read.
 NET_REVENUE_VIEW_SQL = """
-SELECT s.plan,
-       CAST(CAST(SUM(CAST(ROUND(f.net_revenue, 2) AS DECIMAL(18,2))) AS DECIMAL(38,2)) AS DOUBLE)
-         AS total_net_revenue
-FROM `{db}`.fact_transactions f JOIN `{db}`.dim_subscription s ON f.subscription_id = s.subscription_id
-GROUP BY s.plan"""
+WITH totals AS (
+    SELECT subscription_id, SUM(CAST(ROUND(net_revenue, 2) AS DECIMAL(18,2))) AS net
+    FROM parquet.`{fact}` GROUP BY subscription_id
+)
+SELECT plan, CAST(CAST(SUM(net) AS DECIMAL(38,2)) AS DOUBLE) AS total_net_revenue
+FROM totals JOIN parquet.`{dim}` USING (subscription_id) GROUP BY plan"""
 
 AVG_DISCOUNT_VIEW_SQL = """
-SELECT s.plan,
-       CAST(SUM(CAST(ROUND(f.discount_amount, 2) AS DECIMAL(18,2))) AS DOUBLE)
-         / NULLIF(COUNT(f.discount_amount), 0) AS avg_discount_amount
-FROM `{db}`.fact_transactions f JOIN `{db}`.dim_subscription s ON f.subscription_id = s.subscription_id
-GROUP BY s.plan"""
+WITH totals AS (
+    SELECT subscription_id, SUM(CAST(ROUND(discount_amount, 2) AS DECIMAL(18,2))) AS discount,
+           COUNT(discount_amount) AS discounts
+    FROM parquet.`{fact}` GROUP BY subscription_id
+)
+SELECT plan, CAST(SUM(discount) AS DOUBLE) / NULLIF(SUM(discounts), 0) AS avg_discount_amount
+FROM totals JOIN parquet.`{dim}` USING (subscription_id) GROUP BY plan"""
 
 
-def publish_marts(spark: SparkSession, raw_location: str, location: str, target: str = "dev") -> DataFrame:
-    """Save the fact and subscription dimension as catalog tables and publish both marts as views.
+def publish_marts(spark: SparkSession, location: str, target: str = "dev") -> DataFrame:
+    """Publish both marts as views over the fact and subscription dimension that a refresh saved.
 
-    The views select from the saved tables only, so they show new figures
-    as soon as those tables are rebuilt, without rerunning this job. Returns
-    the rows of the net revenue view.
+    Nothing is built here. The views read the saved tables afresh on every query, so
+    they show new figures after the next refresh without this job. Both
+    tables are also registered in the catalog, for queries by name. Returns the
+    rows of the net revenue view.
     """
     intermediate, finance = f"{target}_intermediate", f"{target}_finance"
     ensure_database(spark, intermediate, location)
     ensure_database(spark, finance, location)
-    raw = _raw_tables(spark, raw_location)
-    s = staging.build_staging(raw)
-    links = star.user_links(s["stg_subscription"], s["stg_credit_card"], s["stg_stripe"],
-                            s["stg_bank"], s["stg_user"])
-    save_catalog_table(star.fact_transactions(s["stg_subscription_details"], links), intermediate,
-                       "fact_transactions", layer_location(location, target, "intermediate"))
-    save_catalog_table(star.dim_subscription(s["stg_subscription"]), intermediate, "dim_subscription",
-                       layer_location(location, target, "intermediate"))
-    replace_view(spark, finance, "avg_discount_by_plan", AVG_DISCOUNT_VIEW_SQL.format(db=intermediate))
-    return replace_view(spark, finance, "net_revenue_by_plan", NET_REVENUE_VIEW_SQL.format(db=intermediate))
+    saved = layer_location(location, target, "intermediate")
+    paths = {"fact": table_path(saved, "fact_transactions"), "dim": table_path(saved, "dim_subscription")}
+    register_table(spark, intermediate, "fact_transactions", paths["fact"])
+    register_table(spark, intermediate, "dim_subscription", paths["dim"])
+    replace_view(spark, finance, "avg_discount_by_plan", AVG_DISCOUNT_VIEW_SQL.format(**paths))
+    return replace_view(spark, finance, "net_revenue_by_plan", NET_REVENUE_VIEW_SQL.format(**paths))
 
 
 def quarantine_bad_rows(spark: SparkSession, raw_location: str, location: str) -> DataFrame:

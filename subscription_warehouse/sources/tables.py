@@ -63,12 +63,9 @@ def ensure_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{str(location).rstrip('/')}/{database}.db'")
 
 
-def save_catalog_table(df: DataFrame, database: str, name: str, location: str) -> DataFrame:
-    """Replace catalog table ``database.name`` stored as Parquet at ``location/name``."""
-    spark = df.sparkSession
-    (df.write.mode("overwrite").format("parquet")
-     .option("path", table_path(location, name)).saveAsTable(f"`{database}`.`{name}`"))
-    return spark.table(f"`{database}`.`{name}`")
+def register_table(spark: SparkSession, database: str, name: str, path: str) -> None:
+    """Make the table saved at ``path`` known as ``database.name``; the data stays where it is."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` USING parquet LOCATION '{path}'")
 
 
 def replace_view(spark: SparkSession, database: str, name: str, select_sql: str) -> DataFrame:

@@ -156,7 +156,8 @@ def test_refresh_warehouse_stops_before_marts_on_failure(spark, raw_dir):
 
 def test_published_views_follow_the_saved_tables(spark, raw_dir):
     location = tempfile.mkdtemp(prefix="pub-")
-    view = warehouse.publish_marts(spark, raw_dir, location, target="viewtest")
+    warehouse.refresh_warehouse(spark, raw_dir, location, target="viewtest")
+    view = warehouse.publish_marts(spark, location, target="viewtest")
     assert {r["plan"]: r["total_net_revenue"] for r in view.collect()} == {
         "Gold": 18.0, "Basic": -10.0, "basic ": -10.0}
     kinds = {r["viewName"]: r["isTemporary"] for r in spark.sql("SHOW VIEWS IN viewtest_finance").collect()}
@@ -164,6 +165,9 @@ def test_published_views_follow_the_saved_tables(spark, raw_dir):
     spark.sql("INSERT INTO viewtest_intermediate.dim_subscription VALUES (10, 'Gold', NULL, NULL, NULL, NULL)")
     again = {r["plan"]: r["total_net_revenue"] for r in spark.table("viewtest_finance.net_revenue_by_plan").collect()}
     assert again["Gold"] == 36.0
+    warehouse.refresh_warehouse(spark, raw_dir, location, target="viewtest")
+    rebuilt = {r["plan"]: r["total_net_revenue"] for r in spark.table("viewtest_finance.net_revenue_by_plan").collect()}
+    assert rebuilt["Gold"] == 18.0
 
 
 def test_quarantine_splits_every_row_once(spark, raw_dir):
