@@ -21,6 +21,18 @@ from subscription_warehouse.session import ensure_checkpoint_dir
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 LEVELS = ("suffix", "domain", "host")
+# Suffixes of two labels under which names are registered. Others have one label. Pass a longer list
+# where sites of more countries matter.
+TWO_LABEL_SUFFIXES = (
+    "ac.uk", "co.uk", "gov.uk", "ltd.uk", "me.uk", "net.uk", "org.uk", "plc.uk", "sch.uk",
+    "com.au", "edu.au", "gov.au", "id.au", "net.au", "org.au", "ac.nz", "co.nz", "govt.nz", "net.nz", "org.nz",
+    "ac.jp", "co.jp", "go.jp", "ne.jp", "or.jp", "ac.kr", "co.kr", "go.kr", "or.kr", "com.cn", "edu.cn", "gov.cn",
+    "net.cn", "org.cn", "com.hk", "com.sg", "com.tw", "com.my", "co.id", "co.th", "com.ph", "com.vn",
+    "ac.in", "co.in", "gov.in", "net.in", "org.in", "ac.il", "co.il", "org.il", "com.tr", "gov.tr", "org.tr",
+    "com.sa", "com.eg", "ac.za", "co.za", "gov.za", "org.za", "co.ke", "com.ng", "com.ar", "gob.ar", "com.br", "gov.br",
+    "net.br", "org.br", "com.co", "com.mx", "gob.mx", "org.mx", "com.pe", "com.ua", "com.pl", "net.pl", "org.pl",
+    "com.es", "org.es", "gob.es", "com.pt", "co.at", "or.at", "asso.fr", "gouv.fr",
+)
 
 
 class Rule(NamedTuple):
@@ -51,10 +63,17 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> tuple[Co
     return text, verdict
 
 
-def with_levels(pages: DataFrame, host: str = "host") -> DataFrame:
-    """Add ``domain`` (the last two labels of the host) and ``suffix`` (the last one)."""
-    return (pages.withColumn("domain", F.substring_index(F.col(host), ".", -2))
-            .withColumn("suffix", F.substring_index(F.col(host), ".", -1)))
+def with_levels(pages: DataFrame, host: str = "host", two_label_suffixes: Sequence[str] = TWO_LABEL_SUFFIXES) -> DataFrame:
+    """Add ``suffix``, under which names are registered, and ``domain``, the registered name with its suffix.
+
+    Ports do not count.
+    """
+    name = F.regexp_replace(host, ":[0-9]*$", "")
+    last_two = F.substring_index(name, ".", -2)
+    long_suffix = last_two.isin(*two_label_suffixes)
+    return pages.withColumns({
+        "domain": F.when(long_suffix, F.substring_index(name, ".", -3)).otherwise(last_two),
+        "suffix": F.when(long_suffix, last_two).otherwise(F.substring_index(name, ".", -1))})
 
 
 def _prior_strength(groups: DataFrame) -> tuple[float, float]:

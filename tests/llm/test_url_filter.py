@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from subscription_warehouse.llm.url_filter import Rule, filter_urls
+from subscription_warehouse.llm.url_filter import Rule, filter_urls, with_levels
 
 RULES = (Rule("good.org", "/", "allow"), Rule("good.org", "/ads/", "block"), Rule("bad.net", "/", "block"),
          Rule("pages.com", "/spam", "block"), Rule("pages.com", "/fine", "allow"))
@@ -41,3 +41,18 @@ def test_reputation_shrinks_from_host_to_domain_to_suffix(spark):
 def test_without_rows_or_labels(spark):
     assert _judge(spark, ["http://new.example/x"])[0].verdict == "allow"
     assert filter_urls(spark.createDataFrame([], "page_id long, url string"), RULES).count() == 0
+
+
+def test_registered_domains(spark):
+    hosts = {"a.shop.co.uk": ("shop.co.uk", "co.uk"), "shop.co.uk:8080": ("shop.co.uk", "co.uk"), "co.uk": ("co.uk", "co.uk"),
+             "x.y.com:80": ("y.com", "com"), "y.com:": ("y.com", "com"), "local": ("local", "local"), "": ("", "")}
+    rows = with_levels(spark.createDataFrame([(h,) for h in hosts], "host string")).collect()
+    assert {r.host: (r.domain, r.suffix) for r in rows} == hosts
+
+
+def test_sites_under_one_long_suffix_do_not_share_a_reputation(spark):
+    rules = (Rule("bad.co.uk", "/spam", "block"), Rule("fine.co.uk", "/", "allow"))
+    urls = ["http://bad.co.uk/spam"] * 80 + ["http://fine.co.uk/"] * 80 + ["http://www.bad.co.uk:81/x", "http://new.co.uk/x"]
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
+    got = {r.page_id: (r.level, r.verdict) for r in filter_urls(pages, rules).collect()}
+    assert got[160] == ("domain", "block") and got[161] == ("suffix", "allow")
