@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import secrets
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -540,6 +540,13 @@ def charge_ledger(spark: SparkSession, raw_location: str) -> DataFrame:
     return charge_history.charge_ledger(raw["subscription_details"], raw["charge_log"])
 
 
+def revenue_forecast(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Forecast of each plan's revenue for the last four weeks, from the charges before them, beside what came in."""
+    log = read_raw(spark, raw_location, "charge_log")
+    start = charge_history.last_charge_day(log) - timedelta(days=27)
+    return charge_history.revenue_forecast(transactions_at_charge_time(spark, raw_location), log, start)
+
+
 def mart_history(spark: SparkSession, raw_location: str) -> DataFrame:
     """Both finance marts as they stood after every daily copy."""
     return history.mart_history(_raw(spark, raw_location, *_ALL))

@@ -8,11 +8,15 @@ charges is spread over many tasks.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subscription_warehouse.functions import cents, load_epoch_seconds, net_revenue, utc_date
 from subscription_warehouse.operators import running_totals
+from subscription_warehouse.schemas import ACCEPTED_VALUES
+from subscription_warehouse.session import ensure_checkpoint_dir
 
 # Months over which a charge of each recurring term is spread.
 TERM_MONTHS = {"Weekly": 1, "Monthly": 1, "Yearly": 12, "Quinquennal": 60}
@@ -149,3 +153,49 @@ def charge_ledger(details: DataFrame, charge_log: DataFrame) -> DataFrame:
     return both.groupBy(*key).agg(F.max("detail").alias("detail"), F.max("logged").alias("logged")).select(
         F.col("id").alias("transaction_id"), *key[1:], "detail.quantity", "detail.rating", "logged.charged_at",
         F.col("detail").isNotNull().alias("in_details"), F.col("logged").isNotNull().alias("in_log"))
+
+
+def last_charge_day(charge_log: DataFrame) -> date | None:
+    """The UTC day of the latest charge."""
+    return charge_log.select(utc_date(F.max("charged_at"))).first()[0]
+
+
+def revenue_forecast(transactions: DataFrame, charge_log: DataFrame, from_day: date | None = None,
+                     days: int = 28, window: int = 42) -> DataFrame:
+    """Forecast each plan's daily net revenue for ``days`` days from ``from_day`` (default: after the last charge).
+
+    ``transactions`` are those at charge time. A plan's daily mean over the last
+    ``window`` days goes on growing at the rate by which the revenue of all plans
+    changed from the window before. The rate is shared because single plans have
+    too few charges for one of their own, and kept within halving and 2.5 times a
+    window. Only charges before ``from_day`` count. Returns plan, day, forecast and
+    actual (NULL after the last charge's day).
+    """
+    last_day = last_charge_day(charge_log)
+    if from_day is None:
+        if last_day is None:
+            raise ValueError("without charges from_day is needed")
+        from_day = last_day + timedelta(days=1)
+    plans = ACCEPTED_VALUES[("subscriptions", "plan")]
+    spark = transactions.sparkSession
+    ensure_checkpoint_dir(spark)
+    # One row per plan and day, used several times below.
+    daily = (transactions.where(F.col("plan").isin(*plans) & F.col("net_revenue").isNotNull() & F.col("charged_at").isNotNull())
+             .groupBy("plan", utc_date("charged_at").alias("day"))
+             .agg(F.sum(cents("net_revenue")).cast("double").alias("revenue")).checkpoint())
+
+    ago = F.date_diff(F.lit(from_day), "day")
+    recent = F.coalesce(F.sum(F.when(ago.between(1, window), F.col("revenue"))), F.lit(0.0))
+    earlier = F.coalesce(F.sum(F.when(ago.between(window + 1, 2 * window), F.col("revenue"))), F.lit(0.0))
+    new, old = daily.agg(recent, earlier).first()
+    growth = min(2.5, max(0.5, new / old)) if old > 0 else 1.0
+
+    levels = daily.groupBy("plan").agg((recent / window).alias("level"))
+    calendar = F.sequence(F.lit(from_day), F.lit(from_day + timedelta(days=days - 1)))
+    # The mean stands for the middle of its window.
+    ahead = F.date_diff("day", F.lit(from_day)) + (window + 1) / 2
+    forecast = F.coalesce("level", F.lit(0.0)) * F.pow(F.lit(growth), ahead / window)
+    return (spark.createDataFrame([(p,) for p in plans], "plan string").withColumn("day", F.explode(calendar))
+            .join(levels, "plan", "left").join(daily, ["plan", "day"], "left")
+            .select("plan", "day", F.round(forecast, 2).alias("forecast"),
+                    F.when(F.col("day") <= F.lit(last_day), F.coalesce("revenue", F.lit(0.0))).alias("actual")))

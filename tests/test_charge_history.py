@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
+from subscription_warehouse import jobs
 from subscription_warehouse.plans import charge_history, duckdb_sql
 from subscription_warehouse.sources import read_raw
 
@@ -43,3 +44,29 @@ def test_users_spread_over_many_tasks(spark, request, location_name):
                 raw["charge_log"], raw["subscriptions"], raw["app_user"], **spread)),
             ("CHARGE_ANOMALIES", charge_history.charge_anomalies(raw["charge_log"], **spread))):
         assert_same_bag(found.collect(), duck.execute(getattr(duckdb_sql, f"{job}_SQL")).fetchall(), found.columns)
+
+
+def test_forecast_beats_repeating_the_last_four_weeks(spark, sf001):
+    rows = jobs.revenue_forecast(spark, sf001).collect()
+    assert len(rows) == len({(r.plan, r.day) for r in rows}) == 140
+    start = min(r.day for r in rows)
+    daily = {(r.plan, r.day): r.revenue for r in jobs.transactions_at_charge_time(spark, sf001).selectExpr(
+        "plan", "to_date(charged_at) AS day", "net_revenue").groupBy("plan", "day").agg({"net_revenue": "sum"})
+        .toDF("plan", "day", "revenue").collect()}
+    assert all(r.actual == pytest.approx(daily.get((r.plan, r.day)) or 0.0) for r in rows)
+    missed = sum(abs(r.forecast - r.actual) for r in rows)
+    repeated = sum(abs((daily.get((r.plan, r.day - timedelta(days=28))) or 0.0) - r.actual) for r in rows)
+    assert missed <= 0.9 * repeated and max(r.day for r in rows) == start + timedelta(days=27)
+
+
+def test_later_charges_do_not_change_a_forecast(spark):
+    def forecast(days):
+        at = [datetime(2024, 1, 1, 12) + timedelta(days=d) for d in days]
+        charges = spark.createDataFrame([("Gold", t, 10.0) for t in at], "plan string, charged_at timestamp, net_revenue double")
+        rows = charge_history.revenue_forecast(charges, charges, date(2024, 3, 25)).where("plan = 'Gold'").orderBy("day").collect()
+        return [r.forecast for r in rows], [r.actual for r in rows]
+
+    known, actual = forecast(range(84))
+    assert known == [10.0] * 28 and actual == [None] * 28
+    later, actual = forecast([*range(84), 85, 85])
+    assert later == known and actual == [0.0, 20.0] + [None] * 26
