@@ -35,7 +35,7 @@ from subscription_warehouse.session import work_location
 URL_RULES = (
     url_filter.Rule("org", "/", "allow"),
     url_filter.Rule("example.org", "/es/", "block"),
-    url_filter.Rule("example.org", "/en/1", "allow"),
+    url_filter.Rule("example.org", "/en/1", "block"),
     url_filter.Rule("com", "/fr/", "allow"),
     url_filter.Rule("com", "/de/", "block"),
 )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from subscription_warehouse.llm.jobs import filtered_urls
 from subscription_warehouse.llm.url_filter import Rule, filter_urls, with_levels
 
 RULES = (Rule("good.org", "/", "allow"), Rule("good.org", "/ads/", "block"), Rule("bad.net", "/", "block"),
@@ -56,3 +57,13 @@ def test_sites_under_one_long_suffix_do_not_share_a_reputation(spark):
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
     got = {r.page_id: (r.level, r.verdict) for r in filter_urls(pages, rules).collect()}
     assert got[160] == ("domain", "block") and got[161] == ("suffix", "allow")
+
+
+def test_verdict_of_every_rule(spark, tmp_path):
+    expected = {"http://a.org/x": ("org/", "allow"), "http://example.org/es/x": ("example.org/es/", "block"),
+                "http://www.example.org/en/12": ("example.org/en/1", "block"), "http://example.org/en/2": ("org/", "allow"),
+                "http://a.com/fr/x": ("com/fr/", "allow"), "http://a.com/de/x": ("com/de/", "block")}
+    pages = spark.createDataFrame(list(enumerate(expected)), "page_id long, url string")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    got = {r.page_id: (r.rule, r.verdict) for r in filtered_urls(spark, str(tmp_path)).collect()}
+    assert [got[i] for i in range(len(expected))] == list(expected.values())
