@@ -80,6 +80,15 @@ def test_rating_model_beats_the_mean(spark, sf001):
     assert scored.count() == details.count()
 
 
+def test_rating_model_takes_any_number_of_spellings(spark):
+    subs = raw_table(spark, "subscriptions", [
+        {"id": i, "user_id": f"u{i}", "payment_method": f"Paypal {i}"} for i in range(40)])
+    details = raw_table(spark, "subscription_details", [
+        {"id": i, "user_id": f"u{i % 40}", "rating": 1 + i % 5, "quantity": 1} for i in range(400)])
+    scored, _, _ = models.rating_prediction(details, subs)
+    assert scored.where("predicted_rating between 1 and 5").count() == 400
+
+
 def test_segments_cover_every_user(spark):
     rows = [{"id": i, "user_id": f"u{i % 30}", "revenue": float(10 + (i % 30) * 7), "rating": 1 + i % 5,
              "discount_amount": float(i % 11), "quantity": 1} for i in range(300)]
