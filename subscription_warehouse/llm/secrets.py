@@ -3,8 +3,8 @@
 Patterns find assignments to telling names, access keys and long hexadecimal
 runs. Every other run of characters that could be a secret is a candidate: the
 network reads it with the characters around it and decides. It is written in
-numpy, trained on labelled candidates, and its threshold is set on candidates it
-has not seen so that it finds a required share of the secrets among them.
+numpy and trained on all labelled candidates, in parallel. Its threshold is set on
+candidates it has not seen so that it finds a required share of the secrets among them.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subscription_warehouse.session import ensure_checkpoint_dir
+
 # In the order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex", "model")
 _ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A)
@@ -28,6 +30,7 @@ _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{12,}")
 _SEGMENT = re.compile(r"[A-Za-z0-9+_-]{12,}")
 _BEFORE, _INSIDE, _AFTER = 24, 40, 8
 _WIDTH = _BEFORE + _INSIDE + _AFTER
+_SPAN, _N_FILTERS = 5, 24
 
 Span = tuple[int, int, str]
 
@@ -67,6 +70,7 @@ def _alphabet() -> np.ndarray:
 
 
 _CLASSES, _N_CLASSES = _alphabet(), 20
+_N_WEIGHTS = (_SPAN * _N_CLASSES + 2) * _N_FILTERS + 1
 
 
 def encode_window(text: str, start: int, end: int, context_end: int | None = None,
@@ -96,62 +100,77 @@ class SecretNetwork(NamedTuple):
     threshold: float
 
 
-def _patches(windows: np.ndarray, span: int) -> np.ndarray:
-    """One-hot classes of every ``span`` neighbouring characters."""
-    hot = np.eye(_N_CLASSES, dtype=np.float32)[windows]
-    return np.concatenate([hot[:, i:windows.shape[1] - span + 1 + i] for i in range(span)], axis=2)
+def _responses(filters: np.ndarray, shift: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """Response of every filter at every place: the sum of its weights for the ``_SPAN`` classes there.
+
+    Weights of neighbouring classes are added up first, so each place takes three look-ups.
+    """
+    first, second, third, fourth, fifth = filters.reshape(_SPAN, _N_CLASSES, -1)
+    pairs = windows[:, :-1].astype(np.intp) * _N_CLASSES + windows[:, 1:]
+    places = windows.shape[1] - _SPAN + 1
+    out = np.take((first[:, None] + second).reshape(_N_CLASSES**2, -1), pairs[:, :places], axis=0)
+    out += np.take((third[:, None] + fourth).reshape(_N_CLASSES**2, -1), pairs[:, 2:places + 2], axis=0)
+    out += np.take(fifth + shift, windows[:, _SPAN - 1:], axis=0)
+    return out
 
 
 def predict(network: SecretNetwork, windows: np.ndarray) -> np.ndarray:
     """Probability of being a secret for each encoded window."""
     out = []
-    for i in range(0, len(windows), 512):
-        patches = _patches(windows[i:i + 512], len(network.filters) // _N_CLASSES)
-        strongest = np.maximum(patches @ network.filters + network.shift, 0).max(axis=1)
+    for i in range(0, len(windows), 64):
+        strongest = np.maximum(_responses(network.filters, network.shift, windows[i:i + 64]).max(axis=1), 0)
         out.append(1 / (1 + np.exp(-np.clip(strongest @ network.weights + network.bias, -30, 30))))
     return np.concatenate(out) if out else np.empty(0)
 
 
-def train(windows: np.ndarray, labels: np.ndarray, recall: float = 0.95, n_filters: int = 24, span: int = 5,
-          epochs: int = 12) -> SecretNetwork | None:
-    """Fit on three quarters of the labelled windows and set the threshold on the rest.
-
-    The threshold is one half, or as much lower as it takes to find ``recall``
-    of the secrets kept back. None without labels of both kinds.
-    """
-    rng = np.random.default_rng(0)
-    order = rng.permutation(len(labels))
-    fit, kept = order[len(order) // 4:], order[:len(order) // 4]
-    if not 0 < labels[fit].sum() < len(fit):
+def _weights(learner: np.ndarray, threshold: float = 0.5) -> SecretNetwork:
+    """The network within a learner's values."""
+    filters, shift, weights, bias = np.split(learner[:_N_WEIGHTS], np.cumsum((_SPAN * _N_CLASSES * _N_FILTERS, _N_FILTERS, _N_FILTERS)))
+    return SecretNetwork(filters.reshape(-1, _N_FILTERS), shift, weights, float(bias[0]), threshold)
+
+
+def new_learner() -> np.ndarray:
+    """Random weights, their running slopes and squared slopes, and the number of steps made, in one array."""
+    learner = np.zeros(3 * _N_WEIGHTS + 1, np.float32)
+    learner[:_N_WEIGHTS] = np.random.default_rng(0).normal(0, 0.1, _N_WEIGHTS)
+    learner[_N_FILTERS * _SPAN * _N_CLASSES:][:_N_FILTERS] = learner[_N_WEIGHTS - 1] = 0
+    return learner
+
+
+def learn(learner: np.ndarray, windows: np.ndarray, labels: np.ndarray, share: float, seed: int = 0) -> np.ndarray:
+    """The learner after one pass over labelled windows, of which ``share`` are secrets in the whole table."""
+    values, speed, scale = learner[:-1].reshape(3, -1).copy()
+    step = float(learner[-1])
+    order = np.random.default_rng(seed).permutation(len(labels))
+    for rows in np.array_split(order, max(1, len(order) // 64)):
+        filters, shift, weights, bias, _ = _weights(values)
+        response = _responses(filters, shift, windows[rows])
+        place = response.argmax(axis=1)
+        strongest = np.maximum(np.take_along_axis(response, place[:, None], 1)[:, 0], 0)
+        chance = 1 / (1 + np.exp(-np.clip(strongest @ weights + bias, -30, 30)))
+        # Both kinds weigh the same however rare one is.
+        error = (chance - labels[rows]) * np.where(labels[rows] == 1, 0.5 / share, 0.5 / (1 - share)) / len(rows)
+        back = error[:, None] * weights * (strongest > 0)
+        # Each filter learns from the classes at its strongest place only.
+        classes = windows[rows[:, None, None], place[:, None] + np.arange(_SPAN)[:, None]]
+        weight = (np.arange(_SPAN)[:, None] * _N_CLASSES + classes) * _N_FILTERS + np.arange(_N_FILTERS)
+        slope = np.concatenate([np.bincount(weight.ravel(), np.repeat(back[:, None], _SPAN, axis=1).ravel(), filters.size),
+                                back.sum(0), strongest.T @ error, error.sum(keepdims=True)]).astype(np.float32)
+        step += 1
+        speed = 0.9 * speed + 0.1 * slope
+        scale = 0.99 * scale + 0.01 * slope**2
+        values = values - 0.01 * (speed / (1 - 0.9**step)) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-8)
+    return np.concatenate([values, speed, scale, [step]]).astype(np.float32)
+
+
+def train(windows: np.ndarray, labels: np.ndarray, epochs: int = 12) -> SecretNetwork | None:
+    """Train on labelled windows in memory. None without labels of both kinds."""
+    if not 0 < labels.sum() < len(labels):
         return None
-    share = labels[fit].mean()
-    parameters = [rng.normal(0, 0.1, (span * _N_CLASSES, n_filters)).astype(np.float32), np.zeros(n_filters, np.float32),
-                  rng.normal(0, 0.1, n_filters).astype(np.float32), np.zeros(1, np.float32)]
-    speed, scale, step = [np.zeros_like(p) for p in parameters], [np.zeros_like(p) for p in parameters], 0
-    for _ in range(epochs):
-        for rows in np.array_split(rng.permutation(fit), max(1, len(fit) // 64)):
-            filters, shift, weights, bias = parameters
-            patches = _patches(windows[rows], span)
-            response = patches @ filters + shift
-            place = response.argmax(axis=1)
-            strongest = np.maximum(np.take_along_axis(response, place[:, None], 1)[:, 0], 0)
-            chance = 1 / (1 + np.exp(-np.clip(strongest @ weights + bias, -30, 30)))
-            # Both kinds weigh the same however rare one is.
-            error = (chance - labels[rows]) * np.where(labels[rows] == 1, 0.5 / share, 0.5 / (1 - share)) / len(rows)
-            back = error[:, None] * weights * (strongest > 0)
-            slopes = [np.einsum("nfp,nf->pf", patches[np.arange(len(rows))[:, None], place], back), back.sum(0),
-                      strongest.T @ error, error.sum(keepdims=True)]
-            step += 1
-            for i, slope in enumerate(slopes):
-                speed[i] = 0.9 * speed[i] + 0.1 * slope
-                scale[i] = 0.99 * scale[i] + 0.01 * slope**2
-                parameters[i] = parameters[i] - 0.01 * (speed[i] / (1 - 0.9**step)) / (
-                    np.sqrt(scale[i] / (1 - 0.99**step)) + 1e-8)
-    network = SecretNetwork(*parameters[:3], float(parameters[3][0]), 0.5)
-    found = np.sort(predict(network, windows[kept][labels[kept] == 1]))
-    if len(found):
-        network = network._replace(threshold=min(0.5, float(found[int((1 - recall) * len(found))])))
-    return network
+    learner = new_learner()
+    for epoch in range(epochs):
+        learner = learn(learner, windows, labels, labels.mean(), epoch)
+    return _weights(learner)
 
 
 def labelled_candidates(docs: DataFrame) -> DataFrame:
@@ -179,13 +198,63 @@ def labelled_candidates(docs: DataFrame) -> DataFrame:
     return docs.select("text").where("text is not null").mapInPandas(collect, "window binary, secret int")
 
 
-def fit_network(labelled: DataFrame, max_rows: int = 4000, recall: float = 0.95) -> SecretNetwork | None:
-    """Train on at most ``max_rows`` distinct labelled windows of each kind, chosen by hash."""
-    distinct = labelled.groupBy("window").agg(F.max("secret").alias("secret"))
-    rows = pd.concat([distinct.where(F.col("secret") == kind).orderBy(F.xxhash64("window"), "window").limit(max_rows)
-                      .toPandas() for kind in (0, 1)])
-    windows = np.frombuffer(b"".join(map(bytes, rows["window"])), np.uint8).reshape(-1, _WIDTH).astype(np.int64)
-    return train(windows, rows["secret"].to_numpy(np.float32), recall)
+def _read_windows(batch: pd.DataFrame) -> np.ndarray:
+    return np.frombuffer(b"".join(map(bytes, batch["window"])), np.uint8).reshape(-1, _WIDTH)
+
+
+def _learn_everywhere(fit: DataFrame, learner: np.ndarray, share: float) -> np.ndarray:
+    """Let every partition go on from ``learner`` over its own rows, and average what they learnt."""
+    def one_pass(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        mine, rows = learner, 0
+        for batch in batches:
+            if len(batch):
+                mine = learn(mine, _read_windows(batch), batch["secret"].to_numpy(np.float32), share, int(learner[-1]))
+                rows += len(batch)
+        if rows:
+            yield pd.DataFrame({"place": np.arange(len(mine)), "value": mine.astype(float) * rows, "rows": rows})
+
+    means = (fit.mapInPandas(one_pass, "place int, value double, rows long").groupBy("place")
+             .agg((F.sum("value") / F.sum("rows")).alias("value")).toPandas().sort_values("place"))
+    return means["value"].to_numpy(np.float32)
+
+
+def _threshold(kept: DataFrame, network: SecretNetwork, recall: float) -> float:
+    """One half, or as much lower as it takes to find ``recall`` of the secrets in ``kept``, in steps of 1/10000."""
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"level": np.floor(predict(network, _read_windows(batch)) * 10000).astype(int)})
+
+    levels = kept.where("secret = 1").select("window").mapInPandas(score, "level int").groupBy("level").count().toPandas()
+    if levels.empty:
+        return 0.5
+    levels = levels.sort_values("level", ascending=False)
+    enough = levels["count"].cumsum() >= recall * levels["count"].sum()
+    return min(0.5, float(levels["level"][enough].iloc[0]) / 10000)
+
+
+def fit_network(labelled: DataFrame, recall: float = 0.95, epochs: int = 12, rows_per_learner: int = 20000) -> SecretNetwork | None:
+    """Train on three quarters of all distinct labelled windows and set the threshold on the rest.
+
+    In each epoch learners with about ``rows_per_learner`` windows each go over
+    their share at the same time and are then averaged, so every window counts at any
+    size. None without labels of both kinds.
+    """
+    ensure_checkpoint_dir(labelled.sparkSession)
+    # In the order of their hashes, windows of both kinds are mixed, and the same in every run.
+    windows = (labelled.groupBy("window").agg(F.max("secret").alias("secret")).withColumn("hash", F.xxhash64("window"))
+               .sortWithinPartitions("hash", "window")
+               .select("window", "secret", (F.pmod("hash", F.lit(4)) == 0).alias("kept")).checkpoint())
+    fit = windows.where("not kept")
+    counts = {row["secret"]: row["count"] for row in fit.groupBy("secret").count().collect()}
+    if len(counts) < 2:
+        return None
+    total = sum(counts.values())
+    fit = fit.coalesce(max(1, total // rows_per_learner))
+    learner = new_learner()
+    for _ in range(epochs):
+        learner = _learn_everywhere(fit, learner, counts[1] / total)
+    network = _weights(learner)
+    return network._replace(threshold=_threshold(windows.where("kept"), network, recall))
 
 
 def all_spans(text: str, network: SecretNetwork | None) -> list[Span]:
