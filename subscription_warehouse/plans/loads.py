@@ -14,10 +14,10 @@ from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from subscription_warehouse.functions import utc_date
+from subscription_warehouse.functions import epoch_to_timestamp, net_revenue, strict_long, utc_date
 from subscription_warehouse.operators import latest_per_key, salted_join
 from subscription_warehouse.plans import staging, star
 from subscription_warehouse.schemas import RAW_TABLES
@@ -102,6 +102,11 @@ def last_day_applied(spark: SparkSession, path: str) -> date | None:
         raise
 
 
+def _few_files(rows: DataFrame) -> DataFrame:
+    """Give each day few files and still split a large day over several tasks."""
+    return rows.hint("rebalance", ARRIVED)
+
+
 def _apply_days(frames: dict[str, DataFrame], path: str, through: date | None,
                 changes: Callable[[dict[str, DataFrame], Column], DataFrame]) -> None:
     """Save what every new arrival day up to ``through`` (default: the latest) changes.
@@ -120,9 +125,8 @@ def _apply_days(frames: dict[str, DataFrame], path: str, through: date | None,
     end = (through + timedelta(days=1)).isoformat()
     arrived = {t: synced_between(df, "0001-01-01", end) for t, df in dated.items()}
     new = F.lit(True) if since is None else F.col(ARRIVED) > F.lit(since)
-    # Rebalancing gives each day few files and still splits a large day over several tasks.
-    (changes(arrived, new).hint("rebalance", ARRIVED).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(ARRIVED).parquet(path))
+    (changes(arrived, new).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("compression", "zstd").partitionBy(ARRIVED).parquet(path))
     spark.range(1).select(F.lit(through).alias("through")).write.mode("append").parquet(f"{path}_applied")
 
 
@@ -142,7 +146,7 @@ def merge_user_updates(spark: SparkSession, raw_location: str, target: str, thro
     """
     def newest_of_day(arrived: dict[str, DataFrame], new: Column) -> DataFrame:
         rows = arrived["app_user"].where(new)
-        return latest_per_key(rows, [ARRIVED, "user_id"], staging.profile_order(rows.columns))
+        return _few_files(latest_per_key(rows, [ARRIVED, "user_id"], staging.profile_order(rows.columns)))
 
     path = table_path(target, "users")
     _apply_days({"app_user": read_raw(spark, raw_location, "app_user")}, path, through, newest_of_day)
@@ -153,6 +157,40 @@ def merge_user_updates(spark: SparkSession, raw_location: str, target: str, thro
 
 _LINK_INPUTS = ("bank", "credit_card", "stripe", "subscriptions", "app_user")
 _FACT_INPUTS = (*_LINK_INPUTS, "subscription_details")
+_ID_TABLES = ("subscriptions", "credit_card", "stripe", "bank")
+
+
+def _periods(arrived: dict[str, DataFrame]) -> DataFrame:
+    """(user_id, periods): what each user's charges were linked to from when until when.
+
+    A period starts on a day that brought links of the user and holds all that had
+    arrived by then; the first one, before any, holds none. Of the profiles only the newest
+    load time counts, which is the greatest.
+    """
+    loaded = strict_long("dt_current_timestamp", "dt_current_timestamp")
+    known = {t: df.where(F.col("user_id").isNotNull()) for t, df in arrived.items()}
+    rows = reduce(DataFrame.unionByName, [
+        *[known[t].select("user_id", ARRIVED, F.lit(t).alias("kind"), F.col("id").cast("long").alias("value")) for t in _ID_TABLES],
+        known["app_user"].groupBy("user_id", ARRIVED).agg(F.max(loaded).alias("value")).withColumn("kind", F.lit("app_user"))])
+
+    def of(kind: str) -> Column:
+        return F.when(F.col("kind") == kind, F.col("value"))
+
+    days = rows.groupBy("user_id", ARRIVED).agg(*[F.collect_list(of(t)).alias(t) for t in _ID_TABLES],
+                                                F.max(of("app_user")).alias("loaded"))
+    by_day = Window.partitionBy("user_id").orderBy(ARRIVED)
+    so_far = days.select("user_id", F.struct(
+        F.col(ARRIVED).alias("start"), F.lead(ARRIVED).over(by_day).alias("end"),
+        *[F.flatten(F.collect_list(t).over(by_day)).alias(t) for t in _ID_TABLES],
+        F.max("loaded").over(by_day).alias("loaded")).alias("period"))
+    return so_far.groupBy("user_id").agg(F.collect_list("period").alias("periods"), F.min("period.start").alias("first")).select(
+        "user_id", F.concat(F.array(_without_links(F.col("first"))), "periods").alias("periods"))
+
+
+def _without_links(end: Column) -> Column:
+    none = F.array().cast("array<long>")
+    return F.struct(F.lit(None).cast("date").alias("start"), end.alias("end"), *[none.alias(t) for t in _ID_TABLES],
+                    F.lit(None).cast("long").alias("loaded"))
 
 
 def fact_changes(arrived: dict[str, DataFrame], new: Column) -> DataFrame:
@@ -161,35 +199,29 @@ def fact_changes(arrived: dict[str, DataFrame], new: Column) -> DataFrame:
     A user with a new profile, subscription, card, token or bank row gets all
     fact rows anew, marked ``recomputed``: they stand in for the user's rows of
     earlier days. All other users only get rows for the day's charges.
+    ``until`` is the day that replaces a row, if it has arrived.
     """
-    seen = reduce(DataFrame.unionByName, [
-        df.where(new & F.col("user_id").isNotNull())
-        .select("user_id", F.col(ARRIVED).alias("as_of"), F.lit(t in _LINK_INPUTS).alias("changed"))
-        for t, df in arrived.items()]).groupBy("user_id", "as_of").agg(F.max("changed").alias("changed"))
-    changed = seen.where("changed").select("user_id", "as_of")
-    # A user as of a day counts as a user of its own, so each day sees only what had arrived.
-    user_as_of = F.concat_ws("/", F.col("as_of").cast("string"), "user_id")
-
-    def known_by_then(df: DataFrame) -> DataFrame:
-        return (df.join(seen.select("user_id", "as_of"), "user_id").where(F.col(ARRIVED) <= F.col("as_of"))
-                .withColumn("user_id", user_as_of).drop(ARRIVED, "as_of"))
-
-    charges = arrived["subscription_details"]
-    again = (salted_join(charges, changed, "user_id", "inner").where(F.col(ARRIVED) <= F.col("as_of"))
-             .withColumn("recomputed", F.lit(True)))
-    added = (charges.where(new).withColumn("as_of", F.col(ARRIVED)).join(changed, ["user_id", "as_of"], "left_anti")
-             .withColumn("recomputed", F.lit(False)))
-    details = (again.unionByName(added).withColumn(ARRIVED, F.col("as_of"))
-               .withColumn("user_id", F.when(F.col("user_id").isNotNull(), user_as_of)))
-    links = star.user_links(
-        staging.stg_subscription(known_by_then(arrived["subscriptions"])),
-        staging.stg_credit_card(known_by_then(arrived["credit_card"])),
-        staging.stg_stripe(known_by_then(arrived["stripe"])),
-        staging.stg_bank(known_by_then(arrived["bank"])),
-        staging.stg_user(known_by_then(arrived["app_user"])))
-    fact = star.fact_transactions(staging.stg_subscription_details(details, ARRIVED, "recomputed"), links,
-                                  ARRIVED, "recomputed")
-    return fact.withColumn("user_id", F.substring("user_id", len("yyyy-mm-dd/") + 1, 2**31 - 1))
+    changed = reduce(DataFrame.unionByName, [arrived[t].where(new).select("user_id") for t in _LINK_INPUTS]).distinct()
+    charges = staging.stg_subscription_details(arrived["subscription_details"], ARRIVED)
+    charges = charges.where(new).unionByName(charges.where(~new).join(changed, "user_id", "left_semi"))
+    # A charge has rows for every period that ends after its arrival.
+    periods = F.coalesce("periods", F.array(_without_links(F.lit(None).cast("date"))))
+    rows = salted_join(charges, _periods(arrived), "user_id", "left").withColumn("period", F.explode(F.filter(
+        periods, lambda p: p["end"].isNull() | (p["end"] > F.col(ARRIVED))))).drop("periods")
+    rows = rows.withColumns({
+        "recomputed": F.coalesce(F.col("period.start") >= F.col(ARRIVED), F.lit(False)),
+        ARRIVED: F.greatest(ARRIVED, "period.start"), "until": F.col("period.end")}).where(new)
+    for t in _ID_TABLES:
+        rows = rows.withColumn(f"{t}_id", F.explode_outer(f"period.{t}"))
+    rows = _few_files(rows.select(
+        F.col("subscription_details_id").alias("transaction_id"), "user_id", F.col("subscriptions_id").alias("subscription_id"),
+        "credit_card_id", "stripe_id", "quantity", "revenue", "discount_amount", "rating", "period.loaded",
+        ARRIVED, "recomputed", "until"))
+    # Derived columns are added last, so that they are never shuffled.
+    return (rows.withColumn("dt_timestamp", epoch_to_timestamp("loaded"))
+            .withColumn("date_id", F.when(F.col("loaded").isNotNull(), star.date_key()))
+            .withColumn("net_revenue", net_revenue("revenue", "discount_amount"))
+            .select(*star.FACT_COLUMNS, ARRIVED, "recomputed", "until"))
 
 
 def incremental_fact_refresh(spark: SparkSession, raw_location: str, location: str,
@@ -201,8 +233,13 @@ def incremental_fact_refresh(spark: SparkSession, raw_location: str, location: s
     """
     path = table_path(location, "fact_transactions")
     _apply_days({t: read_raw(spark, raw_location, t) for t in _FACT_INPUTS}, path, through, fact_changes)
-    rows = _saved_rows(spark, path)
-    since = rows.where("recomputed").groupBy("user_id").agg(F.max(ARRIVED).alias("since"))
+    rows = _saved_rows(spark, path).where("until is null")
+    first, last = spark.read.parquet(f"{path}_applied").agg(F.min("through"), F.max("through")).first()
+    if first == last:
+        return rows.select(*star.FACT_COLUMNS)
+    # Rows know what replaced them in their own run; later runs may have replaced more.
+    since = (rows.where(F.col("recomputed") & (F.col(ARRIVED) > F.lit(first)))
+             .groupBy("user_id").agg(F.max(ARRIVED).alias("since")))
     return (salted_join(rows, since, "user_id", "left")
             .where(F.col("since").isNull() | (F.col(ARRIVED) >= F.col("since")))
             .select(*star.FACT_COLUMNS))

@@ -178,3 +178,8 @@ def test_quarantine_splits_every_row_once(spark, raw_dir):
     clean = spark.read.parquet(f"{location}/clean").count()
     bad = spark.read.parquet(f"{location}/quarantine").count()
     assert clean + bad == 3
+
+
+def test_fact_saved_in_one_run_is_read_without_a_shuffle(spark, raw_dir, tmp_path):
+    fact = loads.incremental_fact_refresh(spark, raw_dir, str(tmp_path))
+    assert fact.count() > 0 and "Exchange" not in fact._jdf.queryExecution().toString()
