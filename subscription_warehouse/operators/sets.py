@@ -47,11 +47,16 @@ def bag_difference(new: DataFrame, old: DataFrame) -> DataFrame:
     """One row comparing two tables as bags: rows_new, rows_old, only_new, only_old.
 
     Equal rows are paired off one to one over all columns, NULLs equal to
-    NULLs; ``only_new`` and ``only_old`` count what is left on each side.
+    NULLs; ``only_new`` and ``only_old`` count what is left on each side. Rows
+    are compared by a digest of 128 bits over all columns, so that only digests are shuffled.
     """
-    sides = (new.withColumns({"_new": F.lit(1), "_old": F.lit(0)})
-             .unionByName(old.withColumns({"_new": F.lit(0), "_old": F.lit(1)})))
-    counts = sides.groupBy(*new.columns).agg(F.sum("_new").alias("_new"), F.sum("_old").alias("_old"))
+    columns = [F.col(f"`{c}`") for c in new.columns]
+    # Hashes pass over NULLs, so which columns are NULL is hashed as well.
+    nulls = [c.isNull() for c in columns]
+    digest = [F.xxhash64(*columns, *nulls).alias("_a"), F.xxhash64(*nulls, *reversed(columns)).alias("_b")]
+    sides = (new.select(*digest, F.lit(1).alias("_new"), F.lit(0).alias("_old"))
+             .unionByName(old.select(*new.columns).select(*digest, F.lit(0).alias("_new"), F.lit(1).alias("_old"))))
+    counts = sides.groupBy("_a", "_b").agg(F.sum("_new").alias("_new"), F.sum("_old").alias("_old"))
     left = F.col("_new") - F.col("_old")
 
     def total(c):

@@ -8,6 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from subscription_warehouse.operators import (
+    bag_difference,
     connected_components,
     heavy_keys,
     latest_per_key,
@@ -144,3 +145,13 @@ def test_connected_components_on_a_long_chain(spark):
     df = spark.createDataFrame(edges, "user_id string, link string")
     got = {r["node"]: r["component"] for r in connected_components(star_edges(df, "user_id", "link")).collect()}
     assert got == _linked(_union_find(edges))
+
+
+def test_bag_difference_shuffles_digests_only(spark, tmp_path):
+    def saved(name, rows):
+        spark.createDataFrame(rows, "a string, b string").write.parquet(f"{tmp_path}/{name}")
+        return spark.read.parquet(f"{tmp_path}/{name}")
+
+    found = bag_difference(saved("new", [("x", None), ("x", None), ("y", "z")]), saved("old", [(None, "x"), ("y", "z")]))
+    assert tuple(found.first()) == (3, 2, 2, 1)
+    assert "hashpartitioning(a" not in found._jdf.queryExecution().toString()
