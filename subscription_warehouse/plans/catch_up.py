@@ -71,7 +71,7 @@ def _owner(user_id: Column) -> Column:
 
 
 def _save(df: DataFrame, target: str, name: str, run: int) -> None:
-    df.write.mode("overwrite").parquet(f"{table_path(target, name)}/{RUN}={run}")
+    df.write.mode("overwrite").option("compression", "zstd").parquet(f"{table_path(target, name)}/{RUN}={run}")
 
 
 def _save_all(tables: dict[str, DataFrame], target: str, run: int) -> None:
