@@ -20,8 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Texts encoded together: bounds the word lists held in memory.
-_GROUP = 512
+# Bytes of text encoded together: a word that they repeat is looked up once.
+_GROUP_BYTES = 8 << 20
 _BLOCK_SCHEMA = ("part int, block int, start long, bits int, n_tokens long, doc_ids array<long>, "
                  "lengths array<long>, packed binary")
 
@@ -33,12 +33,16 @@ def id_bits(vocabulary: int) -> int:
 
 def pack_ids(ids: np.ndarray, bits: int) -> bytes:
     """Ids in ``bits`` bits each, lowest bit first."""
+    if bits in (8, 16, 32):
+        return ids.astype(f"<u{bits // 8}").tobytes()
     spread = (ids.astype("<u4")[:, None] >> np.arange(bits, dtype=np.uint32)) & 1
     return np.packbits(spread.astype(np.uint8), bitorder="little").tobytes()
 
 
 def unpack_ids(packed: bytes, bits: int, count: int, first: int = 0) -> np.ndarray:
     """``count`` ids from position ``first`` on; only their own bytes are read."""
+    if bits in (8, 16, 32):
+        return np.frombuffer(packed, f"<u{bits // 8}", count, first * bits // 8).astype("<u4")
     begin, end = first * bits, (first + count) * bits
     raw = np.frombuffer(packed, np.uint8)[begin // 8:(end + 7) // 8]
     spread = np.unpackbits(raw, bitorder="little")[begin % 8:begin % 8 + count * bits].reshape(count, bits)
@@ -48,6 +52,12 @@ def unpack_ids(packed: bytes, bits: int, count: int, first: int = 0) -> np.ndarr
     return out
 
 
+def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Begin and end of each run of equal values."""
+    cuts = [0, *(np.flatnonzero(np.diff(values)) + 1).tolist(), len(values)] if len(values) else []
+    return zip(cuts, cuts[1:])
+
+
 class CachedEncoder:
     """Encodes texts word by word, asking a byte-level tokenizer only for words not seen lately.
 
@@ -79,7 +89,7 @@ class CachedEncoder:
         plain = []
         for word in words:
             inner = word[1:] if word[:1] == "\n" else word
-            if not inner or inner[0].isspace() or inner[-1].isspace():
+            if not inner or inner != inner.strip():
                 self.words[word] = None
             else:
                 plain.append(word)
@@ -107,29 +117,27 @@ class CachedEncoder:
 
         A null text counts as empty.
         """
+        if not len(texts):
+            return np.zeros(0, "<u4"), np.zeros(0, np.int64)
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         # With a line break in front, the first word is like one at the start of a line.
         empty, line_break = pa.scalar("", pa.large_string()), pa.scalar("\n", pa.large_string())
         split = pc.split_pattern(
             pc.binary_join_element_wise(empty, pc.replace_substring(texts, "\n", " \n"), line_break), " ")
         coded = split.flatten().dictionary_encode()
-        codes, known = coded.indices.to_numpy(), self._lookup(coded.dictionary.to_pylist())
-        ids = [i or b"    " for i in known]  # replaced below
-        # A group's ids are few enough to count in 32 bits, which halves the memory moved.
-        sizes = np.fromiter(map(len, ids), np.int32, len(ids)) // 4
-        begins = np.cumsum(sizes, dtype=np.int32) - sizes
-        pool = np.frombuffer(b"".join(ids), "<u4")
-        of_word = sizes[codes]
-        ends = np.cumsum(of_word, dtype=np.int32)
-        places = np.arange(ends[-1] if len(ends) else 0, dtype=np.int32)
-        places += np.repeat(begins[codes] - ends + of_word, of_word)
-        tokens = pool.take(places)
+        known = self._lookup(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        # Words without ids of their own get a place holder, which is replaced below.
+        _, ends, ids = pa.array([i or b"    " for i in known], pa.large_binary()).take(coded.indices).buffers()
         firsts = split.offsets.to_numpy()
-        bounds = np.r_[0, ends][firsts]
+        bounds = np.frombuffer(ends, np.int64)[firsts] // 4
+        tokens = np.r_[np.frombuffer(ids, "<u4", bounds[-1]), np.uint32(self.end_id)]
         # The line break in front of each text gives way to the end id of the text before.
         tokens[bounds[:-1]] = self.end_id
-        tokens, lengths = np.r_[tokens[1:], np.full(int(len(texts) > 0), self.end_id, "<u4")], np.diff(bounds)
-        apart = np.diff(np.r_[0, np.cumsum(np.array([i is None for i in known], bool)[codes])][firsts]) > 0
+        tokens, lengths = tokens[1:], np.diff(bounds)
+        apart = np.zeros(len(texts), bool)
+        if None in known:
+            unusual = np.array([i is None for i in known], bool)[coded.indices.to_numpy()]
+            apart |= np.diff(np.r_[0, np.cumsum(unusual)][firsts]) > 0
         for token in self.special:
             apart |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
         if apart.any():
@@ -180,12 +188,12 @@ def write_token_ids(docs: DataFrame, tokenizer_file: str, location: str, end_id:
         bits = id_bits(len(encoder.begins))
         block = start = 0
         for batch in batches:
-            for at in range(0, batch.num_rows, _GROUP):
-                group = batch.slice(at, _GROUP)
+            sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy().astype(np.int64)
+            for begin, stop in _runs(np.cumsum(sizes) // _GROUP_BYTES):
+                group = batch.slice(begin, stop - begin)
                 tokens, lengths = encoder.encode(group.column(1))
                 ends = np.cumsum(lengths)
-                cuts = [0, *(np.flatnonzero(np.diff((ends - lengths) // block_tokens)) + 1).tolist(), len(lengths)]
-                for first, last in zip(cuts, cuts[1:]):
+                for first, last in _runs((ends - lengths) // block_tokens):
                     own = tokens[ends[first] - lengths[first]:ends[last - 1]]
                     row = {"part": part, "block": block, "start": start, "bits": bits, "n_tokens": len(own),
                            "doc_ids": group.column(0)[first:last].to_pylist(), "lengths": lengths[first:last].tolist(),

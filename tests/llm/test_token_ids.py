@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +70,25 @@ def test_packing_and_random_access():
     assert unpack_ids(b"", 16, 0).tolist() == []
 
 
+def test_ids_are_moved_as_whole_words(tokenizer_file):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        encoder = CachedEncoder(file.read(), 2)
+    texts = pa.array([" ".join(["some ordinary words that every text repeats"] * 500)] * 50)
+    encoder.encode(texts)
+    tracemalloc.start()
+    try:
+        ids, _ = encoder.encode(texts)
+        gathered = tracemalloc.get_traced_memory()[1]
+        tracemalloc.reset_peak()
+        held = tracemalloc.get_traced_memory()[0]
+        packed = pack_ids(ids, 16)
+        spread = tracemalloc.get_traced_memory()[1] - held
+    finally:
+        tracemalloc.stop()
+    # No list of positions for every id, and no byte for every bit.
+    assert gathered < 4 * ids.nbytes and spread < 3 * len(packed)
+
+
 def test_files_hold_all_documents_in_order(spark, tokenizer_file):
     texts = _texts()[:400]
     rows = [(i * 7 % 1009, t) for i, t in enumerate(texts)] + [(None, "no id"), (3, "again"), (3, "again")]
