@@ -39,7 +39,8 @@ QUESTION_WORDS = (
 
 # Thai to Lao, Burmese, Khmer, Japanese and Chinese characters.
 _SPACELESS = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
-_WORD = (rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_SPACELESS}]]+|[{_SPACELESS}+=×÷]"
+# Most characters are plain letters, so these are tried first here and below.
+_WORD = (rf"[a-z0-9[\p{{L}}\p{{M}}\p{{N}}&&[^{_SPACELESS}]]]+|[{_SPACELESS}+=×÷]"
          r"|(?=[-*/^])(?<=\p{N}\s?)[-*/^](?=\s?\p{N})")
 
 
@@ -52,8 +53,9 @@ def marked_text(text: Column) -> Column:
     plain = F.regexp_replace(F.coalesce(text, F.lit("")), f"[{_NUMBER}-{_END}]+", "")
     quantities = F.regexp_replace(plain, _QUANTITY, f"{_NUMBER}$1{_END}{_UNIT}$2{_END}")
     names = F.regexp_replace(F.replace(quantities, F.lit(_UNIT + _END), F.lit("")), _PROPER, f"{_NAME}$0{_END}")
-    words = F.regexp_replace(names, r"[^\p{L}\p{N}\s\x01-\x04]+", "")
-    return F.lower(F.trim(F.regexp_replace(F.regexp_replace(words, r"\x04\s+", _END), r"\s+", " ")))
+    words = F.regexp_replace(names, r"[^a-zA-Z \p{L}\p{N}\s\x01-\x04]+", "")
+    # Single spaces stay as they are, only other white space is replaced.
+    return F.lower(F.trim(F.regexp_replace(F.regexp_replace(words, r"\x04\s+", _END), r"(?:[^\S ]| \s)\s*", " ")))
 
 
 def template(marked: Column) -> Column:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from subscription_warehouse.llm.decontamination import drop_contaminated, find_contamination
+from pyspark.sql import functions as F
+
+from subscription_warehouse.llm.decontamination import drop_contaminated, find_contamination, marked_text, verbatim_words
 
 FILLER = "some ordinary words about nothing in particular that go on for a while and then stop again "
 ASKED = ("Anna buys 12 apples and 3 kg of flour at the market; later Anna gives 12 apples to her friend Otto. "
@@ -64,6 +66,14 @@ def test_question_of_a_long_item(spark):
     assert [r.doc_id for r in find_contamination(docs, benchmark).collect()] == [1]
 
 
+def test_words_do_not_depend_on_the_white_space_between_them(spark):
+    texts = ["one two über 漢字 x2", " one\ttwo\n\nüber  漢字 \n x2\r\n", "one   two \t über\n漢字  x2 ", "one, two: über; 漢字 - x2!"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(
+        marked_text(F.col("text")).alias("marked"), verbatim_words(F.col("text")).alias("words")).collect()
+    assert {r.marked for r in rows} == {"one two über 漢字 x2"}
+    assert {tuple(r.words) for r in rows} == {("one", "two", "über", "漢", "字", "x2")}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, ASKED)], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, ASKED)], "item_id long, text string")
