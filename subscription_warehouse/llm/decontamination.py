@@ -74,20 +74,30 @@ def _named(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _starts(words: Column, span: int) -> Column:
-    """Positions at which a run of ``span`` words begins."""
-    return F.when(F.size(words) >= span, F.sequence(F.lit(0), F.size(words) - span)).otherwise(
-        F.array().cast("array<int>"))
+def _run_hashes(hashes: Column, span: int) -> Column:
+    """Hash of every run of ``span`` hashes, built from runs that grow up to twice as long at each step."""
+    def joined(runs: Column, step: int) -> Column:
+        return _named(runs, lambda r: F.zip_with(r, F.slice(r, step + 1, F.size(r)), lambda a, b: F.xxhash64(a, b)))
+
+    length = 1
+    while length < span:
+        # Two runs that meet or overlap fix the whole run from the first to the last of them.
+        step = min(length, span - length)
+        hashes, length = joined(hashes, step), length + step
+    # The last runs would reach beyond the end.
+    return _named(hashes, lambda r: F.slice(r, 1, F.greatest(F.size(r) - (span - 1), F.lit(0))))
 
 
 def _windows(marked: Column, spans: list[int]) -> Column:
-    """(at, hash) of every run of template words as long as one of ``spans``.
+    """(at, hash) of every run of template words as long as one of ``spans``, each at least 2.
 
     Values before a run's first word are left out of its hash, as they may belong to the text in front.
     """
     def runs(hashes: Column, span: int) -> Column:
-        return F.transform(_starts(hashes["full"], span), lambda i: F.struct(i.alias("at"), F.xxhash64(
-            F.get(hashes["bare"], i), F.slice(hashes["full"], i + 2, span - 1)).alias("hash")))
+        later = F.slice(hashes["full"], 2, F.size(hashes["full"]))
+        return F.transform(_named(_run_hashes(later, span - 1), lambda rest: F.zip_with(
+            F.slice(hashes["bare"], 1, F.size(rest)), rest, lambda first, others: F.xxhash64(first, others))),
+            lambda run, i: F.struct(i.alias("at"), run.alias("hash")))
 
     return _named(template(marked), lambda words: _named(
         F.struct(F.transform(words, lambda w: F.xxhash64(w)).alias("full"),
@@ -98,8 +108,7 @@ def _windows(marked: Column, spans: list[int]) -> Column:
 
 def _verbatim_windows(words: Column, span: int) -> Column:
     """Hash of every run of ``span`` words."""
-    return _named(F.transform(words, lambda w: F.xxhash64(w)), lambda hashes: F.transform(
-        _starts(hashes, span), lambda i: F.xxhash64(F.slice(hashes, i + 1, span))))
+    return _run_hashes(F.transform(words, lambda w: F.xxhash64(w)), span)
 
 
 def _values(words: Column) -> Column:

@@ -6,7 +6,13 @@ import random
 
 from pyspark.sql import functions as F
 
-from subscription_warehouse.llm.decontamination import drop_contaminated, find_contamination, marked_text, verbatim_words
+from subscription_warehouse.llm.decontamination import (
+    _run_hashes,
+    drop_contaminated,
+    find_contamination,
+    marked_text,
+    verbatim_words,
+)
 
 FILLER = "some ordinary words about nothing in particular that go on for a while and then stop again "
 ASKED = ("Anna buys 12 apples and 3 kg of flour at the market; later Anna gives 12 apples to her friend Otto. "
@@ -99,3 +105,15 @@ def test_copied_runs_equal_a_brute_force_search(spark):
     found = find_contamination(spark.createDataFrame(docs, "doc_id long, text string"),
                                spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id) for r in found} == expected and len(found) == len(expected)
+
+
+def test_run_hashes_agree_exactly_for_equal_runs(spark):
+    rnd = random.Random(9)
+    rows = spark.createDataFrame([(rnd.choices(range(3), k=n % 13),) for n in range(200)], "hashes array<long>")
+    for span in range(1, 10):
+        seen = set()
+        for row in rows.select("hashes", _run_hashes(F.col("hashes"), span).alias("runs")).collect():
+            runs = [tuple(row.hashes[i:i + span]) for i in range(len(row.hashes) - span + 1)]
+            assert len(runs) == len(row.runs)
+            seen.update(zip(runs, row.runs))
+        assert len(seen) == len({run for run, _ in seen}) == len({found for _, found in seen})
