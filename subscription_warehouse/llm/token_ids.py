@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 # Bytes of text encoded together: a word that they repeat is looked up once.
 _GROUP_BYTES = 8 << 20
+# New words encoded together: meanwhile the tokenizer takes many times their size.
+_WORDS_AT_ONCE = 10_000
 _BLOCK_SCHEMA = ("part int, block int, start long, bits int, n_tokens long, doc_ids array<long>, "
                  "lengths array<long>, packed binary")
 
@@ -108,8 +110,9 @@ class CachedEncoder:
         unseen = [word for word in words if word not in self.words]
         known = {word: self.older[word] for word in unseen if word in self.older}
         self.words.update(known)
-        if len(known) < len(unseen):
-            self._learn([word for word in unseen if word not in known])
+        new = [word for word in unseen if word not in known]
+        for begin in range(0, len(new), _WORDS_AT_ONCE):
+            self._learn(new[begin:begin + _WORDS_AT_ONCE])
         return [self.words[word] for word in words]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -184,6 +187,11 @@ def write_token_ids(docs: DataFrame, tokenizer_file: str, location: str, end_id:
         definition = file.read()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from blocks(batches)
+        # The worker process stays for later tasks, which may need the memory elsewhere.
+        pa.default_memory_pool().release_unused()
+
+    def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = worker_encoder(definition, end_id), TaskContext.get().partitionId()
         bits = id_bits(len(encoder.begins))
         block = start = 0

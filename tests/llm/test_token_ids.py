@@ -89,6 +89,17 @@ def test_ids_are_moved_as_whole_words(tokenizer_file):
     assert gathered < 4 * ids.nbytes and spread < 3 * len(packed)
 
 
+def test_many_new_words_are_encoded_in_small_pieces(tokenizer_file, monkeypatch):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        encoder = CachedEncoder(file.read(), 2)
+    sizes, whole = [], encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda text: sizes.append(len(text)) or whole(text))
+    text = " ".join(f"w{i}" for i in range(50_000))
+    ids, _ = encoder.encode(pa.array([text]))
+    assert max(sizes) < len(text) / 4
+    assert ids.tolist() == _whole(tokenizer_file, [text])[0]
+
+
 def test_files_hold_all_documents_in_order(spark, tokenizer_file):
     texts = _texts()[:400]
     rows = [(i * 7 % 1009, t) for i, t in enumerate(texts)] + [(None, "no id"), (3, "again"), (3, "again")]
